@@ -1,0 +1,614 @@
+"""Ready-to-run jobs over a folder of tables.
+
+Each job takes a SparkSession and the folder holding the Parquet tables
+(``crawl_catalog``, ``url_patterns``, ``capture_index``, ``archive_members``,
+``stored_corpus``, ``pages``, ``documents``) and returns a DataFrame.  Jobs
+that write (corpus shards, merged files, streaming outputs) write into a
+fresh folder under the session's ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pampa.functions import text as T
+from pampa.functions.html import main_text as main_text_col
+from pampa.functions.urls import reversed_host, url_host, validate_patterns, variant_key
+from pampa.operators import dedup, selection
+from pampa.operators.outcomes import capture_outcomes as outcomes_of
+from pampa.operators.outcomes import fetch_payloads
+from pampa.plans import corpus_build, corpus_merge
+from pampa.session import new_run_dir, read_table, table_path
+from pampa.sources import archive, corpus, index
+from pampa.streaming import jobs as streams
+
+DEFAULT_PATTERN = corpus_build.DEFAULT_PATTERN
+DEFAULT_SHARDS = 3
+
+
+def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return read_table(spark, base, name)
+
+
+def _catalog(spark: SparkSession, base: str) -> DataFrame:
+    try:
+        cat = _t(spark, base, "crawl_catalog")
+    except Exception as exc:
+        raise ValueError(f"the crawl catalog cannot be read: {exc}") from exc
+    return index.checked_catalog(cat)
+
+
+# ------------------------------------------------------------------ text steps
+
+
+def _docs(spark, base):
+    return _t(spark, base, "documents").select("doc_id", "text")
+
+
+def _text_step(step):
+    def job(spark: SparkSession, base: str) -> DataFrame:
+        return _docs(spark, base).select("doc_id", step("text").alias("text"))
+
+    job.__doc__ = f"Apply ``{step.__name__}`` to every document's text."
+    return job
+
+
+strip_scripts = _text_step(T.strip_scripts)
+strip_styles = _text_step(T.strip_styles)
+strip_tags = _text_step(T.strip_tags)
+collapse_whitespace = _text_step(T.collapse_whitespace)
+blank_entities = _text_step(T.blank_entities)
+strip_zero_width = _text_step(T.strip_zero_width)
+trim_text = _text_step(T.trim_text)
+
+
+def clean_text(spark: SparkSession, base: str) -> DataFrame:
+    """Documents whose cleaned text passes the length gate, with that text."""
+    df = T.materialize(_docs(spark, base), "_c", T.clean_steps("text"))
+    return df.where(T.long_enough("_c")).select("doc_id", F.col("_c").alias("text"))
+
+
+def drop_empty(spark: SparkSession, base: str) -> DataFrame:
+    """Documents whose text is neither null nor empty."""
+    return _docs(spark, base).where(T.not_empty("text"))
+
+
+def min_length(spark: SparkSession, base: str) -> DataFrame:
+    """Documents whose text is longer than 50 code points."""
+    return _docs(spark, base).where(T.long_enough("text"))
+
+
+# ------------------------------------------------------------------ pages
+
+
+def main_text(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every page."""
+    return _t(spark, base, "pages").select("page_id", main_text_col("html").alias("text"))
+
+
+def page_clean_text(spark: SparkSession, base: str) -> DataFrame:
+    """Pages turned into corpus text: main text, cleaning, length gate."""
+    pages = _t(spark, base, "pages").select("page_id", "url", "html")
+    df = T.materialize(pages, "_m", main_text_col("html"))
+    df = T.materialize(df, "_c", T.clean_steps("_m"))
+    return df.where(F.col("_m").isNotNull() & T.long_enough("_c")).select(
+        "page_id", "url", F.col("_c").alias("content")
+    )
+
+
+# ------------------------------------------------------------------ catalog and index
+
+
+def catalog_order(spark: SparkSession, base: str) -> DataFrame:
+    """Crawls with their catalog positions."""
+    return index.catalog_order(_catalog(spark, base))
+
+
+def first_crawl(spark: SparkSession, base: str) -> DataFrame:
+    """The first catalog crawl, the one a trial run processes."""
+    return index.first_crawl(_catalog(spark, base))
+
+
+def index_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Typed capture rows with integer range and catalog position."""
+    return index.index_scan(_t(spark, base, "capture_index"), _t(spark, base, "crawl_catalog"))
+
+
+def index_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Capture rows no job can fetch, with the reason."""
+    return index.index_quarantine(_t(spark, base, "capture_index"), _t(spark, base, "crawl_catalog"))
+
+
+def _first_crawl_id(spark: SparkSession, base: str) -> str:
+    return index.first_crawl(_catalog(spark, base)).head()["crawl_id"]
+
+
+def select_crawl(spark: SparkSession, base: str, crawl: str | None = None) -> DataFrame:
+    """Captures of one crawl; by default the first catalog crawl, given in lower case."""
+    crawl = crawl if crawl is not None else _first_crawl_id(spark, base).lower()
+    return index.select_crawl(_t(spark, base, "capture_index"), crawl).select("crawl_id", "seq", "url")
+
+
+def catalog_captures(spark: SparkSession, base: str) -> DataFrame:
+    """Captures of catalog crawls with the catalog position."""
+    return index.catalog_captures(_t(spark, base, "capture_index"), _t(spark, base, "crawl_catalog")).select(
+        "crawl_id", "crawl_rank", "seq", "url"
+    )
+
+
+def range_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The archive byte range each capture needs."""
+    return index.range_requests(_t(spark, base, "capture_index"))
+
+
+def match_key(spark: SparkSession, base: str) -> DataFrame:
+    """Host and match key of every captured URL."""
+    return selection.with_match_key(_t(spark, base, "capture_index")).select(
+        "crawl_id", "seq", "url", "host", "match_key"
+    )
+
+
+def reversed_host_index(spark: SparkSession, base: str) -> DataFrame:
+    """The capture index with a reversed-host key, stored by crawl and read back."""
+    idx = _t(spark, base, "capture_index")
+    df = idx.select(
+        "crawl_id", "seq", "url",
+        reversed_host(url_host("url")).alias("rhost"),
+        "filename", "offset", "length",
+    ).where(F.col("rhost").isNotNull())
+    out = os.path.join(new_run_dir(spark, "reversed_host_index"), "index")
+    df.repartition("crawl_id").sortWithinPartitions("rhost").write.partitionBy("crawl_id").parquet(out)
+    back = spark.read.parquet(out)
+    return back.select("crawl_id", "seq", "url", "rhost", "filename", "offset", "length")
+
+
+# ------------------------------------------------------------------ patterns
+
+
+def pattern_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Every user pattern with its normal form and kind, or rejected."""
+    return validate_patterns(_t(spark, base, "url_patterns")).select(
+        "pattern_id", "pattern", "norm", "kind", "ok"
+    )
+
+
+def url_pattern_match(spark: SparkSession, base: str) -> DataFrame:
+    """(pattern, capture) pairs for every accepted pattern."""
+    return selection.match_patterns(
+        _t(spark, base, "capture_index"), _t(spark, base, "url_patterns")
+    ).select("pattern_id", "crawl_id", "seq", "url")
+
+
+def _stored(spark, base):
+    return corpus.stored_url_lines(_t(spark, base, "stored_corpus")).distinct()
+
+
+def pattern_match_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Captures, URLs, hosts and stored URLs each pattern selects."""
+    pats = validate_patterns(_t(spark, base, "url_patterns"))
+    pairs = selection.match_patterns(_t(spark, base, "capture_index"), _t(spark, base, "url_patterns"))
+    stored = _stored(spark, base).select("url", F.lit(True).alias("_stored"))
+    per_url = pairs.groupBy("pattern_id", "url").agg(
+        F.count("*").alias("_n"), F.first("host").alias("host")
+    )
+    per_url = per_url.join(stored, "url", "left")
+    counts = per_url.groupBy("pattern_id").agg(
+        F.sum("_n").cast("bigint").alias("captures"),
+        F.count("*").alias("urls"),
+        F.count_distinct("host").alias("hosts"),
+        F.count(F.when(F.col("_stored"), 1)).alias("stored_urls"),
+    )
+    out = pats.select("pattern_id", "ok").join(counts, "pattern_id", "left")
+
+    def num(c):
+        return F.when(F.col("ok"), F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c)
+
+    return out.select("pattern_id", num("captures"), num("urls"), num("hosts"), num("stored_urls"))
+
+
+def _matched(spark, base, pattern):
+    return selection.match_pattern(_t(spark, base, "capture_index"), pattern)
+
+
+def skip_stored(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Matching captures whose exact URL is not stored."""
+    return selection.skip_stored(_matched(spark, base, pattern), _stored(spark, base)).select(
+        "crawl_id", "seq", "url"
+    )
+
+
+def assign_shards(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
+                  n: int = DEFAULT_SHARDS) -> DataFrame:
+    """Round-robin shards over each crawl's matching captures in listing order."""
+    m = _matched(spark, base, pattern).select("crawl_id", "seq", "url")
+    return selection.assign_shards(m, n).select("crawl_id", "seq", "url", "position", "shard")
+
+
+def url_shards(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
+               n: int = DEFAULT_SHARDS) -> DataFrame:
+    """Shards by URL hash: every capture of a URL in the same shard."""
+    m = _matched(spark, base, pattern).select("crawl_id", "seq", "url")
+    return selection.url_shards(m, n)
+
+
+def match_counts(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
+                 n: int = DEFAULT_SHARDS) -> DataFrame:
+    """Matching captures per crawl and shard, crawl totals and a grand total."""
+    sharded = assign_shards(spark, base, pattern, n)
+    counts = sharded.rollup("crawl_id", "shard").agg(F.count("*").alias("n_captures"))
+    # The rollup holds one row per crawl and shard, so one window over it is small.
+    is_crawl_total = F.col("crawl_id").isNotNull() & F.col("shard").isNull()
+    n_crawls = F.count(F.when(is_crawl_total, 1)).over(Window.partitionBy())
+    return counts.select(
+        "crawl_id", F.col("shard").cast("int"), "n_captures", n_crawls.alias("n_crawls")
+    )
+
+
+def dedup_before_fetch(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Per unstored matching URL, the one capture a merge would keep."""
+    caps = index.catalog_captures(_matched(spark, base, pattern), _t(spark, base, "crawl_catalog"))
+    cands = selection.skip_stored(caps, _stored(spark, base))
+    return selection.first_capture_per_url(cands).select("url", "crawl_id", "seq", "n_captures")
+
+
+def pending_by_crawl(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Per crawl: matching, already stored, pending, invalid and distinct pending captures."""
+    cat = _catalog(spark, base).select("crawl_id", F.col("crawl_rank").cast("int"))
+    m = index.with_range(_matched(spark, base, pattern)).select("crawl_id", "url", "valid")
+    stored = _stored(spark, base).select("url", F.lit(True).alias("_stored"))
+    m = m.join(stored, "url", "left")
+    pending = F.col("_stored").isNull()
+    per = m.groupBy("crawl_id").agg(
+        F.count("*").alias("matched"),
+        F.count(F.when(~pending, 1)).alias("stored"),
+        F.count(F.when(pending, 1)).alias("pending"),
+        F.count(F.when(pending & ~F.col("valid"), 1)).alias("invalid"),
+        F.count_distinct(F.when(pending, F.col("url"))).alias("distinct_pending"),
+    )
+    out = cat.join(per, "crawl_id", "left")
+    cols = ["matched", "stored", "pending", "invalid", "distinct_pending"]
+    return out.select("crawl_id", "crawl_rank",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per URL: captures, crawls, first and last catalog position, first listing position."""
+    caps = index.catalog_captures(_t(spark, base, "capture_index"), _t(spark, base, "crawl_catalog"))
+    agg = caps.groupBy("url").agg(
+        F.count("*").alias("captures"),
+        F.count_distinct("crawl_id").alias("crawls"),
+        F.min(F.struct("crawl_rank", "seq")).alias("_first"),
+        F.max("crawl_rank").alias("last_rank"),
+    )
+    return agg.select(
+        "url", "captures", "crawls",
+        F.col("_first.crawl_rank").cast("int").alias("first_rank"),
+        F.col("last_rank").cast("int"),
+        F.col("_first.seq").alias("first_seq"),
+    )
+
+
+def approx_distinct_urls(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Estimated distinct URLs and hosts per crawl among matching captures (HyperLogLog++)."""
+    m = _matched(spark, base, pattern)
+    return m.groupBy("crawl_id").agg(
+        F.count("*").alias("captures"),
+        F.approx_count_distinct("url", 0.01).cast("double").alias("urls"),
+        F.approx_count_distinct(url_host("url"), 0.01).cast("double").alias("hosts"),
+    )
+
+
+def approx_top_hosts(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
+                     k: int = 20) -> DataFrame:
+    """The k hosts with the most matching captures.
+
+    Counting per host is an aggregate with map-side partial counts, so a host
+    holding a third of the index costs one counter per task; only the per-host
+    totals are ranked.
+    """
+    m = _matched(spark, base, pattern).select(url_host("url").alias("host"))
+    counts = m.groupBy("host").agg(F.count("*").cast("double").alias("captures"))
+    return counts.orderBy(F.col("captures").desc(), F.col("host")).limit(k)
+
+
+# ------------------------------------------------------------------ archive
+
+
+def _requests(spark, base, captures=None):
+    caps = captures if captures is not None else _t(spark, base, "capture_index")
+    return index.with_range(caps)
+
+
+def range_fetch(spark: SparkSession, base: str) -> DataFrame:
+    """Archive bytes of every capture's range, with a status per row."""
+    req = _requests(spark, base).select("crawl_id", "seq", "filename", "first", "last")
+    out = archive.range_fetch(req, _t(spark, base, "archive_members"))
+    return out.select("crawl_id", "seq", "raw", "status")
+
+
+def export_raw_ranges(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Compressed ranges of matching captures, written as a table with a binary column."""
+    req = _requests(spark, base, _matched(spark, base, pattern)).select(
+        "crawl_id", "seq", "url", "filename", "first", "last"
+    )
+    out = archive.range_fetch(req, _t(spark, base, "archive_members")).select(
+        "crawl_id", "seq", "url", "raw", "status"
+    )
+    path = os.path.join(new_run_dir(spark, "export_raw_ranges"), "ranges")
+    out.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _decoded(spark, base, latin1):
+    req = _requests(spark, base).select("crawl_id", "seq", "filename", "first", "last")
+    fetched = archive.range_fetch(req, _t(spark, base, "archive_members"))
+    return archive.decode_records(fetched, latin1=latin1)
+
+
+def decode_records(spark: SparkSession, base: str) -> DataFrame:
+    """Decompressed records decoded as strict UTF-8."""
+    return _decoded(spark, base, False).select("crawl_id", "seq", "record", "status")
+
+
+def decode_records_latin1(spark: SparkSession, base: str) -> DataFrame:
+    """Decompressed records, with Latin-1 for those that are not UTF-8."""
+    return _decoded(spark, base, True).select("crawl_id", "seq", "record", "status")
+
+
+def record_payload(spark: SparkSession, base: str) -> DataFrame:
+    """Page bodies of the archive records, without WARC and HTTP headers."""
+    df = fetch_payloads(_t(spark, base, "capture_index"), _t(spark, base, "archive_members"),
+                        ["crawl_id", "seq"])
+    return df.select("crawl_id", "seq", "payload", "status")
+
+
+def capture_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Every capture with the first stage that rejects it, and cleaned text when ok."""
+    return outcomes_of(_t(spark, base, "capture_index"), _t(spark, base, "archive_members"))
+
+
+def archive_reference_check(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each valid range covers exactly one whole archive member."""
+    req = _requests(spark, base).where("valid").select("crawl_id", "seq", "filename", "first", "last")
+    members = _t(spark, base, "archive_members").select(
+        "filename", F.col("offset").alias("first"), F.octet_length("member").alias("_len")
+    )
+    files = members.select("filename").distinct().withColumn("file_exists", F.lit(True))
+    exact = members.select("filename", "first", (F.col("first") + F.col("_len") - 1).alias("last")).distinct()
+    exact = exact.withColumn("_exact", F.lit(True))
+    df = req.join(files, "filename", "left").join(exact, ["filename", "first", "last"], "left")
+    fe = F.coalesce(F.col("file_exists"), F.lit(False))
+    return df.select(
+        "crawl_id", "seq", "filename", fe.alias("file_exists"),
+        F.when(fe, F.coalesce(F.col("_exact"), F.lit(False))).alias("exact_member"),
+    )
+
+
+def failures_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Per archive file and status, the number and share of its captures."""
+    caps = _t(spark, base, "capture_index")
+    out = outcomes_of(caps, _t(spark, base, "archive_members"), ["crawl_id", "seq", "filename"])
+    out = out.where(F.col("filename").isNotNull())
+    per = out.groupBy("filename", "status").agg(F.count("*").alias("n"))
+    tot = per.groupBy("filename").agg(F.sum("n").alias("_total"))
+    return per.join(tot, "filename").select(
+        "filename", "status", "n", (F.col("n") / F.col("_total")).alias("share")
+    )
+
+
+def text_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Per crawl, the count and estimated 0.5/0.9/0.99 quantiles of cleaned text length."""
+    out = capture_outcomes(spark, base).where(F.col("status") == archive.OK)
+    ln = F.char_length("text")
+    return out.groupBy("crawl_id").agg(
+        F.count("*").alias("n"),
+        F.percentile_approx(ln, [0.5, 0.9, 0.99], 10000).alias("_q"),
+    ).select(
+        "crawl_id", "n",
+        F.col("_q")[0].cast("double").alias("p50"),
+        F.col("_q")[1].cast("double").alias("p90"),
+        F.col("_q")[2].cast("double").alias("p99"),
+    )
+
+
+# ------------------------------------------------------------------ corpus
+
+
+def _lines(spark, base):
+    return _t(spark, base, "stored_corpus").select("path", "line_no", "line")
+
+
+def corpus_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed rows of the corpus files a merge reads."""
+    return corpus.corpus_scan(_lines(spark, base))
+
+
+def corpus_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Corpus lines a merge cannot use, with the reason."""
+    return corpus.corpus_quarantine(_lines(spark, base))
+
+
+def stored_urls(spark: SparkSession, base: str) -> DataFrame:
+    """The stored-URL set with the number of lines per URL."""
+    return corpus.stored_urls(_lines(spark, base))
+
+
+def dedup_urls(spark: SparkSession, base: str) -> DataFrame:
+    """One corpus row per exact URL: the first in file and line order."""
+    return dedup.dedup_urls(_lines(spark, base))
+
+
+def merge_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the corpus shards into one line per URL, written as a text file."""
+    lines = _lines(spark, base)
+    target = os.path.join(new_run_dir(spark, "merge_corpus"), "merged.jsonl")
+    return corpus_merge.run_merge(lines, target)["merged"]
+
+
+def merge_count(spark: SparkSession, base: str) -> DataFrame:
+    """Lines read, merged, duplicated, set aside and blank in a merge."""
+    return dedup.merge_count(_lines(spark, base))
+
+
+def union_shards(spark: SparkSession, base: str) -> DataFrame:
+    """All non-blank lines of all corpus files, with crawl and shard from the name."""
+    return corpus.union_shards(_lines(spark, base))
+
+
+def url_variant_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Stored URLs that differ only by case, fragment or a trailing slash."""
+    urls = corpus.stored_urls(_lines(spark, base)).select("url")
+    g = urls.groupBy(variant_key("url").alias("variant_key")).agg(
+        F.count("*").alias("n_urls"), F.array_sort(F.collect_list("url")).alias("urls")
+    )
+    return g.where(F.col("n_urls") >= 2)
+
+
+def corpus_host_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Documents, characters and empty documents per host of the merged corpus."""
+    merged = dedup.dedup_urls(_lines(spark, base))
+    return merged.groupBy(url_host("url").alias("host")).agg(
+        F.count("*").alias("docs"),
+        F.coalesce(F.sum(F.char_length("content")), F.lit(0)).cast("bigint").alias("chars"),
+        F.count(F.when(F.coalesce(F.char_length("content"), F.lit(0)) == 0, 1)).alias("empty_content"),
+    )
+
+
+def merge_new_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert: the files of the six oldest crawls form the merged corpus; the rest are new."""
+    lines = corpus.merge_inputs(_lines(spark, base))
+    old_ids = _t(spark, base, "crawl_catalog").where(F.col("crawl_rank") >= 6).select("crawl_id")
+    name = F.regexp_extract("path", r"([^/]*)$", 1)
+    tagged = lines.join(
+        F.broadcast(old_ids), F.instr(name, F.col("crawl_id")) > 0, "left_semi"
+    )
+    existing_files = tagged.select("path").distinct()
+    existing = dedup.merge_corpus(tagged)
+    new_lines = lines.join(existing_files, "path", "left_anti")
+    return dedup.upsert_lines(existing, new_lines)
+
+
+def corpus_append(spark: SparkSession, base: str) -> DataFrame:
+    """Append the clean text of the pages to the newest crawl's first shard file."""
+    first = _first_crawl_id(spark, base)
+    target_path = f"corpus/crawl_data_{first}_0.jsonl"
+    old = _lines(spark, base).where(F.col("path") == target_path)
+    new_docs = page_clean_text(spark, base)
+    out = os.path.join(new_run_dir(spark, "corpus_append"), "crawl_data.jsonl")
+    return corpus_merge.append_documents(old, new_docs, out)
+
+
+# ------------------------------------------------------------------ builds
+
+
+def _build_inputs(spark, base):
+    return (
+        _t(spark, base, "capture_index"),
+        _catalog(spark, base),
+        _t(spark, base, "archive_members"),
+        _lines(spark, base),
+    )
+
+
+def build_raw_corpus(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Extracted text of all matching, unstored captures, appended as JSON lines."""
+    idx, cat, members, lines = _build_inputs(spark, base)
+    run = new_run_dir(spark, "build_raw_corpus")
+    rows = corpus_build.raw_corpus(idx, cat, members, lines, pattern)
+    table = os.path.join(run, "rows")
+    rows.repartitionByRange("crawl_rank", "seq").sortWithinPartitions("crawl_rank", "seq").write.parquet(table)
+    written = spark.read.parquet(table)
+    corpus_build.write_jsonl(written.orderBy("crawl_rank", "seq"), os.path.join(run, "corpus"))
+    return written.select("crawl_id", "seq", "url", "content")
+
+
+def build_clean_corpus(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
+                       n: int = 1, crawl: str | None = None) -> DataFrame:
+    """Cleaned text of matching, unstored captures, in round-robin shards per crawl."""
+    idx, cat, members, lines = _build_inputs(spark, base)
+    run = new_run_dir(spark, "build_clean_corpus")
+    return corpus_build.build_clean_corpus(spark, idx, cat, members, lines, run, pattern, n, crawl)["corpus"]
+
+
+def run_stats(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN, n: int = 1,
+              crawl: str | None = None) -> DataFrame:
+    """Per crawl and status, the captures a clean build wrote or lost."""
+    idx, cat, members, lines = _build_inputs(spark, base)
+    out = corpus_build.clean_outcomes(idx, cat, members, lines, pattern, n, crawl)
+    return corpus_build.run_stats(out)
+
+
+def worker_shard(spark: SparkSession, base: str, crawl: str | None = None, worker_id: int = 0,
+                 n: int = 1, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """One worker's shard of one crawl; by default the first catalog crawl."""
+    crawl = crawl if crawl is not None else _first_crawl_id(spark, base)
+    if crawl == "":
+        raise ValueError("a crawl ID is required")
+    idx, cat, members, lines = _build_inputs(spark, base)
+    run = new_run_dir(spark, "worker_shard")
+    return corpus_build.build_clean_corpus(
+        spark, idx, cat, members, lines, run, pattern, n, crawl, worker_id
+    )["corpus"]
+
+
+def trial_run(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN, n: int = 1) -> DataFrame:
+    """Shard 0 of the first catalog crawl, as the full build would produce it."""
+    return worker_shard(spark, base, _first_crawl_id(spark, base), 0, n, pattern)
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def _stream_of(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    schema = spark.read.parquet(table_path(base, name)).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .parquet(base)
+    )
+
+
+def _stream_dirs(spark, label):
+    run = new_run_dir(spark, label)
+    return os.path.join(run, "out"), os.path.join(run, "checkpoint")
+
+
+def stream_capture_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Capture outcomes computed as the index streams in."""
+    out, ckpt = _stream_dirs(spark, "stream_capture_outcomes")
+    return streams.stream_capture_outcomes(
+        _stream_of(spark, base, "capture_index"), _t(spark, base, "archive_members"), out, ckpt
+    )
+
+
+def stream_match_counts(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Running per-crawl counts of matching captures and URLs."""
+    out, ckpt = _stream_dirs(spark, "stream_match_counts")
+    return streams.stream_match_counts(_stream_of(spark, base, "capture_index"), pattern, out, ckpt)
+
+
+def stream_stored_urls(spark: SparkSession, base: str) -> DataFrame:
+    """The stored-URL set maintained as corpus lines stream in."""
+    out, ckpt = _stream_dirs(spark, "stream_stored_urls")
+    return streams.stream_stored_urls(_stream_of(spark, base, "stored_corpus"), out, ckpt)
+
+
+def stream_merge_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """A merged corpus maintained as corpus lines stream in."""
+    out, ckpt = _stream_dirs(spark, "stream_merge_corpus")
+    return streams.stream_merge_corpus(_stream_of(spark, base, "stored_corpus"), out, ckpt).select(
+        "url", "line"
+    )
+
+
+def incremental_ingest(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Cleaned text added once per new matching URL as the index streams in."""
+    out, ckpt = _stream_dirs(spark, "incremental_ingest")
+    return streams.incremental_ingest(
+        _stream_of(spark, base, "capture_index"), _catalog(spark, base),
+        _t(spark, base, "archive_members"), _lines(spark, base), pattern, out, ckpt,
+    )
