@@ -15,18 +15,24 @@ and drops blocks dominated by link text.
 5. Join blocks with ``\\n`` and decode character references once.
 
 Tags match case-insensitively and an element without an end tag runs to the
-end of the page.  Everything runs as JVM regular expressions and higher-order
-array functions, so pages never leave the JVM.
+end of the page.  Steps 1-4 are JVM regular expressions and higher-order array
+functions, so whole pages never leave the JVM; only the extracted text goes
+through one Arrow-batched Python step for reference decoding.
 """
 
 from __future__ import annotations
 
 import html.entities
+import re
 
-from pyspark.sql import Column
+import pandas as pd
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pampa.functions.text import WS_CLASS
+from pampa.session import ship_package
 
 BOILERPLATE_TAGS = ("script", "style", "head", "nav", "aside", "footer")
 BLOCK_TAGS = ("p", "div", "br", "h[1-6]", "li", "tr", "td", "th", "section", "blockquote", "pre")
@@ -40,18 +46,38 @@ _BLOCK_SPLIT_RE = r"(?i)</?(?:" + "|".join(BLOCK_TAGS) + r")\b[^>]*>"
 # A tag starts with a letter, "/", "!" or "?" right after "<"; "a < b" is prose.
 _TAG_RE = r"<(?:/?[A-Za-z][^>]*|[!?][^>]*)>"
 _LINK_RE = r"(?is)<a\b[^>]*>(.*?)(?:</a\s*>|$)"
-_REF_RE = r"^&(#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);"
-
-# Named character references of HTML5, taken from Python's standard library
-# (only the forms that end in ";"), packed into one literal that Spark parses
-# into a map once per query.
-_PAIR_SEP = "\u0001"
-_KV_SEP = "\u0002"
-_ENTITY_TEXT = _PAIR_SEP.join(
-    name[:-1] + _KV_SEP + value
-    for name, value in sorted(html.entities.html5.items())
-    if name.endswith(";")
-)
+
+# Character references: "&name;" (HTML5 names), "&#123;" and "&#x7B;".
+_REF_PY = re.compile(r"&(#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);")
+# HTML5 named references from Python's standard library, "amp" -> "&" (only
+# the forms that end in ";").
+_NAMED = {k[:-1]: v for k, v in html.entities.html5.items() if k.endswith(";")}
+
+
+def _replace_ref(m: re.Match) -> str:
+    ref = m.group(1)
+    if ref[0] == "#":
+        hexa = ref[1] in "xX"
+        digits = (ref[2:] if hexa else ref[1:]).lstrip("0") or "0"
+        if len(digits) > 8:
+            return m.group(0)
+        cp = int(digits, 16 if hexa else 10)
+        if 0 < cp <= 0x10FFFF and not 0xD800 <= cp <= 0xDFFF:
+            return chr(cp)
+        return m.group(0)
+    return _NAMED.get(ref, m.group(0))
+
+
+def decode_refs(text: str | None) -> str | None:
+    """Decode character references once; unknown or out-of-range ones stay."""
+    if text is None or "&" not in text:
+        return text
+    return _REF_PY.sub(_replace_ref, text)
+
+
+@F.pandas_udf(StringType())
+def _decode_refs_batch(texts: pd.Series) -> pd.Series:
+    return texts.map(decode_refs)
 
 
 def _col(c: Column | str) -> Column:
@@ -65,43 +91,19 @@ def _squash(c: Column) -> Column:
     return F.regexp_replace(collapsed, "^ | $", "")
 
 
-def _code_point_char(cp: Column) -> Column:
-    """The character for a code point, via a big-endian UTF-32 byte string."""
-    return F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
-
-
 def decode_entities(c: Column | str) -> Column:
     """Decode named, decimal and hex character references once.
 
-    Unknown names, surrogates, zero and code points beyond U+10FFFF stay as
-    written.  A reference needs its closing ``;``.
+    This is the one step of extraction that runs in Python: Spark has no
+    replace-with-callback, and a lookup in a map of 2,000 names inside an
+    array transform is interpreted per piece, three times slower than one
+    Arrow batch through ``re.sub``.  It only sees the extracted main text,
+    never whole pages.
     """
-    text = _col(c)
-    entities = F.str_to_map(F.lit(_ENTITY_TEXT), F.lit(_PAIR_SEP), F.lit(_KV_SEP))
-
-    def decode_piece(piece: Column) -> Column:
-        ref = F.regexp_extract(piece, _REF_RE, 1)
-        rest = F.regexp_replace(piece, _REF_RE, "")
-        is_dec = ref.rlike("^#[0-9]+$")
-        is_hex = ref.rlike("^#[xX]")
-        digits = F.substring(ref, 2, 1 << 20)
-        hexdigits = F.substring(ref, 3, 1 << 20)
-        dec_cp = F.when(F.length(digits) <= 7, digits.try_cast("bigint"))
-        hex_cp = F.when(F.length(F.regexp_replace(hexdigits, "^0+", "")) <= 6,
-                        F.conv(hexdigits, 16, 10).try_cast("bigint"))
-        cp = F.when(is_dec, dec_cp).when(is_hex, hex_cp)
-        cp_ok = (cp > 0) & (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
-        named = F.element_at(entities, ref)
-        decoded = (
-            F.when(ref == "", None)
-            .when(is_dec | is_hex, F.when(cp_ok, _code_point_char(cp)))
-            .otherwise(named)
-        )
-        return F.when(decoded.isNull(), piece).otherwise(F.concat(decoded, rest))
-
-    pieces = F.split(text, "(?=&)", -1)
-    joined = F.array_join(F.transform(pieces, decode_piece), "")
-    return F.when(text.contains("&"), joined).otherwise(text)
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+    return _decode_refs_batch(_col(c))
 
 
 def main_text(html_col: Column | str) -> Column:
