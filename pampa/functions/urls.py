@@ -72,8 +72,8 @@ def reversed_host(host: Column | str) -> Column:
 def variant_key(url: Column | str) -> Column:
     """URL lower-cased, cut at the first ``#``, then without one trailing ``/``."""
     u = F.lower(_col(url))
-    no_frag = F.regexp_replace(u, "#.*$", "")
-    return F.regexp_replace(no_frag, "/$", "")
+    no_frag = F.regexp_replace(u, "(?s)#.*", "")
+    return F.regexp_replace(no_frag, r"/\z", "")
 
 
 def host_suffixes(host_nowww: Column | str) -> Column:
@@ -95,8 +95,8 @@ def normalize_pattern(pattern: Column | str) -> Column:
     trimmed = F.regexp_replace(p, "^" + WS_CLASS + "+|" + WS_CLASS + "+$", "")
     no_scheme = F.regexp_replace(trimmed, SCHEME_RE, "")
     no_www = F.regexp_replace(no_scheme, r"^www\.", "")
-    host_part = F.regexp_extract(no_www, r"^([^/?#]*)(.*)$", 1)
-    rest = F.regexp_extract(no_www, r"^([^/?#]*)(.*)$", 2)
+    host_part = F.regexp_extract(no_www, r"(?s)^([^/?#]*)(.*)$", 1)
+    rest = F.regexp_extract(no_www, r"(?s)^([^/?#]*)(.*)$", 2)
     return F.concat(F.lower(host_part), rest)
 
 
