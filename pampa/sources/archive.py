@@ -2,15 +2,25 @@
 
 An archive file is a table of gzip members ``(filename, offset, member)``;
 the file's bytes are its members concatenated in offset order.  Fetching a
-capture means reading bytes ``first..last`` of its file.  Ranges usually
-cover exactly one member but may start inside one or span several, so the
-fetch is a *binned range join*: members and ranges are both assigned to the
-fixed-size byte bins they touch and joined on ``(filename, bin)`` with an
-overlap condition.  Each range meets only the members of its own bins, never
-all members of its file, and hot files are split by AQE's skew handling.
-
-Only the bytes of overlapping members reach the assembly step; distinct
-ranges are fetched once even when several captures list them.
+capture means reading bytes ``first..last`` of its file.  A range usually
+covers exactly one member but may start inside one or span several.
+
+The fetch runs in two phases so that member bytes cross the network once:
+
+1. *Plan, on metadata only.*  Member positions and lengths (no bytes) and the
+   distinct requested ranges are both cut into fixed-size byte bins and joined
+   on ``(filename, bin)`` with an overlap condition.  A hot file is spread over
+   many bins, and each range meets only the few members of its own bins.  The
+   plan says, per range, which members it needs, which slice of each, and
+   whether the members cover it completely.
+2. *Bytes.*  Requests whose range lies inside one member (nearly all) are
+   joined with the members on an exact key, ``(filename, offset)`` plus the
+   row that holds the bytes, so each needed member is shuffled once - or not
+   at all when the requests are few enough for Spark to broadcast them.  The
+   rare ranges that span several members are assembled from their slices.
+
+A member listed twice (identical copies) is read from one row only, the first
+by file and row position, so copies never duplicate a capture.
 
 Decompression and strict UTF-8 decoding are the one Python stage (an
 Arrow-batched pandas UDF); everything after it is JVM expressions.
@@ -21,17 +31,18 @@ from __future__ import annotations
 import zlib
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pampa.session import ship_package
 
-# Byte bins of the range join.  A member or range touches
-# (length // BIN_BYTES) + 2 bins at most.
-BIN_BYTES = 1 << 20
+# Byte bins of the planning join.  Small bins keep the number of member and
+# range pairs compared per bin low; only metadata rows are multiplied by them.
+BIN_BYTES = 1 << 15
 # Spark binary values hold less than 2 GiB, so no fetched range can be longer;
-# longer ranges are explored only as far as that limit.
+# longer ranges are explored only as far as that limit and then fail.
 MAX_VALUE_BYTES = (1 << 31) - 16
 
 OK = "ok"
@@ -56,84 +67,141 @@ STATUSES = (
     OK,
 )
 
+# Columns that name one stored member row: its file and offset, and the
+# Parquet file and row that hold its bytes.
+_MEMBER_KEY = ["filename", "m_offset", "_src", "_row"]
+
+
+def member_rows(members: DataFrame) -> DataFrame:
+    """Members with ``m_offset`` and the identity of the row holding the bytes.
+
+    For a Parquet scan the identity is the hidden file path and row index, so
+    identical copies of a member stay apart until the plan picks one.  Other
+    inputs (built in memory) are deduplicated on ``(filename, offset)`` first.
+    """
+    try:
+        return members.select(
+            "filename",
+            F.col("offset").cast("bigint").alias("m_offset"),
+            "member",
+            F.col("_metadata.file_path").alias("_src"),
+            F.col("_metadata.row_index").alias("_row"),
+        )
+    except AnalysisException:
+        return members.dropDuplicates(["filename", "offset"]).select(
+            "filename",
+            F.col("offset").cast("bigint").alias("m_offset"),
+            "member",
+            F.lit("").alias("_src"),
+            F.lit(0).cast("bigint").alias("_row"),
+        )
+
 
 def member_extents(members: DataFrame) -> DataFrame:
-    """Archive members with their byte length and the bins they touch."""
-    m = members.select(
-        "filename",
-        F.col("offset").cast("bigint").alias("m_offset"),
-        F.col("member"),
-        F.octet_length("member").cast("bigint").alias("m_len"),
+    """One metadata row per distinct non-empty member: position, length, source row."""
+    m = member_rows(members).select(
+        "filename", "m_offset", F.octet_length("member").cast("bigint").alias("m_len"), "_src", "_row"
     ).where(F.col("m_len") > 0)
-    m = m.withColumn("m_end", F.col("m_offset") + F.col("m_len") - 1)
-    bins = F.sequence(
-        F.floor(F.col("m_offset") / BIN_BYTES).cast("bigint"),
-        F.floor(F.col("m_end") / BIN_BYTES).cast("bigint"),
+    one = m.groupBy("filename", "m_offset").agg(F.min(F.struct("_src", "_row", "m_len")).alias("_c"))
+    return one.select(
+        "filename", "m_offset", F.col("_c.m_len").alias("m_len"),
+        F.col("_c._src").alias("_src"), F.col("_c._row").alias("_row"),
+    ).withColumn("m_end", F.col("m_offset") + F.col("m_len") - 1)
+
+
+def _bins(lo: Column, hi: Column) -> Column:
+    return F.explode(
+        F.sequence(F.floor(lo / BIN_BYTES).cast("bigint"), F.floor(hi / BIN_BYTES).cast("bigint"))
     )
-    return m.select("*", F.explode(bins).alias("bin"))
 
 
-def fetch_distinct_ranges(ranges: DataFrame, members: DataFrame) -> DataFrame:
-    """Bytes of each distinct ``(filename, first, last)`` range.
+def range_pieces(ranges: DataFrame, extents: DataFrame) -> DataFrame:
+    """Member slices of each distinct ``(filename, first, last)`` range.
 
-    Returns ``filename, first, last, raw`` where ``raw`` is null when the file
-    has no members or the range runs past the file's end.
+    One row per overlapping member: ``_MEMBER_KEY`` plus ``p_start`` (0-based
+    start inside the member) and ``p_len``.  Metadata only.
     """
     r = ranges.select("filename", "first", "last").distinct()
     span_end = F.least(F.col("last"), F.col("first") + MAX_VALUE_BYTES)
-    r_bins = r.select(
-        "*",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("first") / BIN_BYTES).cast("bigint"),
-                F.floor(span_end / BIN_BYTES).cast("bigint"),
-            )
-        ).alias("bin"),
-    )
-    m = member_extents(members)
+    r_bins = r.select("*", _bins(F.col("first"), span_end).alias("bin"))
+    m_bins = extents.select("*", _bins(F.col("m_offset"), F.col("m_end")).alias("bin"))
     pairs = r_bins.join(
-        m,
-        (r_bins["filename"] == m["filename"])
-        & (r_bins["bin"] == m["bin"])
-        & (m["m_offset"] <= r_bins["last"])
-        & (m["m_end"] >= r_bins["first"]),
+        m_bins,
+        (r_bins["filename"] == m_bins["filename"])
+        & (r_bins["bin"] == m_bins["bin"])
+        & (m_bins["m_offset"] <= r_bins["last"])
+        & (m_bins["m_end"] >= r_bins["first"]),
     )
-    # A pair that shares several bins is kept in the first one only.
+    # A pair that shares several bins is kept in the first shared one only.
     first_shared = F.greatest(
-        F.floor(r_bins["first"] / BIN_BYTES), F.floor(m["m_offset"] / BIN_BYTES)
+        F.floor(r_bins["first"] / BIN_BYTES), F.floor(m_bins["m_offset"] / BIN_BYTES)
     ).cast("bigint")
     pairs = pairs.where(r_bins["bin"] == first_shared)
-    start = F.greatest(r_bins["first"], m["m_offset"])
-    end = F.least(r_bins["last"], m["m_end"])
-    piece = F.substring(m["member"], (start - m["m_offset"] + 1).cast("int"), (end - start + 1).cast("int"))
-    pieces = pairs.select(
+    start = F.greatest(r_bins["first"], m_bins["m_offset"])
+    end = F.least(r_bins["last"], m_bins["m_end"])
+    return pairs.select(
         r_bins["filename"], r_bins["first"], r_bins["last"],
-        F.struct(m["m_offset"].alias("o"), piece.alias("b")).alias("piece"),
+        m_bins["m_offset"], m_bins["_src"], m_bins["_row"], m_bins["m_len"],
+        (start - m_bins["m_offset"]).alias("p_start"),
+        (end - start + 1).alias("p_len"),
     )
-    grouped = pieces.groupBy("filename", "first", "last").agg(
-        F.array_sort(F.collect_set("piece")).alias("pieces")
+
+
+def _slice(member: Column, p_start: Column, p_len: Column, m_len: Column) -> Column:
+    whole = (p_start == 0) & (p_len == m_len)
+    return F.when(whole, member).otherwise(
+        F.substring(member, (p_start + 1).cast("int"), p_len.cast("int"))
     )
-    covered = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda acc, p: acc + F.octet_length(p["b"]))
-    joined = F.aggregate("pieces", F.lit(b"").cast("binary"), lambda acc, p: F.concat(acc, p["b"]))
-    complete = covered == F.col("last") - F.col("first") + 1
-    return grouped.select("filename", "first", "last", F.when(complete, joined).alias("raw"))
 
 
-def range_fetch(requests: DataFrame, members: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Fetch each request's bytes, reporting ``status`` per row.
+def range_fetch(requests: DataFrame, members: DataFrame) -> DataFrame:
+    """Fetch each request's bytes as ``raw``, reporting ``status`` per row.
 
     ``requests`` carries ``filename``, ``first`` and ``last`` (null when the
-    range is invalid).  Every request row is kept, repeats included:
-    ``invalid_range`` and ``fetch_error`` rows get a null ``raw``.
+    range is invalid) and any other columns, which are passed through.  Every
+    request row is kept, repeats included: ``invalid_range`` rows and
+    ``fetch_error`` rows (no such file, or the range runs past its end) get a
+    null ``raw``.
     """
-    fetched = fetch_distinct_ranges(requests.where(F.col("first").isNotNull()), members)
-    df = requests.join(fetched, ["filename", "first", "last"], "left")
+    cols = requests.columns
+    pieces = range_pieces(requests.where(F.col("first").isNotNull()), member_extents(members))
+    piece = F.struct("m_offset", "_src", "_row", "m_len", "p_start", "p_len")
+    plan = pieces.groupBy("filename", "first", "last").agg(F.collect_list(piece).alias("_pieces"))
+    covered = F.aggregate("_pieces", F.lit(0).cast("bigint"), lambda acc, p: acc + p["p_len"])
+    complete = F.coalesce(covered == F.col("last") - F.col("first") + 1, F.lit(False))
     status = (
         F.when(F.col("first").isNull(), F.lit(INVALID_RANGE))
-        .when(F.col("raw").isNull(), F.lit(FETCH_ERROR))
+        .when(~complete, F.lit(FETCH_ERROR))
         .otherwise(F.lit(OK))
     )
-    return df.withColumn("status", status)
+    req = requests.join(plan, ["filename", "first", "last"], "left").select(
+        *cols, "_pieces", status.alias("status")
+    )
+    ok = F.col("status") == OK
+    rows = member_rows(members)
+
+    # Nearly every range lies inside one member: an equi-join on that member.
+    single = req.where(ok & (F.size("_pieces") == 1)).select(*cols, "status", F.inline(F.slice("_pieces", 1, 1)))
+    single = single.join(rows, _MEMBER_KEY).select(
+        *cols, _slice(F.col("member"), F.col("p_start"), F.col("p_len"), F.col("m_len")).alias("raw"), "status"
+    )
+
+    # Ranges over several members: slices joined per range, in offset order.
+    spanning = req.where(ok & (F.size("_pieces") > 1))
+    spans = spanning.select("filename", "first", "last", "_pieces").distinct()
+    spans = spans.select("filename", "first", "last", F.inline("_pieces")).join(rows, _MEMBER_KEY)
+    spans = spans.groupBy("filename", "first", "last").agg(
+        F.array_sort(F.collect_list(F.struct(
+            "m_offset", _slice(F.col("member"), F.col("p_start"), F.col("p_len"), F.col("m_len")).alias("b")
+        ))).alias("_p")
+    )
+    joined = F.aggregate("_p", F.lit(b"").cast("binary"), lambda acc, p: F.concat(acc, p["b"]))
+    multi = spanning.select(*cols, "status").join(spans, ["filename", "first", "last"]).select(
+        *cols, joined.alias("raw"), "status"
+    )
+
+    failed = req.where(~ok).select(*cols, F.lit(None).cast("binary").alias("raw"), "status")
+    return single.unionByName(multi).unionByName(failed)
 
 
 # ------------------------------------------------------------ decompression
