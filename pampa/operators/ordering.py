@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pampa.operators.joins import bounded_broadcast
+
 _ROW_BITS = 33
 
 
@@ -37,6 +39,7 @@ def consecutive_positions(df: DataFrame, group_cols: list[str], order_cols: list
     )
     w = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     per_task = per_task.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    out = s.join(F.broadcast(per_task.drop("_n")), [*group_cols, "_task"])
+    # At most one row per task and group it touches: tasks + groups rows.
+    out = s.join(bounded_broadcast(per_task.drop("_n")), [*group_cols, "_task"])
     pos = (F.col("_before") + F.col("_idx") - F.col("_idx0")).cast("bigint")
     return out.withColumn(name, pos).drop("_mid", "_task", "_idx", "_idx0", "_before")

@@ -49,12 +49,10 @@ def append_documents(old_lines: DataFrame, new_docs: DataFrame, target: str) ->
     ).text(old_dir)
     new_docs.select("url", "content").write.mode("append").json(new_dir)
     back = spark.read.schema("url string, content string").json(new_dir)
-    n_old = old_lines.agg(F.count("*").alias("n_old"))
-    numbered = consecutive_positions(
-        back.withColumn("_g", F.lit(0)), ["_g"], ["url", "content"], "_pos"
-    ).join(F.broadcast(n_old.withColumn("_g", F.lit(0))), "_g")
+    n_old = old_lines.count()
+    numbered = consecutive_positions(back.withColumn("_g", F.lit(0)), ["_g"], ["url", "content"], "_pos")
     new_rows = numbered.select(
-        (F.col("n_old") + F.col("_pos")).cast("bigint").alias("line_no"), "url", "content"
+        (F.lit(n_old) + F.col("_pos")).cast("bigint").alias("line_no"), "url", "content"
     )
     old_rows = parse_lines(old_lines).select("line_no", "url", "content")
     return old_rows.unionByName(new_rows)

@@ -20,6 +20,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pampa.functions.text import WS_CLASS
+from pampa.operators.joins import bounded_broadcast
 
 # Merge inputs: files directly under corpus/ named *.jsonl (case-sensitive).
 MERGE_INPUT_RE = r"^corpus/[^/]*\.jsonl$"
@@ -144,6 +145,6 @@ def read_corpus_files(spark: SparkSession, paths: list[str] | str, glob: str = "
     w = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     # One row per file split: bounded by the number of input splits.
-    df = raw.join(F.broadcast(splits), ["path", "_block"])
+    df = raw.join(bounded_broadcast(splits), ["path", "_block"])
     line_no = (F.col("_before") + F.col("_row") - F.col("_row0")).cast("bigint")
     return df.select("path", line_no.alias("line_no"), "line")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pampa.functions.text import WS_CLASS
 from pampa.functions.urls import url_host
+from pampa.operators.joins import bounded_broadcast
 
 INT_TEXT_RE = r"^[+-]?[0-9]+$"
 
@@ -78,9 +79,9 @@ def range_requests(index: DataFrame) -> DataFrame:
 
 
 def with_rank(index: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
-    """Attach the catalog position; the catalog is a short list, so it is broadcast."""
+    """Attach the catalog position; the catalog is broadcast when it is as short as expected."""
     ranks = catalog.select("crawl_id", F.col("crawl_rank").cast("int").alias("crawl_rank"))
-    return index.join(F.broadcast(ranks), "crawl_id", how)
+    return index.join(bounded_broadcast(ranks), "crawl_id", how)
 
 
 def index_scan(index: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def index_scan(index: DataFrame, catalog: DataFrame) -> DataFrame:
 def index_quarantine(index: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rows no job can fetch, with the first reason that applies."""
     ranks = catalog.select("crawl_id", F.lit(True).alias("_known"))
-    df = with_range(index).join(F.broadcast(ranks), "crawl_id", "left")
+    df = with_range(index).join(bounded_broadcast(ranks), "crawl_id", "left")
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_crawl"))
         .when(url_host("url").isNull(), F.lit("bad_url"))
