@@ -195,3 +195,57 @@ def pattern_filter(pattern: str, url: Column | str) -> Column:
     else:
         cond = match_key(url) == F.lit(norm)
     return F.coalesce(cond & host.isNotNull(), F.lit(False))
+
+
+# ------------------------------------------------------- index-server ranges
+
+
+def _sort_key(body: str) -> str:
+    """Sort key of a lower-cased ``host[:port][/path][?query]``: reversed host labels.
+
+    ``www.example.com/a`` gives ``com,example)/a``; an empty path becomes
+    ``/`` and a fragment is dropped, as in the index's own ``urlkey``.
+    """
+    body = body.split("#", 1)[0]
+    m = re.match(r"^([^/?]*)(.*)$", body, re.S)
+    host, rest = m.group(1), m.group(2)
+    host = re.sub(r"^www\.", "", host)
+    port = ""
+    if ":" in host:
+        host, port = host.split(":", 1)
+        port = ":" + port
+    if not rest.startswith("/"):
+        rest = "/" + rest
+    return ",".join(reversed(host.split("."))) + port + ")" + rest
+
+
+def _next_key(key: str) -> str:
+    """The smallest string above every string that starts with ``key``."""
+    return key[:-1] + chr(ord(key[-1]) + 1)
+
+
+def server_key_range(pattern: str | None) -> tuple[str, str | None]:
+    """``(start, end)`` of the ``urlkey`` range an index server scans for a pattern.
+
+    The server compares patterns with its sorted capture keys rather than with
+    parsed URLs.  The pattern is trimmed, lower-cased and stripped of its
+    scheme.  ``*.d`` is a domain query: keys from ``D,`` (a top-level domain)
+    or ``D)/`` (any other domain) up to ``D-``, where ``D`` is the reversed
+    domain, so subdomains are included but the bare top-level name is not.
+    ``p*`` is a prefix query: every key starting with the key of ``p``.  Any
+    other pattern is an exact query (``end`` is None): the key must equal the
+    pattern's key.
+    """
+    if pattern is None:
+        raise ValueError("URL pattern is null")
+    p = re.sub(r"^[^:/?#]+://", "", pattern.strip(_PY_WS).lower())
+    if not p:
+        raise ValueError("URL pattern is empty")
+    if p.startswith("*."):
+        host = re.sub(r"^www\.", "", re.split(r"[/?#]", p[2:], maxsplit=1)[0])
+        rev = ",".join(reversed(host.split(".")))
+        return (rev + ("," if "," not in rev else ")/"), rev + "-")
+    if p.endswith("*"):
+        start = _sort_key(p[:-1])
+        return start, _next_key(start)
+    return _sort_key(p), None

@@ -58,6 +58,7 @@ from pampa.jobs.selection import (
     pattern_validation,
     pending_by_crawl,
     skip_stored,
+    server_pattern_match,
     url_pattern_match,
     url_shards,
 )

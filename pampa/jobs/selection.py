@@ -114,6 +114,11 @@ SELECT c.crawl_id, CAST(c.crawl_rank AS INT) AS crawl_rank,
 FROM crawl_catalog c LEFT JOIN per ON c.crawl_id = per.crawl_id
 """
 
+# The key range the index server scans for the default pattern ``*.ar``.
+SERVER_PATTERN_MATCH_SQL = """
+SELECT crawl_id, seq, url, urlkey FROM capture_index WHERE urlkey >= 'ar,' AND urlkey < 'ar-'
+"""
+
 CRAWL_COVERAGE_SQL = """
 SELECT url, count(*) AS captures, count(DISTINCT crawl_id) AS crawls,
        CAST(min(crawl_rank) AS INT) AS first_rank, CAST(max(crawl_rank) AS INT) AS last_rank,
@@ -138,6 +143,17 @@ def url_pattern_match(spark: SparkSession, base: str) -> DataFrame:
     ).select("pattern_id", "crawl_id", "seq", "url")
 
 
+def server_pattern_match(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Captures selected as the remote index server selects them, by their sort key.
+
+    For parity with corpora built from server searches: the server matches
+    the index's own ``urlkey`` (reversed host labels, ``)``, the rest of the
+    URL) against a key range, so loose or odd keys decide, not the URL.
+    """
+    caps = table(spark, base, "capture_index")
+    return selection.match_server_pattern(caps, pattern).select("crawl_id", "seq", "url", "urlkey")
+
+
 def pattern_match_counts(spark: SparkSession, base: str) -> DataFrame:
     """Captures, URLs, hosts and stored URLs each pattern selects."""
     pats = validate_patterns(table(spark, base, "url_patterns"))

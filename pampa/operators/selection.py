@@ -9,6 +9,7 @@ from pampa.functions.urls import (
     host_suffixes,
     match_key,
     pattern_filter,
+    server_key_range,
     strip_www,
     url_host,
     validate_patterns,
@@ -26,6 +27,19 @@ def match_pattern(index: DataFrame, pattern: str) -> DataFrame:
     return index.where(pattern_filter(pattern, "url"))
 
 
+def match_server_pattern(index: DataFrame, pattern: str) -> DataFrame:
+    """Captures an index server returns for one pattern, judged by the index's ``urlkey``.
+
+    The condition is a key range (or equality) on the stored column, so Parquet
+    skips row groups whose key statistics lie outside it; on an index sorted by
+    ``urlkey`` a domain query reads only that domain's part.
+    """
+    start, end = server_key_range(pattern)
+    key = F.col("urlkey")
+    cond = key == F.lit(start) if end is None else (key >= F.lit(start)) & (key < F.lit(end))
+    return index.where(cond)
+
+
 def match_patterns(index: DataFrame, patterns: DataFrame) -> DataFrame:
     """Every (accepted pattern, capture) pair where the pattern selects the capture.
 
