@@ -104,7 +104,12 @@ def write_outcomes(outcomes: DataFrame, run_dir: str) -> DataFrame:
 
 
 def write_clean_shards(ok_rows: DataFrame, corpus_dir: str, mode: str = "append") -> None:
-    """Write ``{url, content}`` JSON lines laid out by crawl and shard."""
+    """Write ``{url, content}`` JSON lines laid out by crawl and shard.
+
+    Each task writes its rows into the folders of the shards it holds, one
+    file per folder, so a shard that holds a third of a crawl is still written
+    by many tasks instead of being gathered into one.
+    """
     (
         ok_rows.select(
             crawl_dir_name(F.col("crawl_id")).alias("crawl"),
@@ -112,7 +117,7 @@ def write_clean_shards(ok_rows: DataFrame, corpus_dir: str, mode: str = "append"
             "url",
             F.col("text").alias("content"),
         )
-        .repartition("crawl", "shard")
+        .sortWithinPartitions("crawl", "shard")
         .write.mode(mode)
         .partitionBy("crawl", "shard")
         .json(corpus_dir)

@@ -36,7 +36,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pampa.session import ship_package
+from pampa.operators.joins import bounded_broadcast
+from pampa.session import ship_package, work_dir
 
 # Byte bins of the planning join.  Small bins keep the number of member and
 # range pairs compared per bin low; only metadata rows are multiplied by them.
@@ -174,20 +175,37 @@ def range_fetch(requests: DataFrame, members: DataFrame) -> DataFrame:
         .when(~complete, F.lit(FETCH_ERROR))
         .otherwise(F.lit(OK))
     )
+    # The plan is metadata: computed once into the shared checkpoint folder,
+    # then broadcast when its row count is under the bound, so the requests
+    # keep their partitioning and the byte work stays spread.
+    work_dir(requests.sparkSession)
+    plan = bounded_broadcast(plan.checkpoint(eager=True))
     req = requests.join(plan, ["filename", "first", "last"], "left").select(
         *cols, "_pieces", status.alias("status")
     )
     ok = F.col("status") == OK
+    spanning_row = ok & (F.size("_pieces") > 1)
     rows = member_rows(members)
 
-    # Nearly every range lies inside one member: an equi-join on that member.
-    single = req.where(ok & (F.size("_pieces") == 1)).select(*cols, "status", F.inline(F.slice("_pieces", 1, 1)))
-    single = single.join(rows, _MEMBER_KEY).select(
+    # Nearly every range lies inside one member: a left join on that member's
+    # key keeps the requests as the streamed side.  Failed rows get an
+    # impossible, well-spread key (a negative offset), so they neither match
+    # nor pile up in one partition.
+    one = F.when(ok & (F.size("_pieces") == 1), F.get("_pieces", 0))
+    no_key = -1 - F.pmod(F.xxhash64(*cols), F.lit(1 << 40))
+    keyed = req.where(~spanning_row).select(
+        *cols, "status",
+        F.coalesce(one["m_offset"], no_key).alias("m_offset"),
+        F.coalesce(one["_src"], F.lit("")).alias("_src"),
+        F.coalesce(one["_row"], F.lit(-1).cast("bigint")).alias("_row"),
+        one["m_len"].alias("m_len"), one["p_start"].alias("p_start"), one["p_len"].alias("p_len"),
+    )
+    single = keyed.join(rows, _MEMBER_KEY, "left").select(
         *cols, _slice(F.col("member"), F.col("p_start"), F.col("p_len"), F.col("m_len")).alias("raw"), "status"
     )
 
     # Ranges over several members: slices joined per range, in offset order.
-    spanning = req.where(ok & (F.size("_pieces") > 1))
+    spanning = req.where(spanning_row)
     spans = spanning.select("filename", "first", "last", "_pieces").distinct()
     spans = spans.select("filename", "first", "last", F.inline("_pieces")).join(rows, _MEMBER_KEY)
     spans = spans.groupBy("filename", "first", "last").agg(
@@ -199,9 +217,7 @@ def range_fetch(requests: DataFrame, members: DataFrame) -> DataFrame:
     multi = spanning.select(*cols, "status").join(spans, ["filename", "first", "last"]).select(
         *cols, joined.alias("raw"), "status"
     )
-
-    failed = req.where(~ok).select(*cols, F.lit(None).cast("binary").alias("raw"), "status")
-    return single.unionByName(multi).unionByName(failed)
+    return single.unionByName(multi)
 
 
 # ------------------------------------------------------------ decompression
