@@ -118,7 +118,7 @@ def main_text(html_col: Column | str) -> Column:
     blocks = F.split(body, _BLOCK_SPLIT_RE, -1)
 
     def block_struct(b: Column) -> Column:
-        links = F.array_join(F.regexp_extract_all(b, F.lit(_LINK_RE), F.lit(1)), " ")
+        links = F.array_join(F.regexp_extract_all(b, F.lit(_LINK_RE), F.lit(1)), "")
         return F.struct(_squash(b).alias("t"), F.char_length(_squash(links)).alias("n"))
 
     measured = F.transform(blocks, block_struct)

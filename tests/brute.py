@@ -84,7 +84,7 @@ def main_text(h):
     kept = []
     for b in blocks:
         t = _squash(b)
-        links = " ".join(re.findall(r"<a\b[^>]*>(.*?)(?:</a\s*>|$)", b, flags=re.S | re.I))
+        links = "".join(re.findall(r"<a\b[^>]*>(.*?)(?:</a\s*>|$)", b, flags=re.S | re.I))
         n = len(_squash(links))
         if t and n * 2 <= len(t):
             kept.append(t)

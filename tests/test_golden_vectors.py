@@ -45,6 +45,8 @@ MAIN = [
     ("<article><p>sin cierre", "sin cierre"),
     ("<html><head><title>t</title></head><body><!-- c --></body></html>", None),
     ("<p>&#x41;&#66;&#0;&#xD800;&#x110000;&nosuch;</p>", "AB&#0;&#xD800;&#x110000;&nosuch;"),
+    ("<p>ab<a>c</a><a>d</a></p>", "abcd"),
+    ("<p>a<a>b</a><a>c</a></p><p>keep</p>", "keep"),
     (None, None),
 ]
 
