@@ -113,8 +113,16 @@ def first_crawl(spark: SparkSession, base: str) -> DataFrame:
 
 
 def index_scan(spark: SparkSession, base: str) -> DataFrame:
-    """Typed capture rows with integer range and catalog position."""
-    return index.index_scan(table(spark, base, "capture_index"), table(spark, base, "crawl_catalog"))
+    """Typed capture rows with integer range and catalog position, stored by crawl.
+
+    Rows with an unusable range stay in their crawl with ``valid`` false, so
+    one crawl can be read alone and nothing is silently dropped.
+    """
+    typed = index.index_scan(table(spark, base, "capture_index"), table(spark, base, "crawl_catalog"))
+    out = os.path.join(new_run_dir(spark, "index_scan"), "index")
+    index.write_by_crawl(typed.repartitionByRange("crawl_id", "seq").sortWithinPartitions("crawl_id", "seq"), out)
+    back = spark.read.schema(typed.schema).parquet(out)
+    return back.select("crawl_id", "crawl_rank", "seq", "url", "filename", "offset_n", "length_n", "valid")
 
 
 def index_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -160,8 +168,10 @@ def reversed_host_index(spark: SparkSession, base: str) -> DataFrame:
         "filename", "offset", "length",
     ).where(F.col("rhost").isNotNull())
     out = os.path.join(new_run_dir(spark, "reversed_host_index"), "index")
-    df.repartitionByRange("crawl_id", "rhost").sortWithinPartitions("crawl_id", "rhost").write.partitionBy(
+    # seq breaks ties, so a host holding a large share of a crawl still
+    # spreads over several range partitions.
+    df.repartitionByRange("crawl_id", "rhost", "seq").sortWithinPartitions("crawl_id", "rhost").write.partitionBy(
         "crawl_id"
     ).parquet(out)
-    back = spark.read.parquet(out)
+    back = spark.read.schema(df.schema).parquet(out)
     return back.select("crawl_id", "seq", "url", "rhost", "filename", "offset", "length")
