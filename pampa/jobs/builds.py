@@ -23,16 +23,17 @@ def _build_inputs(spark: SparkSession, base: str):
 def build_raw_corpus(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Extracted text of all matching, unstored captures, appended as JSON lines.
 
-    Rows are stored once as a table, in catalog and listing order, and the
-    JSON lines are written from that table, so no range is fetched twice.
+    Rows are put in catalog and listing order once (a range-partitioned sort)
+    and checkpointed; the JSON lines are written from the checkpoint, whose
+    partitions keep that order, so no range is fetched twice and the text is
+    shuffled once.
     """
     idx, cat, members, lines = _build_inputs(spark, base)
     run = new_run_dir(spark, "build_raw_corpus")
     rows = corpus_build.raw_corpus(idx, cat, members, lines, pattern)
-    table_dir = os.path.join(run, "rows")
-    rows.repartitionByRange("crawl_rank", "seq").sortWithinPartitions("crawl_rank", "seq").write.parquet(table_dir)
-    written = spark.read.parquet(table_dir)
-    corpus_build.write_jsonl(written.orderBy("crawl_rank", "seq"), os.path.join(run, "corpus"))
+    ordered = rows.repartitionByRange("crawl_rank", "seq").sortWithinPartitions("crawl_rank", "seq")
+    written = ordered.checkpoint(eager=True)
+    corpus_build.write_jsonl(written, os.path.join(run, "corpus"))
     return written.select("crawl_id", "seq", "url", "content")
 
 
