@@ -27,8 +27,12 @@ def write_merged(merged: DataFrame, target: str, input_paths: list[str] | None =
 
 
 def run_merge(lines: DataFrame, target: str, input_paths: list[str] | None = None) -> dict[str, DataFrame]:
-    """Merge corpus lines into ``target``; return the merged rows, count and rejects."""
-    merged = merge_corpus(lines)
+    """Merge corpus lines into ``target``; return the merged rows, count and rejects.
+
+    The merged rows are computed once into the shared checkpoint folder, and
+    both the written file and the returned rows come from that copy.
+    """
+    merged = merge_corpus(lines).checkpoint(eager=True)
     write_merged(merged, target, input_paths)
     return {"merged": merged, "count": merge_count(lines), "quarantine": corpus_quarantine(lines)}
 
