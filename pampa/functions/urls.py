@@ -22,7 +22,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pampa.functions.text import WS_CLASS
+from pampa.functions.text import WS_CLASS, materialize
 
 # scheme "://" [user info "@"] host [":" port] path ["?" query] ["#" fragment]
 URL_RE = r"^[^:/?#]+://(?:[^/?#]*@)?([^/?#:]+)(?::[^/?#]*)?([^?#]*)(\?[^#]*)?"
@@ -117,14 +117,17 @@ def validate_patterns(patterns_df, pattern_col: str = "pattern"):
     Rejected patterns (null, empty after normalising, misplaced ``*``) get
     ``ok = false`` with null ``norm`` and ``kind``.
     """
-    norm0 = normalize_pattern(pattern_col)
+    # The normal form is computed once behind a barrier (see materialize), not
+    # re-inlined into every expression that uses it.
+    df = materialize(patterns_df, "_norm0", normalize_pattern(pattern_col))
+    norm0 = F.col("_norm0")
     kind0 = pattern_kind(norm0)
     norm1 = F.when(
         (kind0 == "exact") & ~norm0.contains("/"), F.concat(norm0, F.lit("/"))
     ).otherwise(norm0)
     ok = F.coalesce(kind0.isNotNull(), F.lit(False))
-    return patterns_df.select(
-        "*",
+    return df.select(
+        *patterns_df.columns,
         F.when(ok, norm1).alias("norm"),
         F.when(ok, kind0).alias("kind"),
         ok.alias("ok"),

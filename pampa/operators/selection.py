@@ -14,6 +14,7 @@ from pampa.functions.urls import (
     url_host,
     validate_patterns,
 )
+from pampa.functions.text import materialize
 from pampa.operators.ordering import consecutive_positions
 
 
@@ -69,7 +70,10 @@ def match_patterns(index: DataFrame, patterns: DataFrame) -> DataFrame:
         .alias("_key"),
         F.when(F.col("kind") == "prefix", p_body).alias("_prefix"),
     )
-    caps = with_match_key(index).where(F.col("host").isNotNull())
+    # Host and key are computed once behind a barrier; inlined into every
+    # expression below they would push the generated code past the JVM limit.
+    keyed = materialize(index, "_k", F.struct(url_host("url").alias("host"), match_key("url").alias("match_key")))
+    caps = keyed.select(*index.columns, "_k.host", "_k.match_key").where(F.col("host").isNotNull())
     hnw = strip_www("host")
     cap_keys = F.concat(
         F.transform(host_suffixes(hnw), lambda s: F.struct(F.lit("d").alias("k"), s.alias("v"))),
