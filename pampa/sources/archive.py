@@ -68,46 +68,41 @@ STATUSES = (
     OK,
 )
 
-# Columns that name one stored member row: its file and offset, and the
-# Parquet file and row that hold its bytes.
-_MEMBER_KEY = ["filename", "m_offset", "_src", "_row"]
+# Columns that name one stored member row: its file and offset, and a 64-bit
+# hash of the Parquet file and row that hold its bytes (``_copy``).
+_MEMBER_KEY = ["filename", "m_offset", "_copy"]
 
 
 def member_rows(members: DataFrame) -> DataFrame:
-    """Members with ``m_offset`` and the identity of the row holding the bytes.
+    """Members with ``m_offset`` and ``_copy``, the identity of the row holding the bytes.
 
-    For a Parquet scan the identity is the hidden file path and row index, so
-    identical copies of a member stay apart until the plan picks one.  Other
-    inputs (built in memory) are deduplicated on ``(filename, offset)`` first.
+    For a Parquet scan the identity hashes the hidden file path and row index,
+    so identical copies of a member stay apart until the plan picks one, and
+    picking is a plain hash aggregate over longs.  Other inputs (built in
+    memory) are deduplicated on ``(filename, offset)`` first.
     """
     try:
+        copy = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
         return members.select(
-            "filename",
-            F.col("offset").cast("bigint").alias("m_offset"),
-            "member",
-            F.col("_metadata.file_path").alias("_src"),
-            F.col("_metadata.row_index").alias("_row"),
+            "filename", F.col("offset").cast("bigint").alias("m_offset"), "member", copy.alias("_copy")
         )
     except AnalysisException:
         return members.dropDuplicates(["filename", "offset"]).select(
             "filename",
             F.col("offset").cast("bigint").alias("m_offset"),
             "member",
-            F.lit("").alias("_src"),
-            F.lit(0).cast("bigint").alias("_row"),
+            F.lit(0).cast("bigint").alias("_copy"),
         )
 
 
 def member_extents(members: DataFrame) -> DataFrame:
     """One metadata row per distinct non-empty member: position, length, source row."""
     m = member_rows(members).select(
-        "filename", "m_offset", F.octet_length("member").cast("bigint").alias("m_len"), "_src", "_row"
+        "filename", "m_offset", F.octet_length("member").cast("bigint").alias("m_len"), "_copy"
     ).where(F.col("m_len") > 0)
-    one = m.groupBy("filename", "m_offset").agg(F.min(F.struct("_src", "_row", "m_len")).alias("_c"))
-    return one.select(
-        "filename", "m_offset", F.col("_c.m_len").alias("m_len"),
-        F.col("_c._src").alias("_src"), F.col("_c._row").alias("_row"),
-    ).withColumn("m_end", F.col("m_offset") + F.col("m_len") - 1)
+    # Copies are identical, so any one will do: the smallest identity.
+    one = m.groupBy("filename", "m_offset").agg(F.min("_copy").alias("_copy"), F.max("m_len").alias("m_len"))
+    return one.withColumn("m_end", F.col("m_offset") + F.col("m_len") - 1)
 
 
 def _bins(lo: Column, hi: Column) -> Column:
@@ -142,7 +137,7 @@ def range_pieces(ranges: DataFrame, extents: DataFrame) -> DataFrame:
     end = F.least(r_bins["last"], m_bins["m_end"])
     return pairs.select(
         r_bins["filename"], r_bins["first"], r_bins["last"],
-        m_bins["m_offset"], m_bins["_src"], m_bins["_row"], m_bins["m_len"],
+        m_bins["m_offset"], m_bins["_copy"], m_bins["m_len"],
         (start - m_bins["m_offset"]).alias("p_start"),
         (end - start + 1).alias("p_len"),
     )
@@ -166,7 +161,7 @@ def range_fetch(requests: DataFrame, members: DataFrame) -> DataFrame:
     """
     cols = requests.columns
     pieces = range_pieces(requests.where(F.col("first").isNotNull()), member_extents(members))
-    piece = F.struct("m_offset", "_src", "_row", "m_len", "p_start", "p_len")
+    piece = F.struct("m_offset", "_copy", "m_len", "p_start", "p_len")
     plan = pieces.groupBy("filename", "first", "last").agg(F.collect_list(piece).alias("_pieces"))
     covered = F.aggregate("_pieces", F.lit(0).cast("bigint"), lambda acc, p: acc + p["p_len"])
     complete = F.coalesce(covered == F.col("last") - F.col("first") + 1, F.lit(False))
@@ -196,8 +191,7 @@ def range_fetch(requests: DataFrame, members: DataFrame) -> DataFrame:
     keyed = req.where(~spanning_row).select(
         *cols, "status",
         F.coalesce(one["m_offset"], no_key).alias("m_offset"),
-        F.coalesce(one["_src"], F.lit("")).alias("_src"),
-        F.coalesce(one["_row"], F.lit(-1).cast("bigint")).alias("_row"),
+        F.coalesce(one["_copy"], F.lit(0).cast("bigint")).alias("_copy"),
         one["m_len"].alias("m_len"), one["p_start"].alias("p_start"), one["p_len"].alias("p_len"),
     )
     single = keyed.join(rows, _MEMBER_KEY, "left").select(
