@@ -8,12 +8,14 @@ inclusive byte range ``[first, last]``.  Order inside a crawl is data
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pampa.functions.text import WS_CLASS
 from pampa.functions.urls import url_host
 from pampa.operators.joins import bounded_broadcast
+from pampa.operators.ordering import consecutive_positions
+from pampa.sources.corpus import read_corpus_files
 
 INT_TEXT_RE = r"^[+-]?[0-9]+$"
 
@@ -121,3 +123,66 @@ def catalog_captures(index: DataFrame, catalog: DataFrame) -> DataFrame:
 def write_by_crawl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store an index laid out by crawl, so one crawl can be read alone."""
     df.write.mode(mode).partitionBy("crawl_id").parquet(path)
+
+
+# ------------------------------------------------------------ raw formats
+
+# Fields of one capture index line (a JSON object per line); offset and
+# length may be JSON strings or numbers and are kept as text.
+INDEX_LINE_SCHEMA = (
+    "urlkey string, timestamp string, url string, mime string, status string, digest string, "
+    "length string, offset string, filename string, languages string"
+)
+
+
+def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
+    """The crawl catalog from a JSON array of objects with an ``id`` each.
+
+    The array position is the processing order, ``crawl_rank`` 0 first.  The
+    file is one small list, read whole; an unreadable, malformed or empty
+    catalog is an error rather than an empty run.
+    """
+    try:
+        raw = spark.read.text(path, wholetext=True)
+        entries = F.from_json("value", "array<struct<id: string>>")
+        df = raw.select(F.posexplode(entries).alias("crawl_rank", "c")).select(
+            F.col("c.id").alias("crawl_id"), F.col("crawl_rank").cast("int")
+        )
+        df = df.where(F.col("crawl_id").isNotNull())
+        checked_catalog(df)
+    except ValueError:
+        raise
+    except Exception as exc:
+        raise ValueError(f"the crawl catalog cannot be read from {path}: {exc}") from exc
+    return df
+
+
+def read_index_jsonl(spark: SparkSession, paths: list[str] | str, crawl_id: str | None = None,
+                     crawl_from_path: str | None = None, glob: str = "*") -> DataFrame:
+    """Capture index rows from JSON-lines files (plain or gzip-compressed).
+
+    Each non-blank line gives one row; ``seq`` numbers a crawl's lines 0, 1, 2
+    ... in file path and line order, which is the listing order.  The crawl
+    is ``crawl_id`` (upper-cased) or the first group of the regular expression
+    ``crawl_from_path`` matched against each file path.  A line that is not a
+    JSON object keeps its text in ``bad_line`` and null fields, so it can be
+    set aside without discarding the rest of its crawl.
+    """
+    if (crawl_id is None) == (crawl_from_path is None):
+        raise ValueError("give exactly one of crawl_id and crawl_from_path")
+    if crawl_id is not None and crawl_id == "":
+        raise ValueError("a crawl ID is required")
+    lines = read_corpus_files(spark, paths, glob=glob)
+    lines = lines.where(~F.coalesce(F.col("line").rlike("^" + WS_CLASS + "*$"), F.lit(True)))
+    crawl = (
+        F.lit(crawl_id.upper()) if crawl_id is not None
+        else F.upper(F.regexp_extract("path", crawl_from_path, 1))
+    )
+    is_obj = F.coalesce(F.schema_of_variant(F.try_parse_json("line")).startswith("OBJECT<"), F.lit(False))
+    parsed = lines.select(
+        crawl.alias("crawl_id"), "path", "line_no",
+        F.when(is_obj, F.from_json("line", INDEX_LINE_SCHEMA)).alias("j"),
+        F.when(~is_obj, F.col("line")).alias("bad_line"),
+    )
+    numbered = consecutive_positions(parsed, ["crawl_id"], ["path", "line_no"], "seq")
+    return numbered.select("crawl_id", "seq", "j.*", "bad_line")
