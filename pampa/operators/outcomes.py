@@ -7,7 +7,9 @@ disappearing, so every lost page carries its reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pampa.functions.html import main_text
@@ -23,6 +25,9 @@ from pampa.sources.archive import (
 )
 from pampa.sources.index import with_range
 
+# A main-text extractor: HTML column in, text column out (null for no text).
+Extractor = Callable[[Column], Column]
+
 
 def fetch_payloads(captures: DataFrame, members: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``payload`` and ``status`` up to the WARC unwrap.
@@ -39,9 +44,13 @@ def fetch_payloads(captures: DataFrame, members: DataFrame, keep: list[str]) ->
     return record_payload(decode_records(fetched)).drop(*extra)
 
 
-def with_main_text(payloads: DataFrame) -> DataFrame:
-    """Add ``main`` (main text of ``payload``) and turn empty results into ``no_text``."""
-    df = materialize(payloads, "main", F.when(F.col("status") == OK, main_text("payload")))
+def with_main_text(payloads: DataFrame, extractor: Extractor = main_text) -> DataFrame:
+    """Add ``main`` (main text of ``payload``) and turn empty results into ``no_text``.
+
+    ``extractor`` maps the HTML column to text; any ``Column -> Column``
+    function will do, the built-in one is :func:`pampa.functions.html.main_text`.
+    """
+    df = materialize(payloads, "main", F.when(F.col("status") == OK, extractor(F.col("payload"))))
     status = F.when((F.col("status") == OK) & F.col("main").isNull(), F.lit(NO_TEXT)).otherwise(
         F.col("status")
     )
@@ -59,8 +68,8 @@ def with_clean_text(df: DataFrame) -> DataFrame:
 
 
 def capture_outcomes(captures: DataFrame, members: DataFrame,
-                     keep: list[str] | None = None) -> DataFrame:
+                     keep: list[str] | None = None, extractor: Extractor = main_text) -> DataFrame:
     """``keep`` columns plus ``status`` and cleaned ``text`` (null unless ``ok``)."""
     keep = keep or ["crawl_id", "seq", "url"]
-    df = with_clean_text(with_main_text(fetch_payloads(captures, members, keep)))
+    df = with_clean_text(with_main_text(fetch_payloads(captures, members, keep), extractor))
     return df.select(*keep, "status", "text")

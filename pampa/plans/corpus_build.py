@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pampa.operators.outcomes import fetch_payloads, with_clean_text, with_main_text
+from pampa.functions.html import main_text
+from pampa.operators.outcomes import Extractor, fetch_payloads, with_clean_text, with_main_text
 from pampa.operators.selection import assign_shards, match_pattern, skip_stored
 from pampa.sources.archive import (
     DECODE_ERROR,
@@ -55,7 +56,8 @@ RAW_REJECTS = (INVALID_RANGE, FETCH_ERROR, GZIP_ERROR, DECODE_ERROR, MALFORMED_R
 
 
 def raw_corpus(index: DataFrame, catalog: DataFrame, members: DataFrame,
-               stored_lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+               stored_lines: DataFrame, pattern: str = DEFAULT_PATTERN,
+               extractor: Extractor = main_text) -> DataFrame:
     """Extracted (uncleaned) page text of pattern-matching captures not yet stored.
 
     Repeats of an unstored URL within the run all pass.  Returns
@@ -63,7 +65,7 @@ def raw_corpus(index: DataFrame, catalog: DataFrame, members: DataFrame,
     """
     pending = skip_stored(matching_captures(index, catalog, pattern), stored_url_set(stored_lines))
     keep = ["crawl_id", "crawl_rank", "seq", "url"]
-    df = with_main_text(fetch_payloads(pending, members, keep))
+    df = with_main_text(fetch_payloads(pending, members, keep), extractor)
     return df.where(~F.col("status").isin(*RAW_REJECTS)).select(
         *keep, F.col("main").alias("content")
     )
@@ -71,7 +73,8 @@ def raw_corpus(index: DataFrame, catalog: DataFrame, members: DataFrame,
 
 def clean_outcomes(index: DataFrame, catalog: DataFrame, members: DataFrame,
                    stored_lines: DataFrame, pattern: str = DEFAULT_PATTERN, n: int = 1,
-                   crawl: str | None = None, shard: int | None = None) -> DataFrame:
+                   crawl: str | None = None, shard: int | None = None,
+                   extractor: Extractor = main_text) -> DataFrame:
     """Outcome of every pattern-matching, unstored capture of a clean build.
 
     Shards are numbered per crawl before stored URLs are removed, so a shard
@@ -92,7 +95,7 @@ def clean_outcomes(index: DataFrame, catalog: DataFrame, members: DataFrame,
         sharded = sharded.where(F.col("shard") == shard)
     pending = skip_stored(sharded, stored_url_set(stored_lines))
     keep = ["crawl_id", "crawl_rank", "shard", "seq", "url"]
-    df = with_clean_text(with_main_text(fetch_payloads(pending, members, keep)))
+    df = with_clean_text(with_main_text(fetch_payloads(pending, members, keep), extractor))
     return df.select(*keep, "status", "text")
 
 

@@ -7,6 +7,7 @@ before the Python stages, on index rows.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from pampa import jobs
 from pampa.jobs.tables import catalog, corpus_lines, table
@@ -75,3 +76,18 @@ def test_stored_urls_are_skipped_before_python(spark, name):
     for join in anti:
         assert not _below(join, {"ArrowEvalPythonExec", "MapInPandasExec"})
     assert any(any(_is_anti_join(n) for n in _nodes(py)) for py in python)
+
+
+def test_a_custom_extractor_replaces_main_text(spark):
+    base = data_dir("sf0.001")
+    idx, cat = table(spark, base, "capture_index"), catalog(spark, base)
+    members, lines = table(spark, base, "archive_members"), corpus_lines(spark, base)
+    # An extractor that keeps only the title; a stand-in for any Column -> Column function.
+    titles = raw_corpus(idx, cat, members, lines, "*.ar",
+                        extractor=lambda html: F.regexp_extract(html, "(?is)<title>(.*?)</title>", 1))
+    default = raw_corpus(idx, cat, members, lines, "*.ar")
+    t = {(r.crawl_id, r.seq): r.content for r in titles.collect()}
+    d = {(r.crawl_id, r.seq): r.content for r in default.collect()}
+    assert t
+    assert any(t[k] != d.get(k) for k in t)
+    assert all("\n" not in v for v in t.values())
