@@ -25,6 +25,7 @@ from pampa.jobs.archive import (
 from pampa.jobs.builds import build_clean_corpus, build_raw_corpus, run_stats, trial_run, worker_shard
 from pampa.jobs.corpus import (
     corpus_append,
+    corpus_file_stats,
     corpus_host_counts,
     corpus_quarantine,
     corpus_scan,

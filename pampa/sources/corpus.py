@@ -96,6 +96,28 @@ def stored_urls(lines: DataFrame) -> DataFrame:
     return stored_url_lines(lines).groupBy("url").agg(F.count("*").alias("n_lines"))
 
 
+def file_stats(lines: DataFrame) -> DataFrame:
+    """Per corpus file: whether a merge reads it, and its lines by kind.
+
+    ``lines`` counts every line, ``blank`` the empty or white-space ones,
+    ``usable`` JSON objects with a string url, ``set_aside`` the rest, and
+    ``urls`` the distinct urls of usable lines.  Counting is a partial
+    aggregate, and distinct urls are counted per (file, url) first, so a file
+    holding most of a corpus is still spread over many tasks.
+    """
+    usable = F.col("url").isNotNull() & ~F.col("blank")
+    return parse_lines(lines).groupBy("path").agg(
+        F.count("*").alias("lines"),
+        F.count(F.when(F.col("blank"), 1)).alias("blank"),
+        F.count(F.when(usable, 1)).alias("usable"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("set_aside"),
+        F.count_distinct(F.when(usable, F.col("url"))).alias("urls"),
+    ).select(
+        "path", F.col("path").rlike(MERGE_INPUT_RE).alias("merge_input"),
+        "lines", "blank", "usable", "set_aside", "urls",
+    )
+
+
 def union_shards(lines: DataFrame) -> DataFrame:
     """Every non-blank line of every file, with crawl and shard from the file name."""
     df = parse_lines(lines).where(~F.col("blank"))
