@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pampa.sources.corpus import corpus_quarantine, merge_inputs, parse_lines
+from pampa.sources.corpus import content_of, corpus_quarantine, merge_inputs, parse_lines
 
 
 def first_line_per_url(usable: DataFrame) -> DataFrame:
@@ -14,15 +14,15 @@ def first_line_per_url(usable: DataFrame) -> DataFrame:
     Paths compare by UTF-8 bytes, which is code-point order.  The winner is
     picked with an aggregate (``min`` of a struct), so map-side partial
     aggregation collapses a URL repeated across many files before the shuffle.
+    Only the raw line travels with the candidates; the winner's ``content``
+    is parsed from its line afterwards, so the text is not shuffled twice.
     """
-    agg = usable.groupBy("url").agg(
-        F.min(F.struct("path", "line_no", "content", "line")).alias("_w")
-    )
+    agg = usable.groupBy("url").agg(F.min(F.struct("path", "line_no", "line")).alias("_w"))
     return agg.select(
         "url",
         F.col("_w.path").alias("path"),
         F.col("_w.line_no").alias("line_no"),
-        F.col("_w.content").alias("content"),
+        content_of("_w.line").alias("content"),
         F.col("_w.line").alias("line"),
     )
 

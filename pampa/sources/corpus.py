@@ -44,6 +44,13 @@ def _string_field(v: Column, name: str) -> Column:
     )
 
 
+def content_of(line: Column | str) -> Column:
+    """The string ``content`` field of a JSON-object line, else null."""
+    v = F.try_parse_json(F.col(line) if isinstance(line, str) else line)
+    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    return F.when(is_obj, _string_field(v, "content"))
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``url``, ``content``, ``ok`` (a JSON object) and ``reason`` to raw lines.
 
