@@ -29,7 +29,8 @@ from pampa.sources.index import with_range
 Extractor = Callable[[Column], Column]
 
 
-def fetch_payloads(captures: DataFrame, members: DataFrame, keep: list[str]) -> DataFrame:
+def fetch_payloads(captures: DataFrame, members: DataFrame, keep: list[str],
+                   extents: DataFrame | None = None) -> DataFrame:
     """``keep`` columns plus ``payload`` and ``status`` up to the WARC unwrap.
 
     Only the ``keep`` columns and the range travel with each capture, so
@@ -40,7 +41,7 @@ def fetch_payloads(captures: DataFrame, members: DataFrame, keep: list[str]) ->
     """
     extra = [c for c in ("filename", "first", "last") if c not in keep]
     req = spread(with_range(captures).select(*keep, *extra))
-    fetched = range_fetch(req, members)
+    fetched = range_fetch(req, members, extents)
     return record_payload(decode_records(fetched)).drop(*extra)
 
 
@@ -68,8 +69,12 @@ def with_clean_text(df: DataFrame) -> DataFrame:
 
 
 def capture_outcomes(captures: DataFrame, members: DataFrame,
-                     keep: list[str] | None = None, extractor: Extractor = main_text) -> DataFrame:
-    """``keep`` columns plus ``status`` and cleaned ``text`` (null unless ``ok``)."""
+                     keep: list[str] | None = None, extractor: Extractor = main_text,
+                     extents: DataFrame | None = None) -> DataFrame:
+    """``keep`` columns plus ``status`` and cleaned ``text`` (null unless ``ok``).
+
+    ``extents`` is an optional precomputed member index (see ``range_fetch``).
+    """
     keep = keep or ["crawl_id", "seq", "url"]
-    df = with_clean_text(with_main_text(fetch_payloads(captures, members, keep), extractor))
+    df = with_clean_text(with_main_text(fetch_payloads(captures, members, keep, extents), extractor))
     return df.select(*keep, "status", "text")

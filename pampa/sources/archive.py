@@ -150,17 +150,20 @@ def _slice(member: Column, p_start: Column, p_len: Column, m_len: Column) -> Col
     )
 
 
-def range_fetch(requests: DataFrame, members: DataFrame) -> DataFrame:
+def range_fetch(requests: DataFrame, members: DataFrame, extents: DataFrame | None = None) -> DataFrame:
     """Fetch each request's bytes as ``raw``, reporting ``status`` per row.
 
     ``requests`` carries ``filename``, ``first`` and ``last`` (null when the
     range is invalid) and any other columns, which are passed through.  Every
     request row is kept, repeats included: ``invalid_range`` rows and
     ``fetch_error`` rows (no such file, or the range runs past its end) get a
-    null ``raw``.
+    null ``raw``.  ``extents`` is the member index of :func:`member_extents`;
+    jobs that fetch repeatedly from the same archives (streams) compute it
+    once and pass it in, instead of reading every member again.
     """
     cols = requests.columns
-    pieces = range_pieces(requests.where(F.col("first").isNotNull()), member_extents(members))
+    extents = extents if extents is not None else member_extents(members)
+    pieces = range_pieces(requests.where(F.col("first").isNotNull()), extents)
     piece = F.struct("m_offset", "_copy", "m_len", "p_start", "p_len")
     plan = pieces.groupBy("filename", "first", "last").agg(F.collect_list(piece).alias("_pieces"))
     covered = F.aggregate("_pieces", F.lit(0).cast("bigint"), lambda acc, p: acc + p["p_len"])

@@ -7,7 +7,10 @@ replaces its earlier output instead of adding to it; the checkpoint records
 which batches are done, so a restart neither loses nor repeats input.  State
 that must span batches (the stored-URL set, URLs already merged) is the
 job's own output, read back at the start of each batch with the current
-batch's folder left out.
+batch's folder left out.  Inputs that do not change while a stream runs (the
+archive member index, the URLs stored before it began) are written once and
+read by every batch, so a micro-batch never rescans the whole archive or
+corpus.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from pampa.operators.dedup import first_line_per_url
 from pampa.operators.outcomes import capture_outcomes
 from pampa.operators.selection import match_pattern, skip_stored
-from pampa.sources.archive import OK
+from pampa.sources.archive import OK, member_extents
 from pampa.sources.corpus import merge_inputs, parse_lines, stored_url_lines
 from pampa.sources.index import with_rank
 
@@ -49,6 +52,27 @@ def read_output(spark: SparkSession, root: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any filesystem Spark can reach."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` the first time, read back from there afterwards.
+
+    Streams use it for inputs that do not change while they run (the member
+    index of the archives, the URLs stored before the stream began), so each
+    micro-batch and each restart reads a narrow table instead of recomputing
+    it from the full inputs.  A write that did not finish leaves no success
+    marker and is redone.
+    """
+    spark = df.sparkSession
+    if not _exists(spark, os.path.join(path, "_SUCCESS")):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def run_available(stream: DataFrame, handler, checkpoint: str, timeout_s: float | None = None) -> None:
     """Process everything available now, then stop."""
     q = (
@@ -71,13 +95,15 @@ def stream_capture_outcomes(index_stream: DataFrame, members: DataFrame, out_dir
                             checkpoint: str) -> DataFrame:
     """Outcome and cleaned text for every arriving capture; late rows included."""
     spark = index_stream.sparkSession
+    outcomes_dir = os.path.join(out_dir, "outcomes")
+    extents = once(member_extents(members), os.path.join(out_dir, "member_index"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = capture_outcomes(batch, members)
-        out.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
+        out = capture_outcomes(batch, members, extents=extents)
+        out.write.mode("overwrite").parquet(_batch_dir(outcomes_dir, batch_id))
 
     run_available(index_stream, handle, checkpoint)
-    return read_output(spark, out_dir, OUTCOME_SCHEMA)
+    return read_output(spark, outcomes_dir, OUTCOME_SCHEMA)
 
 
 # ------------------------------------------------------------- match counts
@@ -171,13 +197,14 @@ def incremental_ingest(index_stream: DataFrame, catalog: DataFrame, members: Dat
     spark = index_stream.sparkSession
     added_dir = os.path.join(out_dir, "added")
     jsonl_dir = os.path.join(out_dir, "corpus")
-    stored = stored_url_lines(stored_lines).distinct()
+    stored = once(stored_url_lines(stored_lines).distinct(), os.path.join(out_dir, "stored_urls"))
+    extents = once(member_extents(members), os.path.join(out_dir, "member_index"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         caps = match_pattern(with_rank(batch, catalog, "inner"), pattern)
         earlier = _earlier_batches(spark, added_dir, ADDED_SCHEMA, batch_id).select("url")
         pending = skip_stored(skip_stored(caps, stored), earlier)
-        out = capture_outcomes(pending, members, ["crawl_id", "crawl_rank", "seq", "url"])
+        out = capture_outcomes(pending, members, ["crawl_id", "crawl_rank", "seq", "url"], extents=extents)
         ok = out.where(F.col("status") == OK)
         # One capture per URL: the earliest in catalog and listing order.
         added = ok.groupBy("url").agg(F.min(F.struct("crawl_rank", "seq", "crawl_id", "text")).alias("_w"))

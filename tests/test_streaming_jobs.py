@@ -150,3 +150,11 @@ def test_incremental_ingest_adds_each_unstored_url_once(spark, tmp_path, split_i
         assert set(urls) == set(ok_text)
         assert all((r.crawl_id, r.seq, r.content) in ok_text[r.url] for r in got)
         _replay_last_batch(ckpt)
+
+
+def test_once_reuses_what_it_wrote(spark, tmp_path):
+    path = str(tmp_path / "kept")
+    first = spark.createDataFrame([(1,), (2,)], "x int")
+    second = spark.createDataFrame([(3,)], "x int")
+    assert sorted(r.x for r in streams.once(first, path).collect()) == [1, 2]
+    assert sorted(r.x for r in streams.once(second, path).collect()) == [1, 2]
