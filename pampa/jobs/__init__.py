@@ -22,7 +22,14 @@ from pampa.jobs.archive import (
     record_payload,
     text_length_quantiles,
 )
-from pampa.jobs.builds import build_clean_corpus, build_raw_corpus, run_stats, trial_run, worker_shard
+from pampa.jobs.builds import (
+    build_clean_corpus,
+    build_raw_corpus,
+    run_stats,
+    sharded_write,
+    trial_run,
+    worker_shard,
+)
 from pampa.jobs.corpus import (
     corpus_append,
     corpus_file_stats,
@@ -33,6 +40,7 @@ from pampa.jobs.corpus import (
     merge_corpus,
     merge_count,
     merge_new_shards,
+    merged_write,
     stored_urls,
     union_shards,
     url_variant_groups,

@@ -45,6 +45,22 @@ def build_clean_corpus(spark: SparkSession, base: str, pattern: str = DEFAULT_PA
     return corpus_build.build_clean_corpus(spark, idx, cat, members, lines, run, pattern, n, crawl)["corpus"]
 
 
+def sharded_write(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN, n: int = 3) -> DataFrame:
+    """The JSON-lines shards a clean build writes, read back from their folders.
+
+    A clean build lays its corpus out as ``crawl=<id>/shard=<k>/`` folders of
+    ``{url, content}`` lines, a ``/`` in a crawl ID written as ``-``.  Reading
+    the folders back shows what a downstream reader of the shards sees.
+    """
+    idx, cat, members, lines = _build_inputs(spark, base)
+    run = new_run_dir(spark, "sharded_write")
+    corpus_build.build_clean_corpus(spark, idx, cat, members, lines, run, pattern, n)
+    back = spark.read.schema("url string, content string, crawl string, shard int").json(
+        os.path.join(run, "corpus")
+    )
+    return back.select("crawl", "shard", "url", "content")
+
+
 def run_stats(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN, n: int = 1,
               crawl: str | None = None) -> DataFrame:
     """Per crawl and status, the captures a clean build wrote or lost."""

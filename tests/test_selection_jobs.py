@@ -154,3 +154,13 @@ def test_worker_shards_partition_the_crawl(spark):
         jobs.worker_shard(spark, base, crawl=crawl, worker_id=3, n=3)
     with pytest.raises(ValueError):
         jobs.worker_shard(spark, base, crawl="", worker_id=0, n=1)
+
+
+def test_sharded_write_reads_back_the_build(spark):
+    base = data_dir("sf0.01")
+    built = sorted(
+        (r.crawl_id.replace("/", "-"), r.shard, r.url, r.content)
+        for r in jobs.build_clean_corpus(spark, base, n=3).collect()
+    )
+    back = sorted(tuple(r) for r in jobs.sharded_write(spark, base, n=3).collect())
+    assert back == built and len({r[1] for r in back}) == 3
