@@ -90,7 +90,8 @@ def clean_outcomes(index: DataFrame, catalog: DataFrame, members: DataFrame,
     matched = matching_captures(index, catalog, pattern, crawl).select(
         "crawl_id", "crawl_rank", "seq", "url", "filename", "offset", "length"
     )
-    sharded = assign_shards(matched, n)
+    # With one worker every position maps to shard 0: no numbering needed.
+    sharded = matched.withColumn("shard", F.lit(0)) if n == 1 else assign_shards(matched, n)
     if shard is not None:
         sharded = sharded.where(F.col("shard") == shard)
     pending = skip_stored(sharded, stored_url_set(stored_lines))
