@@ -30,7 +30,7 @@ Extractor = Callable[[Column], Column]
 
 
 def fetch_payloads(captures: DataFrame, members: DataFrame, keep: list[str],
-                   extents: DataFrame | None = None) -> DataFrame:
+                   extents: DataFrame | None = None, prune_files: int | None = None) -> DataFrame:
     """``keep`` columns plus ``payload`` and ``status`` up to the WARC unwrap.
 
     Only the ``keep`` columns and the range travel with each capture, so
@@ -41,7 +41,7 @@ def fetch_payloads(captures: DataFrame, members: DataFrame, keep: list[str],
     """
     extra = [c for c in ("filename", "first", "last") if c not in keep]
     req = spread(with_range(captures).select(*keep, *extra))
-    fetched = range_fetch(req, members, extents)
+    fetched = range_fetch(req, members, extents, prune_files)
     return record_payload(decode_records(fetched)).drop(*extra)
 
 
@@ -70,11 +70,15 @@ def with_clean_text(df: DataFrame) -> DataFrame:
 
 def capture_outcomes(captures: DataFrame, members: DataFrame,
                      keep: list[str] | None = None, extractor: Extractor = main_text,
-                     extents: DataFrame | None = None) -> DataFrame:
+                     extents: DataFrame | None = None, prune_files: int | None = None) -> DataFrame:
     """``keep`` columns plus ``status`` and cleaned ``text`` (null unless ``ok``).
 
-    ``extents`` is an optional precomputed member index (see ``range_fetch``).
+    ``extents`` (a precomputed member index) and ``prune_files`` (a bound on
+    archive files worth filtering the member scan to) are passed to
+    ``range_fetch``.
     """
     keep = keep or ["crawl_id", "seq", "url"]
-    df = with_clean_text(with_main_text(fetch_payloads(captures, members, keep, extents), extractor))
+    df = with_clean_text(with_main_text(
+        fetch_payloads(captures, members, keep, extents, prune_files), extractor
+    ))
     return df.select(*keep, "status", "text")

@@ -150,7 +150,8 @@ def _slice(member: Column, p_start: Column, p_len: Column, m_len: Column) -> Col
     )
 
 
-def range_fetch(requests: DataFrame, members: DataFrame, extents: DataFrame | None = None) -> DataFrame:
+def range_fetch(requests: DataFrame, members: DataFrame, extents: DataFrame | None = None,
+                prune_files: int | None = None) -> DataFrame:
     """Fetch each request's bytes as ``raw``, reporting ``status`` per row.
 
     ``requests`` carries ``filename``, ``first`` and ``last`` (null when the
@@ -160,8 +161,19 @@ def range_fetch(requests: DataFrame, members: DataFrame, extents: DataFrame | No
     null ``raw``.  ``extents`` is the member index of :func:`member_extents`;
     jobs that fetch repeatedly from the same archives (streams) compute it
     once and pass it in, instead of reading every member again.
+
+    With ``prune_files``, the distinct archive files of the requests are
+    counted up to that bound; when there are no more, the member scan is
+    filtered to them, a condition Parquet pushes into the scan.  Small
+    request sets (stream micro-batches) then skip the row groups of other
+    files instead of reading the whole archive table.
     """
     cols = requests.columns
+    if prune_files is not None:
+        names = requests.where(F.col("first").isNotNull()).select("filename").distinct()
+        names = [r["filename"] for r in names.limit(prune_files + 1).collect()]
+        if len(names) <= prune_files:
+            members = members.where(F.col("filename").isin(names))
     extents = extents if extents is not None else member_extents(members)
     pieces = range_pieces(requests.where(F.col("first").isNotNull()), extents)
     piece = F.struct("m_offset", "_copy", "m_len", "p_start", "p_len")

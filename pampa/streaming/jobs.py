@@ -28,6 +28,11 @@ from pampa.sources.corpus import merge_inputs, parse_lines, stored_url_lines
 from pampa.sources.index import with_rank
 
 
+# Archive files a micro-batch may touch and still have the member scan
+# filtered to them; larger batches scan the member table as a whole.
+PRUNE_FILES = 10_000
+
+
 def _batch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch={batch_id}")
 
@@ -99,7 +104,7 @@ def stream_capture_outcomes(index_stream: DataFrame, members: DataFrame, out_dir
     extents = once(member_extents(members), os.path.join(out_dir, "member_index"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = capture_outcomes(batch, members, extents=extents)
+        out = capture_outcomes(batch, members, extents=extents, prune_files=PRUNE_FILES)
         out.write.mode("overwrite").parquet(_batch_dir(outcomes_dir, batch_id))
 
     run_available(index_stream, handle, checkpoint)
@@ -204,7 +209,8 @@ def incremental_ingest(index_stream: DataFrame, catalog: DataFrame, members: Dat
         caps = match_pattern(with_rank(batch, catalog, "inner"), pattern)
         earlier = _earlier_batches(spark, added_dir, ADDED_SCHEMA, batch_id).select("url")
         pending = skip_stored(skip_stored(caps, stored), earlier)
-        out = capture_outcomes(pending, members, ["crawl_id", "crawl_rank", "seq", "url"], extents=extents)
+        out = capture_outcomes(pending, members, ["crawl_id", "crawl_rank", "seq", "url"], extents=extents,
+                               prune_files=PRUNE_FILES)
         ok = out.where(F.col("status") == OK)
         # One capture per URL: the earliest in catalog and listing order.
         added = ok.groupBy("url").agg(F.min(F.struct("crawl_rank", "seq", "crawl_id", "text")).alias("_w"))
