@@ -37,7 +37,7 @@ def clean_steps(s):
     s = re.sub(r"<[^>]+>", " ", s)
     s = re.sub(WS_RE + "+", " ", s)
     s = re.sub(r"&[#0-9A-Za-z]+;", " ", s)
-    s = re.sub("[​‌‍﻿]", "", s)
+    s = re.sub("[\u200b\u200c\u200d\ufeff]", "", s)
     return s.strip(WS)
 
 

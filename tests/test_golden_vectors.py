@@ -18,13 +18,13 @@ CLEAN = [
     ("a<b>c</b>d", "a c d"),
     ("1 < 2 y 3 > 2", "1 2"),
     ("a<>b", "a<>b"),
-    ("a\n\t \u001fb", "a b"),
+    ("a\n\t\u00a0\u001fb", "a b"),
     ("a &amp; b", "a   b"),
     ("a&ntilde;o", "a o"),
     ("AT&T", "AT&T"),
     ("&lt;b&gt;x", "b x"),
-    ("a ​ b", "a  b"),
-    ("﻿ a‍b ", "ab"),
+    ("a \u200b b", "a  b"),
+    ("\ufeff a\u200db ", "ab"),
 ]
 
 STEPS = [
@@ -32,8 +32,8 @@ STEPS = [
     (T.strip_tags, "a<>b", "a<>b"),
     (T.blank_entities, "&lt;b&gt;x", " b x"),
     (T.blank_entities, "& ;", "& ;"),
-    (T.collapse_whitespace, "a​ 　b", "a​ b"),
-    (T.trim_text, "　 x ​", "x ​"),
+    (T.collapse_whitespace, "a\u200b \u3000b", "a\u200b b"),
+    (T.trim_text, "\u3000 x \u200b", "x \u200b"),
     (T.strip_scripts, "<script>x", "<script>x"),
 ]
 
