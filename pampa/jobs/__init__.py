@@ -26,6 +26,7 @@ from pampa.jobs.builds import (
     build_clean_corpus,
     build_raw_corpus,
     run_stats,
+    shard_sizes,
     sharded_write,
     trial_run,
     worker_shard,

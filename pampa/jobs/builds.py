@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pampa.jobs.tables import DEFAULT_PATTERN, catalog, corpus_lines, first_crawl_id, table
 from pampa.plans import corpus_build
@@ -61,6 +62,22 @@ def sharded_write(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN
     return back.select("crawl", "shard", "url", "content")
 
 
+def shard_sizes(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN, n: int = 3) -> DataFrame:
+    """Per crawl and worker shard of a clean build: documents written and their size.
+
+    ``docs`` counts written documents, ``chars`` their code points and
+    ``bytes`` their UTF-8 bytes, so worker counts can be balanced between
+    runs.  A small aggregate over the build's rows; a shard holding most of a
+    crawl is still counted by many tasks.
+    """
+    rows = build_clean_corpus(spark, base, pattern, n)
+    return rows.groupBy("crawl_id", "shard").agg(
+        F.count("*").alias("docs"),
+        F.sum(F.char_length("content")).cast("bigint").alias("chars"),
+        F.sum(F.octet_length("content")).cast("bigint").alias("bytes"),
+    )
+
+
 def run_stats(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN, n: int = 1,
               crawl: str | None = None) -> DataFrame:
     """Per crawl and status, the captures a clean build wrote or lost."""

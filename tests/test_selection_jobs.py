@@ -164,3 +164,16 @@ def test_sharded_write_reads_back_the_build(spark):
     )
     back = sorted(tuple(r) for r in jobs.sharded_write(spark, base, n=3).collect())
     assert back == built and len({r[1] for r in back}) == 3
+
+
+def test_shard_sizes_sum_the_build(spark):
+    base = data_dir("sf0.01")
+    built = jobs.build_clean_corpus(spark, base, n=3).collect()
+    exp = {}
+    for r in built:
+        d = exp.setdefault((r.crawl_id, r.shard), [0, 0, 0])
+        d[0] += 1
+        d[1] += len(r.content)
+        d[2] += len(r.content.encode("utf-8"))
+    got = {(r.crawl_id, r.shard): [r.docs, r.chars, r.bytes] for r in jobs.shard_sizes(spark, base, n=3).collect()}
+    assert got == exp
