@@ -31,7 +31,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pampa.functions.text import WS_CLASS
+from pampa.functions.text import WS_CLASS, replace_before_last
 from pampa.session import ship_package
 
 BOILERPLATE_TAGS = ("script", "style", "head", "nav", "aside", "footer")
@@ -86,7 +86,7 @@ def _col(c: Column | str) -> Column:
 
 def _squash(c: Column) -> Column:
     """Delete tags, collapse white space to one space and trim."""
-    no_tags = F.regexp_replace(c, _TAG_RE, "")
+    no_tags = replace_before_last(c, ">", _TAG_RE, "")
     collapsed = F.regexp_replace(no_tags, WS_CLASS + "+", " ")
     return F.regexp_replace(collapsed, "^ | $", "")
 

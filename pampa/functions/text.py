@@ -32,19 +32,34 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def replace_before_last(c: Column | str, end: str, pattern: str, replacement: str) -> Column:
+    """``regexp_replace`` for a pattern whose every match ends with ``end``.
+
+    No match can lie after the last ``end``, so only the text up to it is
+    searched and the rest is appended unchanged; text without ``end`` is
+    returned as it is.  The result equals a plain ``regexp_replace``, but a
+    long tail full of ``<`` with no closing marker is no longer rescanned
+    from every ``<``, which made the plain form quadratic in the text length.
+    """
+    x = _col(c)
+    tail = F.substring_index(x, end, -1)
+    head = F.substring(x, F.lit(1), F.char_length(x) - F.char_length(tail))
+    return F.when(F.instr(x, end) == 0, x).otherwise(F.concat(F.regexp_replace(head, pattern, replacement), tail))
+
+
 def strip_scripts(c: Column | str) -> Column:
     """Delete ``<script...>...</script>`` spans (lower case only, shortest match)."""
-    return F.regexp_replace(_col(c), r"(?s)<script[^>]*>.*?</script>", "")
+    return replace_before_last(c, "</script>", r"(?s)<script[^>]*>.*?</script>", "")
 
 
 def strip_styles(c: Column | str) -> Column:
     """Delete ``<style...>...</style>`` spans (lower case only, shortest match)."""
-    return F.regexp_replace(_col(c), r"(?s)<style[^>]*>.*?</style>", "")
+    return replace_before_last(c, "</style>", r"(?s)<style[^>]*>.*?</style>", "")
 
 
 def strip_tags(c: Column | str) -> Column:
     """Replace each ``<`` + one or more non-``>`` characters + ``>`` with one space."""
-    return F.regexp_replace(_col(c), r"<[^>]+>", " ")
+    return replace_before_last(c, ">", r"<[^>]+>", " ")
 
 
 def collapse_whitespace(c: Column | str) -> Column:
