@@ -30,6 +30,9 @@ CLEAN = [
 STEPS = [
     (T.strip_tags, "1 < 2 y 3 > 2", "1   2"),
     (T.strip_tags, "a<>b", "a<>b"),
+    (T.strip_tags, "a>b<x<y<z", "a>b<x<y<z"),
+    (T.strip_tags, "<a<b>c<d", " c<d"),
+    (T.strip_scripts, "<script>a</script>b<script>c", "b<script>c"),
     (T.blank_entities, "&lt;b&gt;x", " b x"),
     (T.blank_entities, "& ;", "& ;"),
     (T.collapse_whitespace, "a\u200b \u3000b", "a\u200b b"),
