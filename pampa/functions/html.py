@@ -106,16 +106,55 @@ def decode_entities(c: Column | str) -> Column:
     return _decode_refs_batch(_col(c))
 
 
-def main_text(html_col: Column | str) -> Column:
-    """Main text of an HTML page, or null when nothing is left."""
-    h = _col(html_col)
-    cleaned = F.regexp_replace(h, _REMOVE_RE, "")
-    body = (
+def _let(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` computed once, bound as a lambda variable.
+
+    A column expression used several times is otherwise inlined and evaluated
+    at each use; for a page-wide regular expression that repeats the work.
+    """
+    return F.element_at(F.transform(F.array(value), fn), 1)
+
+
+def _main_body(cleaned: Column) -> Column:
+    """The first ``article`` element, else the first ``main``, else everything."""
+    return (
         F.when(cleaned.rlike(r"(?i)<article\b[^>]*>"), F.regexp_extract(cleaned, _ARTICLE_RE, 1))
         .when(cleaned.rlike(r"(?i)<main\b[^>]*>"), F.regexp_extract(cleaned, _MAIN_RE, 1))
         .otherwise(cleaned)
     )
-    blocks = F.split(body, _BLOCK_SPLIT_RE, -1)
+
+
+def split_blocks(body: Column) -> Column:
+    """``body`` split at block-level tags.
+
+    Every split point ends with ``>``, so only the text up to the last ``>``
+    is split and the rest is glued to the final block: the same blocks as
+    splitting the whole text, without rescanning a tail of unclosed tags from
+    each ``<``.  Each step binds its inputs once (see ``_let``).
+    """
+    def with_tail(b: Column) -> Column:
+        return F.struct(b.alias("b"), F.substring_index(b, ">", -1).alias("tail"))
+
+    def with_parts(s: Column) -> Column:
+        head = F.substring(s["b"], F.lit(1), F.char_length(s["b"]) - F.char_length(s["tail"]))
+        return F.struct(s["b"].alias("b"), s["tail"].alias("tail"), F.split(head, _BLOCK_SPLIT_RE, -1).alias("parts"))
+
+    def glued(s: Column) -> Column:
+        parts = s["parts"]
+        joined = F.concat(
+            F.slice(parts, F.lit(1), F.size(parts) - 1),
+            F.array(F.concat(F.element_at(parts, -1), s["tail"])),
+        )
+        return F.when(F.instr(s["b"], ">") == 0, F.array(s["b"])).otherwise(joined)
+
+    return _let(_let(_let(body, with_tail), with_parts), glued)
+
+
+def main_text(html_col: Column | str) -> Column:
+    """Main text of an HTML page, or null when nothing is left."""
+    h = _col(html_col)
+    body = _let(F.regexp_replace(h, _REMOVE_RE, ""), _main_body)
+    blocks = split_blocks(body)
 
     def block_struct(b: Column) -> Column:
         links = F.array_join(F.regexp_extract_all(b, F.lit(_LINK_RE), F.lit(1)), "")
