@@ -31,7 +31,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pampa.functions.text import WS_CLASS, replace_before_last
+from pampa.functions.text import WS_CLASS, let, replace_before_last
 from pampa.session import ship_package
 
 BOILERPLATE_TAGS = ("script", "style", "head", "nav", "aside", "footer")
@@ -106,15 +106,6 @@ def decode_entities(c: Column | str) -> Column:
     return _decode_refs_batch(_col(c))
 
 
-def _let(value: Column, fn) -> Column:
-    """``fn(value)`` with ``value`` computed once, bound as a lambda variable.
-
-    A column expression used several times is otherwise inlined and evaluated
-    at each use; for a page-wide regular expression that repeats the work.
-    """
-    return F.element_at(F.transform(F.array(value), fn), 1)
-
-
 def _main_body(cleaned: Column) -> Column:
     """The first ``article`` element, else the first ``main``, else everything."""
     return (
@@ -130,7 +121,7 @@ def split_blocks(body: Column) -> Column:
     Every split point ends with ``>``, so only the text up to the last ``>``
     is split and the rest is glued to the final block: the same blocks as
     splitting the whole text, without rescanning a tail of unclosed tags from
-    each ``<``.  Each step binds its inputs once (see ``_let``).
+    each ``<``.  Each step binds its inputs once (see ``let``).
     """
     def with_tail(b: Column) -> Column:
         return F.struct(b.alias("b"), F.substring_index(b, ">", -1).alias("tail"))
@@ -147,13 +138,13 @@ def split_blocks(body: Column) -> Column:
         )
         return F.when(F.instr(s["b"], ">") == 0, F.array(s["b"])).otherwise(joined)
 
-    return _let(_let(_let(body, with_tail), with_parts), glued)
+    return let(let(let(body, with_tail), with_parts), glued)
 
 
 def main_text(html_col: Column | str) -> Column:
     """Main text of an HTML page, or null when nothing is left."""
     h = _col(html_col)
-    body = _let(F.regexp_replace(h, _REMOVE_RE, ""), _main_body)
+    body = let(F.regexp_replace(h, _REMOVE_RE, ""), _main_body)
     blocks = split_blocks(body)
 
     def block_struct(b: Column) -> Column:

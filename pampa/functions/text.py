@@ -32,6 +32,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` computed once, bound as a lambda variable.
+
+    A column expression used several times is otherwise inlined and evaluated
+    at each use; for a page-wide regular expression that repeats the work.
+    """
+    return F.element_at(F.transform(F.array(value), fn), 1)
+
+
 def replace_before_last(c: Column | str, end: str, pattern: str, replacement: str) -> Column:
     """``regexp_replace`` for a pattern whose every match ends with ``end``.
 
@@ -41,10 +50,14 @@ def replace_before_last(c: Column | str, end: str, pattern: str, replacement: st
     long tail full of ``<`` with no closing marker is no longer rescanned
     from every ``<``, which made the plain form quadratic in the text length.
     """
-    x = _col(c)
-    tail = F.substring_index(x, end, -1)
-    head = F.substring(x, F.lit(1), F.char_length(x) - F.char_length(tail))
-    return F.when(F.instr(x, end) == 0, x).otherwise(F.concat(F.regexp_replace(head, pattern, replacement), tail))
+    def cut(x: Column) -> Column:
+        tail = F.substring_index(x, end, -1)
+        head = F.substring(x, F.lit(1), F.char_length(x) - F.char_length(tail))
+        return F.when(F.instr(x, end) == 0, x).otherwise(
+            F.concat(F.regexp_replace(head, pattern, replacement), tail)
+        )
+
+    return let(_col(c), cut)
 
 
 def strip_scripts(c: Column | str) -> Column:
