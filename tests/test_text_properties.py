@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pampa.functions.html import main_text
-from pampa.functions.text import clean_steps, clean_text
+from pampa.functions.text import clean_steps, clean_text, strip_scripts, strip_styles, strip_tags
 from tests import brute
 
 FRAGMENTS = [
@@ -50,3 +50,10 @@ def test_main_text_matches_python(spark, values):
 def test_edge_values(spark, value):
     assert _run(spark, [value], clean_steps) == [brute.clean_steps(value)]
     assert _run(spark, [value], main_text) == [brute.main_text(value)]
+
+
+def test_nulls_and_marker_free_text_pass_through(spark):
+    values = [None, "", "sin marcas", "<<<", "a</script"]
+    for step in (strip_scripts, strip_styles, strip_tags):
+        assert _run(spark, values, step) == values
+    assert _run(spark, [None], main_text) == [None]
