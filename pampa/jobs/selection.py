@@ -18,6 +18,7 @@ from pampa.jobs.tables import (
     catalog,
     matched,
     stored_set,
+    stored_url_rows,
     table,
 )
 from pampa.jobs.text import WS_SQL
@@ -180,7 +181,7 @@ def pattern_match_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def skip_stored(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Matching captures whose exact URL is not stored."""
-    return selection.skip_stored(matched(spark, base, pattern), stored_set(spark, base)).select(
+    return selection.skip_stored(matched(spark, base, pattern), stored_url_rows(spark, base)).select(
         "crawl_id", "seq", "url"
     )
 
@@ -215,7 +216,7 @@ def match_counts(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
 def dedup_before_fetch(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Per unstored matching URL, the one capture a merge would keep."""
     caps = index.catalog_captures(matched(spark, base, pattern), table(spark, base, "crawl_catalog"))
-    cands = selection.skip_stored(caps, stored_set(spark, base))
+    cands = selection.skip_stored(caps, stored_url_rows(spark, base))
     return selection.first_capture_per_url(cands).select("url", "crawl_id", "seq", "n_captures")
 
 

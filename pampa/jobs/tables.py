@@ -39,6 +39,14 @@ def corpus_lines(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "stored_corpus").select("path", "line_no", "line")
 
 
+def stored_url_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The url of every stored line that is a JSON object with a string url, repeats kept.
+
+    For anti-joins, which need no deduplication (see ``skip_stored``).
+    """
+    return corpus.stored_url_lines(corpus_lines(spark, base))
+
+
 def stored_set(spark: SparkSession, base: str) -> DataFrame:
     """Distinct URLs of every stored line that is a JSON object with a string url."""
     return corpus.stored_url_lines(corpus_lines(spark, base)).distinct()

@@ -93,8 +93,14 @@ def match_patterns(index: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def skip_stored(captures: DataFrame, stored_urls: DataFrame) -> DataFrame:
-    """Captures whose exact URL is not stored; every repeat of an unstored URL stays."""
-    return captures.join(stored_urls.select("url").distinct(), "url", "left_anti")
+    """Captures whose exact URL is not stored; every repeat of an unstored URL stays.
+
+    ``stored_urls`` may repeat URLs: an anti-join needs no deduplication, and
+    without an aggregate under it both join sides stay plain shuffles, so
+    adaptive execution can split the partition of a URL that holds a large
+    share of the captures across many tasks.
+    """
+    return captures.join(stored_urls.select("url"), "url", "left_anti")
 
 
 def assign_shards(matches: DataFrame, n: int) -> DataFrame:

@@ -47,8 +47,8 @@ def matching_captures(index: DataFrame, catalog: DataFrame, pattern: str,
 
 
 def stored_url_set(stored_lines: DataFrame) -> DataFrame:
-    """The stored URLs, taken once before any fetch."""
-    return stored_url_lines(stored_lines).distinct()
+    """The stored URLs, taken once before any fetch (repeats kept; see ``skip_stored``)."""
+    return stored_url_lines(stored_lines)
 
 
 # Statuses of pages that yield no text at all; raw builds keep short pages.
