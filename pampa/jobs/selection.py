@@ -224,15 +224,20 @@ def pending_by_crawl(spark: SparkSession, base: str, pattern: str = DEFAULT_PATT
     """Per crawl: matching, already stored, pending, invalid and distinct pending captures."""
     cat = catalog(spark, base).select("crawl_id", F.col("crawl_rank").cast("int"))
     m = index.with_range(matched(spark, base, pattern)).select("crawl_id", "url", "valid")
+    # Counted per (crawl, url) first, with map-side partial counts, so a URL
+    # holding a large share of the index is one row before the join.
+    per_url = m.groupBy("crawl_id", "url").agg(
+        F.count("*").alias("_n"), F.count(F.when(~F.col("valid"), 1)).alias("_bad")
+    )
     stored = stored_set(spark, base).select("url", F.lit(True).alias("_stored"))
-    m = m.join(stored, "url", "left")
+    per_url = per_url.join(stored, "url", "left")
     pending = F.col("_stored").isNull()
-    per = m.groupBy("crawl_id").agg(
-        F.count("*").alias("matched"),
-        F.count(F.when(~pending, 1)).alias("stored"),
-        F.count(F.when(pending, 1)).alias("pending"),
-        F.count(F.when(pending & ~F.col("valid"), 1)).alias("invalid"),
-        F.count_distinct(F.when(pending, F.col("url"))).alias("distinct_pending"),
+    per = per_url.groupBy("crawl_id").agg(
+        F.sum("_n").alias("matched"),
+        F.sum(F.when(~pending, F.col("_n")).otherwise(0)).alias("stored"),
+        F.sum(F.when(pending, F.col("_n")).otherwise(0)).alias("pending"),
+        F.sum(F.when(pending, F.col("_bad")).otherwise(0)).alias("invalid"),
+        F.count(F.when(pending, 1)).alias("distinct_pending"),
     )
     out = cat.join(per, "crawl_id", "left")
     cols = ["matched", "stored", "pending", "invalid", "distinct_pending"]
