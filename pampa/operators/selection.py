@@ -15,6 +15,7 @@ from pampa.functions.urls import (
     validate_patterns,
 )
 from pampa.functions.text import materialize
+from pampa.operators.joins import bounded_broadcast
 from pampa.operators.ordering import consecutive_positions
 
 
@@ -86,8 +87,10 @@ def match_patterns(index: DataFrame, patterns: DataFrame) -> DataFrame:
     exploded = caps.select("*", F.explode(cap_keys).alias("_ck")).select(
         "*", F.col("_ck.k").alias("_kind"), F.col("_ck.v").alias("_key")
     ).drop("_ck")
-    # Patterns are a user list: Catalyst broadcasts them by their measured size.
-    joined = exploded.join(pat_keys, ["_kind", "_key"])
+    # Every capture of a domain shares its top-level key ("ar"), so the join
+    # must not shuffle captures by key: the patterns, a short user list, are
+    # broadcast once their size is checked.
+    joined = exploded.join(bounded_broadcast(pat_keys), ["_kind", "_key"])
     keep = F.col("_prefix").isNull() | F.col("match_key").startswith(F.col("_prefix"))
     return joined.where(keep).drop("_kind", "_key", "_prefix")
 
