@@ -107,10 +107,18 @@ def decode_entities(c: Column | str) -> Column:
 
 
 def _main_body(cleaned: Column) -> Column:
-    """The first ``article`` element, else the first ``main``, else everything."""
+    """The first ``article`` element, else the first ``main``, else everything.
+
+    An opening tag ends with ``>``, so whether one exists is tested on the text
+    up to the last ``>`` only: the same answer, without rescanning a tail of
+    unclosed openings.
+    """
+    closed = F.substring(
+        cleaned, F.lit(1), F.char_length(cleaned) - F.char_length(F.substring_index(cleaned, ">", -1))
+    )
     return (
-        F.when(cleaned.rlike(r"(?i)<article\b[^>]*>"), F.regexp_extract(cleaned, _ARTICLE_RE, 1))
-        .when(cleaned.rlike(r"(?i)<main\b[^>]*>"), F.regexp_extract(cleaned, _MAIN_RE, 1))
+        F.when(closed.rlike(r"(?i)<article\b[^>]*>"), F.regexp_extract(cleaned, _ARTICLE_RE, 1))
+        .when(closed.rlike(r"(?i)<main\b[^>]*>"), F.regexp_extract(cleaned, _MAIN_RE, 1))
         .otherwise(cleaned)
     )
 
