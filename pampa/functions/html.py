@@ -149,10 +149,42 @@ def split_blocks(body: Column) -> Column:
     return let(let(let(body, with_tail), with_parts), glued)
 
 
+# Two noncharacters appended to the text before its last ``>``: if a removal
+# swallows them, it ran to the end of the page.
+_END_MARK = "\uffff\ufffe"
+_COMMENT_RE = r"(?s)<!--.*?(?:-->|$)"
+
+
+def remove_boilerplate(html: Column) -> Column:
+    """Delete comments and boilerplate elements (step 1 of main text).
+
+    An element needs a ``>`` to open, so elements are searched for only in
+    the text up to the last ``>``, with an end mark appended: if a removal
+    (an unclosed element or comment) swallows the mark, it would have run to
+    the end of the page, and the rest goes too; otherwise the rest can only
+    hold comments.  This gives the same text as one pass over the page (up to
+    a final line break, which later trimming drops), but a tail of unclosed
+    ``<nav`` or ``<script`` openings is no longer rescanned from each one.
+    """
+    def with_parts(x: Column) -> Column:
+        tail = F.substring_index(x, ">", -1)
+        head = F.substring(x, F.lit(1), F.char_length(x) - F.char_length(tail))
+        marked = F.regexp_replace(F.concat(head, F.lit(_END_MARK)), _REMOVE_RE, "")
+        return F.struct(tail.alias("tail"), marked.alias("marked"))
+
+    def finish(s: Column) -> Column:
+        marked = s["marked"]
+        kept = F.substring(marked, F.lit(1), F.char_length(marked) - len(_END_MARK))
+        rest = F.regexp_replace(s["tail"], _COMMENT_RE, "")
+        return F.when(marked.endswith(_END_MARK), F.concat(kept, rest)).otherwise(marked)
+
+    return let(let(html, with_parts), finish)
+
+
 def main_text(html_col: Column | str) -> Column:
     """Main text of an HTML page, or null when nothing is left."""
     h = _col(html_col)
-    body = let(F.regexp_replace(h, _REMOVE_RE, ""), _main_body)
+    body = let(remove_boilerplate(h), _main_body)
     blocks = split_blocks(body)
 
     def block_struct(b: Column) -> Column:
