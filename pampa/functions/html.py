@@ -181,6 +181,27 @@ def remove_boilerplate(html: Column) -> Column:
     return let(let(html, with_parts), finish)
 
 
+def link_text(block: Column) -> Column:
+    """The texts inside the ``a`` elements of a block, concatenated.
+
+    Like ``remove_boilerplate``, links are searched for only up to the last
+    ``>`` with an end mark appended; a link that runs to the end of the block
+    swallows the mark, and the rest of the block is its text.
+    """
+    def with_parts(x: Column) -> Column:
+        tail = F.substring_index(x, ">", -1)
+        head = F.substring(x, F.lit(1), F.char_length(x) - F.char_length(tail))
+        found = F.regexp_extract_all(F.concat(head, F.lit(_END_MARK)), F.lit(_LINK_RE), F.lit(1))
+        return F.struct(tail.alias("tail"), F.array_join(found, "").alias("found"))
+
+    def finish(s: Column) -> Column:
+        found = s["found"]
+        cut = F.substring(found, F.lit(1), F.char_length(found) - len(_END_MARK))
+        return F.when(found.endswith(_END_MARK), F.concat(cut, s["tail"])).otherwise(found)
+
+    return let(let(block, with_parts), finish)
+
+
 def main_text(html_col: Column | str) -> Column:
     """Main text of an HTML page, or null when nothing is left."""
     h = _col(html_col)
@@ -188,8 +209,7 @@ def main_text(html_col: Column | str) -> Column:
     blocks = split_blocks(body)
 
     def block_struct(b: Column) -> Column:
-        links = F.array_join(F.regexp_extract_all(b, F.lit(_LINK_RE), F.lit(1)), "")
-        return F.struct(_squash(b).alias("t"), F.char_length(_squash(links)).alias("n"))
+        return F.struct(_squash(b).alias("t"), F.char_length(_squash(link_text(b))).alias("n"))
 
     measured = F.transform(blocks, block_struct)
     kept = F.filter(measured, lambda s: (s["t"] != "") & (s["n"] * 2 <= F.char_length(s["t"])))
