@@ -49,6 +49,10 @@ MAIN = [
     ("<html><head><title>t</title></head><body><!-- c --></body></html>", None),
     ("<p>&#x41;&#66;&#0;&#xD800;&#x110000;&nosuch;</p>", "AB&#0;&#xD800;&#x110000;&nosuch;"),
     ("<p>ab<a>c</a><a>d</a></p>", "abcd"),
+    ("<p>texto largo del bloque <a href=x>enlace sin cierre", "texto largo del bloque enlace sin cierre"),
+    ("<p>uno</p><nav>menu sin cierre <p>dos", "uno"),
+    ("<p>uno</p>dos <!-- comentario sin cierre <p", "uno\ndos"),
+    ("<p>a <a>b</a> c d e f <a>g", "a b c d e f g"),
     ("<p>a<a>b</a><a>c</a></p><p>keep</p>", "keep"),
     (None, None),
 ]
