@@ -11,6 +11,7 @@ import os
 
 import pytest
 
+from pampa.sources.corpus import read_corpus_files
 from pampa.sources.index import index_quarantine, read_catalog_json, read_index_jsonl, with_range
 
 
@@ -81,3 +82,24 @@ def test_bad_lines_are_set_aside_not_fatal(spark, tmp_path):
     catalog = spark.createDataFrame([("ARCH-2024-03", 0)], "crawl_id string, crawl_rank int")
     reasons = {r.seq: r.reason for r in index_quarantine(df, catalog).collect()}
     assert reasons == {1: "bad_url", 3: "bad_url", 4: "invalid_range"}
+
+
+def test_line_numbers_span_file_splits(spark, tmp_path):
+    folder = str(tmp_path / "corpus")
+    os.makedirs(folder)
+    lines = [json.dumps({"url": f"http://x.ar/{i}", "content": "texto " * (i % 7)}) for i in range(3000)]
+    lines[5] = ""
+    with open(os.path.join(folder, "a.jsonl"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    with open(os.path.join(folder, "b.jsonl"), "w") as f:
+        f.write("\n".join(lines[:10]))
+    saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = read_corpus_files(spark, folder, root=folder)
+        assert df.rdd.getNumPartitions() > 4
+        got = sorted((r.path, r.line_no, r.line) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
+    exp = sorted([("a.jsonl", i, v) for i, v in enumerate(lines)] + [("b.jsonl", i, v) for i, v in enumerate(lines[:10])])
+    assert got == exp
