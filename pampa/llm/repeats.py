@@ -33,7 +33,7 @@ from pampa.llm.hashing import BASE, mix, rolling
 from pampa.session import ship_package
 
 # Text that one bucket holds, about.
-BUCKET_BYTES = 2 << 20
+BUCKET_BYTES = 1 << 20
 
 _PLACE_BITS = 30  # symbols of a bucket are numbered with so many bits
 _NEW, _REPEATED, _UNSETTLED = 0, 1, 2
