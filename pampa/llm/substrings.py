@@ -19,7 +19,7 @@ _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _spaced_words(table: pa.Table) -> Symbols:
-    hashes, ends = word_hashes(*text_bytes(table["text"]), SPACED)
+    hashes, ends, _, _ = word_hashes(*text_bytes(table["text"]), SPACED)
     return Symbols(hashes, ends, np.arange(len(hashes)))
 
 

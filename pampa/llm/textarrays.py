@@ -19,8 +19,8 @@ def text_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return values, offsets[1:] - offsets[0]
 
 
-def word_hashes(values: np.ndarray, text_ends: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word in a row of texts, and how many words end by each text's end.
+def word_hashes(values: np.ndarray, text_ends: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For a row of texts: a hash of every word, how many words end by each text's end, and the words' starts and sizes.
 
     ``is_word`` tells for each of the 256 bytes whether it belongs to words.
     """
@@ -36,7 +36,7 @@ def word_hashes(values: np.ndarray, text_ends: np.ndarray, is_word: np.ndarray)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * power(BASE, len(values)), out=sums[1:])
     inverse = power(BASE_INVERSE, len(values))
     hashes = mix((sums[last] - sums[first]) * inverse[first] + (last - first).astype(np.uint64))
-    return hashes, np.searchsorted(first, text_ends)
+    return hashes, np.searchsorted(first, text_ends), first, last - first
 
 
 SPACED = np.ones(256, bool)
