@@ -34,6 +34,8 @@ from pampa.session import ship_package
 
 # Text that one bucket holds, about.
 BUCKET_BYTES = 1 << 20
+# Hash ranges that a shuffle partition answers one after another.
+RANGES_PER_PARTITION = 4
 
 _PLACE_BITS = 30  # symbols of a bucket are numbered with so many bits
 _NEW, _REPEATED, _UNSETTLED = 0, 1, 2
@@ -174,7 +176,7 @@ def remove_repeats(documents: DataFrame, length: int, part: int, symbols: Callab
     """
     spark = documents.sparkSession
     ship_package(spark)
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Missing ids come first.  Doubles keep the order of ids, and equal doubles share a bucket.
