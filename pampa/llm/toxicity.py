@@ -23,7 +23,7 @@ from pampa.session import read_table, ship_package
 
 WINDOW = 32
 # Labelled documents to learn from, at most, of each label.
-MAX_LABELLED = 800
+MAX_LABELLED = 500
 # Labelled documents that a word must occur in to be known.
 MIN_TEXTS = 3
 ROUNDS = 2
