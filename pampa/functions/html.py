@@ -34,15 +34,18 @@ from pyspark.sql.types import StringType
 from pampa.functions.text import WS_CLASS, let, replace_before_last
 from pampa.session import ship_package
 
+# A tag name ends here; "footer-card" is another element than "footer".
+_NAME_END = r"(?=[\x09-\x0D\x20/>])"
+
 BOILERPLATE_TAGS = ("script", "style", "head", "nav", "aside", "footer")
 BLOCK_TAGS = ("p", "div", "br", "h[1-6]", "li", "tr", "td", "th", "section", "blockquote", "pre")
 
 _REMOVE_RE = (
-    r"(?is)<!--.*?(?:-->|$)|<(" + "|".join(BOILERPLATE_TAGS) + r")\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"(?is)<!--.*?(?:-->|$)|<(" + "|".join(BOILERPLATE_TAGS) + r")" + _NAME_END + r"[^>]*>.*?(?:</\1\s*>|$)"
 )
-_ARTICLE_RE = r"(?is)<article\b[^>]*>(.*?)(?:</article\s*>|$)"
-_MAIN_RE = r"(?is)<main\b[^>]*>(.*?)(?:</main\s*>|$)"
-_BLOCK_SPLIT_RE = r"(?i)</?(?:" + "|".join(BLOCK_TAGS) + r")\b[^>]*>"
+_ARTICLE_RE = r"(?is)<article" + _NAME_END + r"[^>]*>(.*?)(?:</article\s*>|$)"
+_MAIN_RE = r"(?is)<main" + _NAME_END + r"[^>]*>(.*?)(?:</main\s*>|$)"
+_BLOCK_SPLIT_RE = r"(?i)</?(?:" + "|".join(BLOCK_TAGS) + r")" + _NAME_END + r"[^>]*>"
 # A tag starts with a letter, "/", "!" or "?" right after "<"; "a < b" is prose.
 _TAG_RE = r"<(?:/?[A-Za-z][^>]*|[!?][^>]*)>"
 _LINK_RE = r"(?is)<a\b[^>]*>(.*?)(?:</a\s*>|$)"

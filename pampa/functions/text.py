@@ -21,6 +21,12 @@ WS_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same characters one by one.
+WS_CHARS = "".join(
+    chr(c) for c in (*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                     0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+)
+
 # Zero-width space, non-joiner, joiner and the byte-order mark.
 ZERO_WIDTH_CLASS = r"[\x{200B}-\x{200D}\x{FEFF}]"
 
@@ -92,7 +98,7 @@ def strip_zero_width(c: Column | str) -> Column:
 
 def trim_text(c: Column | str) -> Column:
     """Trim white space (the WS_CLASS set) from both ends."""
-    return F.regexp_replace(_col(c), "^" + WS_CLASS + "+|" + WS_CLASS + "+$", "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def clean_steps(c: Column | str) -> Column:

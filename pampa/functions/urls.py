@@ -22,10 +22,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pampa.functions.text import WS_CLASS, materialize
+from pampa.functions.text import materialize, trim_text
 
 # scheme "://" [user info "@"] host [":" port] path ["?" query] ["#" fragment]
-URL_RE = r"^[^:/?#]+://(?:[^/?#]*@)?([^/?#:]+)(?::[^/?#]*)?([^?#]*)(\?[^#]*)?"
+URL_RE = r"^[^:/?#]+://(?:[^/?#]*@)?+([^/?#:]+)(?::[^/?#]*)?([^?#]*)(\?[^#]*)?"
 SCHEME_RE = r"^[^:/?#]+://"
 
 
@@ -92,7 +92,7 @@ def host_suffixes(host_nowww: Column | str) -> Column:
 def normalize_pattern(pattern: Column | str) -> Column:
     """Trimmed pattern without ``scheme://`` and one ``www.``, host part lower-cased."""
     p = _col(pattern)
-    trimmed = F.regexp_replace(p, "^" + WS_CLASS + "+|" + WS_CLASS + "+$", "")
+    trimmed = trim_text(p)
     no_scheme = F.regexp_replace(trimmed, SCHEME_RE, "")
     no_www = F.regexp_replace(no_scheme, r"^www\.", "")
     host_part = F.regexp_extract(no_www, r"(?s)^([^/?#]*)(.*)$", 1)

@@ -7,19 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pampa.jobs.tables import DEFAULT_PATTERN, catalog, corpus_lines, table
-from pampa.session import new_run_dir, table_path
+from pampa.session import is_folder, new_run_dir, table_path
 from pampa.streaming import jobs as streams
 
+# Files that one micro-batch reads, at most.
+FILES_PER_BATCH = 1000
 
-def stream_of(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Table ``name`` as a file stream with its stored schema."""
-    schema = spark.read.parquet(table_path(base, name)).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(base)
-    )
+
+def stream_of(spark: SparkSession, base: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Table ``name``, a file or a folder of files, as a stream with its stored schema."""
+    path = table_path(base, name)
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:

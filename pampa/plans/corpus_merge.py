@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pampa.operators.dedup import merge_corpus, merge_count
 from pampa.operators.ordering import consecutive_positions
+from pampa.session import qualified
 from pampa.sources.corpus import corpus_quarantine, parse_lines
 
 
@@ -18,9 +19,9 @@ def write_merged(merged: DataFrame, target: str, input_paths: list[str] | None =
     Refuses a target that is one of the input files or folders, since writing
     it would destroy the input before it is read.
     """
-    norm = os.path.abspath(target)
+    norm = qualified(merged.sparkSession, target)
     for p in input_paths or []:
-        q = os.path.abspath(p)
+        q = qualified(merged.sparkSession, p)
         if norm == q or norm.startswith(q.rstrip("/") + "/") or q.startswith(norm.rstrip("/") + "/"):
             raise ValueError(f"merge target {target!r} overlaps the input {p!r}")
     merged.select("line").write.mode("overwrite").text(target)

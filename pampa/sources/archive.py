@@ -118,7 +118,7 @@ def range_pieces(ranges: DataFrame, extents: DataFrame) -> DataFrame:
     start inside the member) and ``p_len``.  Metadata only.
     """
     r = ranges.select("filename", "first", "last").distinct()
-    span_end = F.least(F.col("last"), F.col("first") + MAX_VALUE_BYTES)
+    span_end = F.least(F.col("last"), F.try_add("first", F.lit(MAX_VALUE_BYTES)))
     r_bins = r.select("*", _bins(F.col("first"), span_end).alias("bin"))
     m_bins = extents.select("*", _bins(F.col("m_offset"), F.col("m_end")).alias("bin"))
     pairs = r_bins.join(

@@ -12,7 +12,6 @@ with a reason instead of failing a merge, and never empty the stored-URL set.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pampa.functions.text import WS_CLASS
 from pampa.operators.joins import bounded_broadcast
+from pampa.session import qualified
 
 # Merge inputs: files directly under corpus/ named *.jsonl (case-sensitive).
 MERGE_INPUT_RE = r"^corpus/[^/]*\.jsonl$"
@@ -167,7 +167,7 @@ def read_corpus_files(spark: SparkSession, paths: list[str] | str, glob: str = "
         )
     )
     if root is not None:
-        prefix = "file:" + os.path.abspath(root).rstrip("/") + "/"
+        prefix = qualified(spark, root).rstrip("/") + "/"
         raw = raw.withColumn("path", F.regexp_replace("path", "^" + re.escape(prefix), ""))
     raw = raw.checkpoint(eager=True)
     splits = raw.groupBy("path", "_block").agg(F.count("*").alias("_n"), F.min("_row").alias("_row0"))

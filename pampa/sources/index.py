@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pampa.functions.text import WS_CLASS
+from pampa.functions.text import WS_CLASS, trim_text
 from pampa.functions.urls import url_host
 from pampa.operators.joins import bounded_broadcast
 from pampa.operators.ordering import consecutive_positions
@@ -26,7 +26,7 @@ def parse_int64(c: Column | str) -> Column:
     Values outside 64 bits, empty text and non-integers give null.
     """
     x = F.col(c) if isinstance(c, str) else c
-    s = F.regexp_replace(x.cast("string"), "^" + WS_CLASS + "+|" + WS_CLASS + "+$", "")
+    s = trim_text(x.cast("string"))
     return F.when(s.rlike(INT_TEXT_RE), s.try_cast("bigint"))
 
 
