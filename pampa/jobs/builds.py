@@ -21,28 +21,33 @@ def _build_inputs(spark: SparkSession, base: str):
     )
 
 
-def build_raw_corpus(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+def build_raw_corpus(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
+                     out_dir: str | None = None) -> DataFrame:
     """Extracted text of all matching, unstored captures, appended as JSON lines.
 
-    Rows are put in catalog and listing order once (a range-partitioned sort)
-    and checkpointed; the JSON lines are written from the checkpoint, whose
-    partitions keep that order, so no range is fetched twice and the text is
-    shuffled once.
+    Rows are written once as a table, and the JSON lines from that table into a
+    folder per crawl rank, so each page is fetched and extracted once and its
+    text never shuffled.  With the ``out_dir`` of an earlier build, only URLs not yet
+    stored there are added.  Returns the added rows.
     """
     idx, cat, members, lines = _build_inputs(spark, base)
-    run = new_run_dir(spark, "build_raw_corpus")
-    rows = corpus_build.raw_corpus(idx, cat, members, lines, pattern)
-    ordered = rows.repartitionByRange("crawl_rank", "seq").sortWithinPartitions("crawl_rank", "seq")
-    written = ordered.checkpoint(eager=True)
-    corpus_build.write_jsonl(written, os.path.join(run, "corpus"))
+    run = out_dir or new_run_dir(spark, "build_raw_corpus")
+    corpus_dir = os.path.join(run, "corpus")
+    stored = corpus_build.with_written_lines(lines, corpus_dir)
+    written = corpus_build.write_outcomes(corpus_build.raw_corpus(idx, cat, members, stored, pattern), run)
+    corpus_build.write_jsonl(written, corpus_dir)
     return written.select("crawl_id", "seq", "url", "content")
 
 
 def build_clean_corpus(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
-                       n: int = 1, crawl: str | None = None) -> DataFrame:
-    """Cleaned text of matching, unstored captures, in round-robin shards per crawl."""
+                       n: int = 1, crawl: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Cleaned text of matching, unstored captures, in round-robin shards per crawl.
+
+    With the ``out_dir`` of an earlier build, only URLs not yet stored there are
+    added.  Returns the added rows.
+    """
     idx, cat, members, lines = _build_inputs(spark, base)
-    run = new_run_dir(spark, "build_clean_corpus")
+    run = out_dir or new_run_dir(spark, "build_clean_corpus")
     return corpus_build.build_clean_corpus(spark, idx, cat, members, lines, run, pattern, n, crawl)["corpus"]
 
 

@@ -202,9 +202,17 @@ def url_shards(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
 
 def match_counts(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
                  n: int = DEFAULT_SHARDS) -> DataFrame:
-    """Matching captures per crawl and shard, crawl totals and a grand total."""
-    sharded = assign_shards(spark, base, pattern, n)
-    counts = sharded.rollup("crawl_id", "shard").agg(F.count("*").alias("n_captures"))
+    """Matching captures per crawl and shard, crawl totals and a grand total.
+
+    Shards are dealt in turn, so their sizes follow from each crawl's total and
+    no capture needs a position.
+    """
+    if n is None or n < 1:
+        raise ValueError("the number of workers must be at least 1")
+    totals = matched(spark, base, pattern).groupBy("crawl_id").agg(F.count("*").alias("_total"))
+    dealt = totals.select("crawl_id", "_total", F.explode(F.sequence(F.lit(0), F.least(F.col("_total"), F.lit(n)) - 1)).alias("shard"))
+    in_shard = F.floor((F.col("_total") - F.col("shard") - 1) / n) + 1
+    counts = dealt.rollup("crawl_id", "shard").agg(F.sum(in_shard).cast("bigint").alias("n_captures"))
     # The rollup holds one row per crawl and shard, so one window over it is small.
     is_crawl_total = F.col("crawl_id").isNotNull() & F.col("shard").isNull()
     n_crawls = F.count(F.when(is_crawl_total, 1)).over(Window.partitionBy())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pampa.functions.html import main_text
 from pampa.functions.text import clean_steps, long_enough, materialize
 from pampa.operators.partitions import spread
+from pampa.session import work_dir
 from pampa.sources.archive import (
     NO_TEXT,
     OK,
@@ -35,12 +36,14 @@ def fetch_payloads(captures: DataFrame, members: DataFrame, keep: list[str],
 
     Only the ``keep`` columns and the range travel with each capture, so
     pattern filters and anti-joins applied to ``captures`` run before the
-    fetch and no HTML is shuffled.  The narrow requests are spread over the
-    cluster first when they arrive in few partitions, since decompression and
+    fetch and no HTML is shuffled.  The narrow requests are computed once into
+    the shared checkpoint folder, as the fetch reads them several times, and spread
+    over the cluster when they arrive in few partitions, since decompression and
     extraction follow them.
     """
+    work_dir(captures.sparkSession)
     extra = [c for c in ("filename", "first", "last") if c not in keep]
-    req = spread(with_range(captures).select(*keep, *extra))
+    req = spread(with_range(captures).select(*keep, *extra).checkpoint(eager=True))
     fetched = range_fetch(req, members, extents, prune_files)
     return record_payload(decode_records(fetched)).drop(*extra)
 

@@ -10,6 +10,7 @@ no archive range is fetched twice.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pampa.functions.html import main_text
 from pampa.operators.outcomes import Extractor, fetch_payloads, with_clean_text, with_main_text
 from pampa.operators.selection import assign_shards, match_pattern, skip_stored
+from pampa.session import exists
 from pampa.sources.archive import (
     DECODE_ERROR,
     FETCH_ERROR,
@@ -51,6 +53,15 @@ def stored_url_set(stored_lines: DataFrame) -> DataFrame:
     return stored_url_lines(stored_lines)
 
 
+def with_written_lines(stored_lines: DataFrame, corpus_dir: str) -> DataFrame:
+    """The stored lines and those that earlier builds wrote into ``corpus_dir``, so that a build adds only the rest."""
+    spark, stored = stored_lines.sparkSession, stored_lines.select("line")
+    if not exists(spark, corpus_dir):
+        return stored
+    written = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(corpus_dir)
+    return stored.unionByName(written.select(F.col("value").alias("line")))
+
+
 # Statuses of pages that yield no text at all; raw builds keep short pages.
 RAW_REJECTS = (INVALID_RANGE, FETCH_ERROR, GZIP_ERROR, DECODE_ERROR, MALFORMED_RECORD, NO_TEXT)
 
@@ -101,9 +112,12 @@ def clean_outcomes(index: DataFrame, catalog: DataFrame, members: DataFrame,
 
 
 def write_outcomes(outcomes: DataFrame, run_dir: str) -> DataFrame:
-    """Write outcomes once and return them read back, so later steps never refetch."""
-    path = os.path.join(run_dir, "outcomes")
-    outcomes.write.mode("overwrite").parquet(path)
+    """Write outcomes once and return them read back, so later steps never refetch.
+
+    Each build has a folder of its own under ``run_dir/outcomes``.
+    """
+    path = os.path.join(run_dir, "outcomes", uuid.uuid4().hex[:12])
+    outcomes.write.parquet(path)
     return outcomes.sparkSession.read.parquet(path)
 
 
@@ -129,8 +143,8 @@ def write_clean_shards(ok_rows: DataFrame, corpus_dir: str, mode: str = "append"
 
 
 def write_jsonl(rows: DataFrame, corpus_dir: str, mode: str = "append") -> None:
-    """Append ``{url, content}`` JSON lines, leaving existing files untouched."""
-    rows.select("url", "content").write.mode(mode).json(corpus_dir)
+    """Append ``{url, content}`` JSON lines in a folder per crawl rank, leaving existing files untouched."""
+    rows.select("crawl_rank", "url", "content").write.mode(mode).partitionBy("crawl_rank").json(corpus_dir)
 
 
 def run_stats(outcomes: DataFrame) -> DataFrame:
@@ -145,13 +159,16 @@ def build_clean_corpus(spark: SparkSession, index: DataFrame, catalog: DataFrame
     """Run a clean build: outcomes table, JSONL shards, rejects and counts.
 
     Returns ``corpus`` (written rows), ``rejects`` and ``stats``; the JSONL
-    shards are under ``run_dir/corpus/crawl=<id>/shard=<k>/``.
+    shards are under ``run_dir/corpus/crawl=<id>/shard=<k>/``.  A build into the
+    folder of an earlier one skips the URLs stored there and appends the rest.
     """
+    corpus_dir = os.path.join(run_dir, "corpus")
+    stored_lines = with_written_lines(stored_lines, corpus_dir)
     outcomes = write_outcomes(
         clean_outcomes(index, catalog, members, stored_lines, pattern, n, crawl, shard), run_dir
     )
     ok_rows = outcomes.where(F.col("status") == OK)
-    write_clean_shards(ok_rows, os.path.join(run_dir, "corpus"))
+    write_clean_shards(ok_rows, corpus_dir)
     return {
         "corpus": ok_rows.select("crawl_id", "shard", "seq", "url", F.col("text").alias("content")),
         "rejects": outcomes.where(F.col("status") != OK).drop("text"),

@@ -52,7 +52,7 @@ def append_documents(old_lines: DataFrame, new_docs: DataFrame, target: str) ->
     old_lines.select("line_no", "line").orderBy("line_no").select("line").write.mode(
         "overwrite"
     ).text(old_dir)
-    new_docs.select("url", "content").write.mode("append").json(new_dir)
+    new_docs.select("url", "content").write.mode("append").option("ignoreNullFields", "false").json(new_dir)
     back = spark.read.schema("url string, content string").json(new_dir)
     n_old = old_lines.count()
     numbered = consecutive_positions(back.withColumn("_g", F.lit(0)), ["_g"], ["url", "content"], "_pos")

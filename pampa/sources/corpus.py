@@ -6,8 +6,9 @@ order is data: the first line of a URL is the one with the smallest
 ``(path, line_no)``, paths compared by code point (UTF-8 byte order).
 
 A line is *blank* when it is empty or only white space, *usable* when it
-parses as a JSON object whose ``url`` is a string.  Other lines are set aside
-with a reason instead of failing a merge, and never empty the stored-URL set.
+is one JSON object, of any length, whose ``url`` is a string.  Of a repeated key
+the last value counts.  Other lines are set aside with a reason instead of
+failing a merge, and never empty the stored-URL set.
 """
 
 from __future__ import annotations
@@ -37,18 +38,53 @@ def is_blank(line: Column | str) -> Column:
     return F.coalesce(c.rlike("^" + WS_CLASS + "*$"), F.lit(True))
 
 
-def _string_field(v: Column, name: str) -> Column:
+# Spark's own limit on the length of a string.
+_JSON_OPTIONS = {"maxStringLen": str((1 << 31) - 1), "allowNonNumericNumbers": "false"}
+# Field texts up to this length have their type read from a variant, which can't hold much longer ones.
+_SHORT_FIELD = 1_000_000
+
+
+def _sealed(line: Column) -> tuple[Column, Column]:
+    """``line`` as the first item of a JSON array whose second holds the line's hash, and that hash.
+
+    Parsers stop after the first value of a text.  If the second item is the
+    hash, the line was one JSON value with nothing after it.
+    """
+    seal = F.xxhash64(line).cast("string")
+    return F.concat(F.lit("["), line, F.lit(',{"seal":"'), seal, F.lit('"}]')), seal
+
+
+def _slow_is_json(line: Column, is_object: Column) -> Column:
+    """Whether a line that no variant can hold is one JSON value; an object's fields are skipped, not copied."""
+    sealed, seal = _sealed(line)
+    after_object = F.get(F.from_json(sealed, "array<struct<seal:string>>", _JSON_OPTIONS), F.lit(1))["seal"]
+    after_other = F.get(F.from_json(sealed, "array<string>", _JSON_OPTIONS), F.lit(1))
+    return F.when(is_object, after_object == seal).otherwise(after_other.contains(seal))
+
+
+def _slow_string_field(line: Column, name: str) -> Column:
+    """A string field of a JSON object that no variant can hold: very long, or with a repeated key."""
+    def as_type(kind: str) -> Column:
+        return F.from_json(line, f"{name} {kind}", _JSON_OPTIONS)[name]
+
+    text = as_type("string")
+    short_string = F.schema_of_variant(as_type("variant")) == "STRING"
+    # A text this long is no number or truth value, so it is a string unless it is an array or object.
+    long_string = as_type("array<string>").isNull() & as_type("map<string,string>").isNull()
+    return F.when(F.when(F.char_length(text) <= _SHORT_FIELD, short_string).otherwise(long_string), text)
+
+
+def _string_field(v: Column, line: Column, name: str) -> Column:
+    """The field of an object ``line`` if it is a string; ``v`` is the line's variant, if it has one."""
     field = F.variant_get(v, f"$.{name}", "variant")
-    return F.when(
-        F.schema_of_variant(field) == "STRING", F.variant_get(v, f"$.{name}", "string")
-    )
+    quick = F.when(F.schema_of_variant(field) == "STRING", F.variant_get(v, f"$.{name}", "string"))
+    return F.when(v.isNotNull(), quick).otherwise(_slow_string_field(line, name))
 
 
 def content_of(line: Column | str) -> Column:
-    """The string ``content`` field of a JSON-object line, else null."""
-    v = F.try_parse_json(F.col(line) if isinstance(line, str) else line)
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    return F.when(is_obj, _string_field(v, "content"))
+    """The ``content`` field of a line that is a JSON object, null unless it is a string."""
+    c = F.col(line) if isinstance(line, str) else line
+    return _string_field(F.try_parse_json(c), c, "content")
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -56,16 +92,23 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     ``reason`` is null for usable lines and blank lines (see ``blank``).
     """
-    v = F.try_parse_json(F.col(line_col))
-    df = lines.select("*", v.alias("_v"))
-    is_obj = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT<"), F.lit(False))
+    line, v = F.col(line_col), F.col("_v")
+    sealed, seal = _sealed(line)
+    df = lines.select("*", F.try_parse_json(sealed).alias("_v"), is_blank(line_col).alias("blank"))
+    whole = F.variant_get(v, "$[1].seal", "string") == seal
+    df = df.select(*lines.columns, "blank", F.when(whole, F.variant_get(v, "$[0]", "variant")).alias("_v"))
+    # Only lines that no variant holds are parsed a second time.
+    is_object = line.rlike(r"^[ \t\r\n]*\{")
+    slow = F.coalesce(_slow_is_json(line, is_object), F.lit(False))
+    df = df.select("*", F.when(v.isNotNull(), True).when(F.col("blank"), False).otherwise(slow).alias("_valid"))
+    df = df.select("*", (F.col("_valid") & is_object).alias("ok"))
     df = df.select(
         *lines.columns,
-        F.when(is_obj, _string_field(F.col("_v"), "url")).alias("url"),
-        F.when(is_obj, _string_field(F.col("_v"), "content")).alias("content"),
-        is_obj.alias("ok"),
-        F.col("_v").isNull().alias("_bad_json"),
-        is_blank(line_col).alias("blank"),
+        F.when(F.col("ok"), _string_field(v, line, "url")).alias("url"),
+        F.when(F.col("ok"), _string_field(v, line, "content")).alias("content"),
+        F.coalesce("ok", F.lit(False)).alias("ok"),
+        (~F.col("_valid")).alias("_bad_json"),
+        "blank",
     )
     reason = (
         F.when(F.col("blank"), F.lit(None).cast("string"))

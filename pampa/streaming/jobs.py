@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pampa.operators.dedup import first_line_per_url
 from pampa.operators.outcomes import capture_outcomes
 from pampa.operators.selection import match_pattern, skip_stored
+from pampa.session import exists
 from pampa.sources.archive import OK, member_extents
 from pampa.sources.corpus import merge_inputs, parse_lines, stored_url_lines
 from pampa.sources.index import with_rank
@@ -57,12 +58,6 @@ def read_output(spark: SparkSession, root: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any filesystem Spark can reach."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def once(df: DataFrame, path: str) -> DataFrame:
     """``df`` written to ``path`` the first time, read back from there afterwards.
 
@@ -73,7 +68,7 @@ def once(df: DataFrame, path: str) -> DataFrame:
     marker and is redone.
     """
     spark = df.sparkSession
-    if not _exists(spark, os.path.join(path, "_SUCCESS")):
+    if not exists(spark, os.path.join(path, "_SUCCESS")):
         df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

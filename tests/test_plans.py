@@ -3,7 +3,7 @@
 Page text is never shuffled: no exchange carries the decoded record, the page
 payload, the main text or the cleaned text, only narrow capture rows and
 compressed archive bytes.  Pattern filters and the stored-URL anti-join run
-before the Python stages, on index rows.
+before the fetch, once, on index rows.
 """
 
 import pytest
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from pampa import jobs
 from pampa.jobs.tables import catalog, corpus_lines, table
+from pampa.operators import outcomes
 from pampa.plans.corpus_build import clean_outcomes, raw_corpus
+from pampa.sources.archive import range_fetch
 from tests.conftest import data_dir
 
 TEXT_COLUMNS = {"record", "payload", "main", "_clean", "text", "html", "content"}
@@ -63,19 +65,23 @@ def test_no_text_crosses_an_exchange(spark, name):
         assert not (_names(ex) & TEXT_COLUMNS), (name, sorted(_names(ex)))
 
 
-def _is_anti_join(node):
-    return "Join" in node.getClass().getSimpleName() and node.joinType().toString() == "LeftAnti"
-
-
-@pytest.mark.parametrize("name", ["raw_corpus", "clean_outcomes"])
-def test_stored_urls_are_skipped_before_python(spark, name):
-    plan = _initial_plan(_plans(spark)[name])
-    python = _below(plan, {"ArrowEvalPythonExec", "MapInPandasExec"})
-    anti = [n for n in _nodes(plan) if _is_anti_join(n)]
-    assert python and anti
-    for join in anti:
-        assert not _below(join, {"ArrowEvalPythonExec", "MapInPandasExec"})
-    assert any(any(_is_anti_join(n) for n in _nodes(py)) for py in python)
+@pytest.mark.parametrize("build", [raw_corpus, clean_outcomes])
+def test_only_pending_captures_are_fetched(spark, monkeypatch, build):
+    base = data_dir("sf0.001")
+    asked = []
+
+    def fetch(requests, *rest):
+        asked.append(requests)
+        return range_fetch(requests, *rest)
+
+    monkeypatch.setattr(outcomes, "range_fetch", fetch)
+    build(table(spark, base, "capture_index"), catalog(spark, base), table(spark, base, "archive_members"),
+          corpus_lines(spark, base), "*.ar")
+    (requests,) = asked
+    pending = jobs.skip_stored(spark, base).join(catalog(spark, base), "crawl_id", "left_semi")
+    assert sorted((r.crawl_id, r.seq) for r in requests.collect()) == sorted((r.crawl_id, r.seq) for r in pending.collect())
+    # The requests are stored, so the several steps of a fetch don't select them again.
+    assert not _below(_initial_plan(requests), {"FileSourceScanExec", "SortMergeJoinExec", "BroadcastHashJoinExec"})
 
 
 def test_a_custom_extractor_replaces_main_text(spark):
