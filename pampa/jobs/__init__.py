@@ -19,12 +19,15 @@ from pampa.jobs.archive import (
     export_raw_ranges,
     failures_by_file,
     range_fetch,
+    rebuild_capture_index,
     record_payload,
     text_length_quantiles,
 )
 from pampa.jobs.builds import (
     build_clean_corpus,
     build_raw_corpus,
+    corpus_release,
+    refresh_corpus,
     run_stats,
     shard_sizes,
     sharded_write,
@@ -61,6 +64,7 @@ from pampa.jobs.selection import (
     approx_distinct_urls,
     approx_top_hosts,
     assign_shards,
+    crawl_changes,
     crawl_coverage,
     dedup_before_fetch,
     match_counts,

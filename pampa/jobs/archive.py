@@ -16,6 +16,7 @@ from pampa.jobs.index import ranged_sql
 from pampa.jobs.tables import DEFAULT_PATTERN, matched, table
 from pampa.operators.outcomes import capture_outcomes as outcomes_of
 from pampa.operators.outcomes import fetch_payloads
+from pampa.operators.partitions import spread
 from pampa.session import new_run_dir
 from pampa.sources import archive, index
 
@@ -105,6 +106,14 @@ def archive_reference_check(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def rebuild_capture_index(spark: SparkSession, base: str) -> DataFrame:
+    """The capture index made anew from the archive files, written as a table that fetches can use."""
+    rebuilt = archive.index_members(spread(table(spark, base, "archive_members")))
+    path = os.path.join(new_run_dir(spark, "rebuild_capture_index"), "index")
+    rebuilt.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def failures_by_file(spark: SparkSession, base: str) -> DataFrame:
     """Per archive file and status, the number and share of its captures."""
     caps = table(spark, base, "capture_index")

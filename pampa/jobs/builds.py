@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pampa.jobs.tables import DEFAULT_PATTERN, catalog, corpus_lines, first_crawl_id, table
-from pampa.plans import corpus_build
+from pampa.plans import corpus_build, corpus_release as releases
 from pampa.session import new_run_dir
 
 
@@ -25,18 +25,12 @@ def build_raw_corpus(spark: SparkSession, base: str, pattern: str = DEFAULT_PATT
                      out_dir: str | None = None) -> DataFrame:
     """Extracted text of all matching, unstored captures, appended as JSON lines.
 
-    Rows are written once as a table, and the JSON lines from that table into a
-    folder per crawl rank, so each page is fetched and extracted once and its
-    text never shuffled.  With the ``out_dir`` of an earlier build, only URLs not yet
-    stored there are added.  Returns the added rows.
+    With the ``out_dir`` of an earlier build, only URLs not yet stored there are
+    added.  Returns the added rows.
     """
     idx, cat, members, lines = _build_inputs(spark, base)
     run = out_dir or new_run_dir(spark, "build_raw_corpus")
-    corpus_dir = os.path.join(run, "corpus")
-    stored = corpus_build.with_written_lines(lines, corpus_dir)
-    written = corpus_build.write_outcomes(corpus_build.raw_corpus(idx, cat, members, stored, pattern), run)
-    corpus_build.write_jsonl(written, corpus_dir)
-    return written.select("crawl_id", "seq", "url", "content")
+    return corpus_build.build_raw_corpus(idx, cat, members, lines, run, pattern)
 
 
 def build_clean_corpus(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
@@ -51,6 +45,19 @@ def build_clean_corpus(spark: SparkSession, base: str, pattern: str = DEFAULT_PA
     return corpus_build.build_clean_corpus(spark, idx, cat, members, lines, run, pattern, n, crawl)["corpus"]
 
 
+def corpus_release(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
+                   out_dir: str | None = None) -> DataFrame:
+    """The finished dataset: the stored corpus plus the new pages of all crawls, one document per URL."""
+    idx, cat, members, lines = _build_inputs(spark, base)
+    return releases.release_corpus(idx, cat, members, lines, out_dir or new_run_dir(spark, "corpus_release"), pattern)
+
+
+def refresh_corpus(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The stored documents, each with the text of the latest good capture of its URL."""
+    idx, _, members, lines = _build_inputs(spark, base)
+    return releases.refresh_corpus(idx, members, lines, out_dir or new_run_dir(spark, "refresh_corpus"))
+
+
 def sharded_write(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN, n: int = 3) -> DataFrame:
     """The JSON-lines shards a clean build writes, read back from their folders.
 

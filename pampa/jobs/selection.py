@@ -116,6 +116,21 @@ FROM crawl_catalog c LEFT JOIN per ON c.crawl_id = per.crawl_id
 """
 
 # The key range the index server scans for the default pattern ``*.ar``.
+CRAWL_CHANGES_SQL = f"""
+WITH m AS (SELECT m.url, m.digest, c.crawl_id, c.crawl_rank
+           FROM ({MATCHED_SQL}) m JOIN crawl_catalog c ON m.crawl_id = c.crawl_id),
+u AS (
+  SELECT crawl_id, url,
+         NOT EXISTS (SELECT 1 FROM m e WHERE e.url = m.url AND e.crawl_rank > m.crawl_rank) AS is_new,
+         bool_or(digest IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM m e WHERE e.url = m.url AND e.digest = m.digest AND e.crawl_rank > m.crawl_rank)) AS fresh
+  FROM m GROUP BY ALL)
+SELECT c.crawl_id, c.crawl_rank, count(u.url) AS urls, count(*) FILTER (WHERE is_new) AS new_urls,
+       count(*) FILTER (WHERE NOT is_new AND fresh) AS changed_urls,
+       count(*) FILTER (WHERE NOT is_new AND NOT fresh) AS same_urls
+FROM crawl_catalog c LEFT JOIN u ON c.crawl_id = u.crawl_id GROUP BY c.crawl_id, c.crawl_rank
+"""
+
 SERVER_PATTERN_MATCH_SQL = """
 SELECT crawl_id, seq, url, urlkey FROM capture_index WHERE urlkey >= 'ar,' AND urlkey < 'ar-'
 """
@@ -270,6 +285,39 @@ def crawl_coverage(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def crawl_changes(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Per crawl, its matching URLs that are new, have new content or are known as they are.
+
+    Earlier crawls are those with a greater catalog position.  Content counts
+    as new when no earlier crawl lists its digest for that URL; null digests
+    are ignored.
+    """
+    cat = catalog(spark, base).select("crawl_id", F.col("crawl_rank").cast("int"))
+    caps = index.catalog_captures(matched(spark, base, pattern), cat)
+    # One row per URL, crawl and digest, however often the index repeats it.
+    seen = caps.select("url", "crawl_rank", "digest").distinct()
+    first_seen = seen.where(F.col("digest").isNotNull()).groupBy("url", "digest").agg(
+        F.max("crawl_rank").alias("crawl_rank")
+    )
+    marked = seen.select("url", "crawl_rank", F.lit(False).alias("_fresh")).unionByName(
+        first_seen.select("url", "crawl_rank", F.lit(True).alias("_fresh"))
+    )
+    per_url = marked.groupBy("url", "crawl_rank").agg(F.max("_fresh").alias("_fresh"))
+    # A URL has at most one row per crawl here, so its window stays short.
+    first_rank = F.max("crawl_rank").over(Window.partitionBy("url"))
+    per_url = per_url.withColumn("_new", F.col("crawl_rank") == first_rank)
+    counts = per_url.groupBy("crawl_rank").agg(
+        F.count("*").alias("urls"),
+        F.count(F.when(F.col("_new"), 1)).alias("new_urls"),
+        F.count(F.when(~F.col("_new") & F.col("_fresh"), 1)).alias("changed_urls"),
+        F.count(F.when(~F.col("_new") & ~F.col("_fresh"), 1)).alias("same_urls"),
+    )
+    out = cat.join(counts, "crawl_rank", "left")
+    return out.select("crawl_id", "crawl_rank", *[
+        F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("urls", "new_urls", "changed_urls", "same_urls")
+    ])
+
+
 def approx_distinct_urls(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Estimated distinct URLs and hosts per crawl among matching captures (HyperLogLog++)."""
     m = matched(spark, base, pattern)

@@ -56,9 +56,16 @@ def stream_merge_corpus(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def incremental_ingest(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Cleaned text added once per new matching URL as the index streams in."""
-    out, ckpt = _stream_dirs(spark, "incremental_ingest")
+def incremental_ingest(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
+                       out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Cleaned text added once per new matching URL as the index streams in.
+
+    Started again with the same ``out_dir`` and ``checkpoint`` (its saved
+    progress), it takes up the captures that have arrived since.
+    """
+    if (out_dir is None) != (checkpoint is None):
+        raise ValueError("give both out_dir and checkpoint, or neither")
+    out, ckpt = (out_dir, checkpoint) if out_dir else _stream_dirs(spark, "incremental_ingest")
     return streams.incremental_ingest(
         stream_of(spark, base, "capture_index"), catalog(spark, base),
         table(spark, base, "archive_members"), corpus_lines(spark, base), pattern, out, ckpt,

@@ -24,13 +24,14 @@ from pampa.sources.archive import (
     range_fetch,
     record_payload,
 )
+from pampa.sources.files import fetch_file_ranges
 from pampa.sources.index import with_range
 
 # A main-text extractor: HTML column in, text column out (null for no text).
 Extractor = Callable[[Column], Column]
 
 
-def fetch_payloads(captures: DataFrame, members: DataFrame, keep: list[str],
+def fetch_payloads(captures: DataFrame, members: DataFrame | str, keep: list[str],
                    extents: DataFrame | None = None, prune_files: int | None = None) -> DataFrame:
     """``keep`` columns plus ``payload`` and ``status`` up to the WARC unwrap.
 
@@ -40,11 +41,17 @@ def fetch_payloads(captures: DataFrame, members: DataFrame, keep: list[str],
     the shared checkpoint folder, as the fetch reads them several times, and spread
     over the cluster when they arrive in few partitions, since decompression and
     extraction follow them.
+
+    ``members`` is the archive member table, or the location of the archive
+    files, from which each range is then read alone.
     """
     work_dir(captures.sparkSession)
     extra = [c for c in ("filename", "first", "last") if c not in keep]
     req = spread(with_range(captures).select(*keep, *extra).checkpoint(eager=True))
-    fetched = range_fetch(req, members, extents, prune_files)
+    if isinstance(members, str):
+        fetched = fetch_file_ranges(req, members).drop("error")
+    else:
+        fetched = range_fetch(req, members, extents, prune_files)
     return record_payload(decode_records(fetched)).drop(*extra)
 
 
@@ -71,7 +78,7 @@ def with_clean_text(df: DataFrame) -> DataFrame:
     return df.withColumn("text", F.when(F.col("status") == OK, F.col("_clean"))).drop("_clean")
 
 
-def capture_outcomes(captures: DataFrame, members: DataFrame,
+def capture_outcomes(captures: DataFrame, members: DataFrame | str,
                      keep: list[str] | None = None, extractor: Extractor = main_text,
                      extents: DataFrame | None = None, prune_files: int | None = None) -> DataFrame:
     """``keep`` columns plus ``status`` and cleaned ``text`` (null unless ``ok``).

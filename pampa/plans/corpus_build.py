@@ -29,7 +29,13 @@ from pampa.sources.archive import (
     OK,
 )
 from pampa.sources.corpus import stored_url_lines
-from pampa.sources.index import catalog_captures, checked_catalog, select_crawl
+from pampa.sources.index import (
+    catalog_captures,
+    checked_catalog,
+    read_catalog_json,
+    read_index_jsonl,
+    select_crawl,
+)
 
 DEFAULT_PATTERN = "*.ar"
 
@@ -66,12 +72,13 @@ def with_written_lines(stored_lines: DataFrame, corpus_dir: str) -> DataFrame:
 RAW_REJECTS = (INVALID_RANGE, FETCH_ERROR, GZIP_ERROR, DECODE_ERROR, MALFORMED_RECORD, NO_TEXT)
 
 
-def raw_corpus(index: DataFrame, catalog: DataFrame, members: DataFrame,
+def raw_corpus(index: DataFrame, catalog: DataFrame, members: DataFrame | str,
                stored_lines: DataFrame, pattern: str = DEFAULT_PATTERN,
                extractor: Extractor = main_text) -> DataFrame:
     """Extracted (uncleaned) page text of pattern-matching captures not yet stored.
 
-    Repeats of an unstored URL within the run all pass.  Returns
+    Repeats of an unstored URL within the run all pass.  ``members`` is the
+    archive member table or the location of the archive files.  Returns
     ``crawl_id, crawl_rank, seq, url, content``.
     """
     pending = skip_stored(matching_captures(index, catalog, pattern), stored_url_set(stored_lines))
@@ -82,7 +89,7 @@ def raw_corpus(index: DataFrame, catalog: DataFrame, members: DataFrame,
     )
 
 
-def clean_outcomes(index: DataFrame, catalog: DataFrame, members: DataFrame,
+def clean_outcomes(index: DataFrame, catalog: DataFrame, members: DataFrame | str,
                    stored_lines: DataFrame, pattern: str = DEFAULT_PATTERN, n: int = 1,
                    crawl: str | None = None, shard: int | None = None,
                    extractor: Extractor = main_text) -> DataFrame:
@@ -147,13 +154,44 @@ def write_jsonl(rows: DataFrame, corpus_dir: str, mode: str = "append") -> None:
     rows.select("crawl_rank", "url", "content").write.mode(mode).partitionBy("crawl_rank").json(corpus_dir)
 
 
+def build_raw_corpus(index: DataFrame, catalog: DataFrame, members: DataFrame | str, stored_lines: DataFrame,
+                     run_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Run a raw build: its rows as a table, then their JSON lines under ``run_dir/corpus``.
+
+    Each page is fetched and extracted once and its text never shuffled.
+    Returns the rows added to those that ``run_dir`` held before.
+    """
+    corpus_dir = os.path.join(run_dir, "corpus")
+    stored = with_written_lines(stored_lines, corpus_dir)
+    written = write_outcomes(raw_corpus(index, catalog, members, stored, pattern), run_dir)
+    write_jsonl(written, corpus_dir)
+    return written.select("crawl_id", "seq", "url", "content")
+
+
+def build_from_files(spark: SparkSession, catalog_path: str, index_paths: list[str] | str, crawl_from_path: str,
+                     archive_uri: str, stored_lines: DataFrame, run_dir: str, pattern: str = DEFAULT_PATTERN,
+                     listed_seq: bool = False) -> DataFrame:
+    """A raw build from the files that a crawl archive publishes.
+
+    These are the catalog (see ``read_catalog_json``), JSON-lines index files
+    (see ``read_index_jsonl``) and the archive files under ``archive_uri``, of
+    which only the indexed ranges are read.  Index lines that are no JSON
+    object are written to ``run_dir/set_aside``.
+    """
+    catalog = read_catalog_json(spark, catalog_path)
+    index = read_index_jsonl(spark, index_paths, crawl_from_path=crawl_from_path, listed_seq=listed_seq)
+    bad = F.col("bad_line").isNotNull()
+    index.where(bad).select("crawl_id", "bad_line").write.mode("append").parquet(os.path.join(run_dir, "set_aside"))
+    return build_raw_corpus(index.where(~bad), catalog, archive_uri, stored_lines, run_dir, pattern)
+
+
 def run_stats(outcomes: DataFrame) -> DataFrame:
     """Captures per crawl and outcome status."""
     return outcomes.groupBy("crawl_id", "status").agg(F.count("*").alias("n"))
 
 
 def build_clean_corpus(spark: SparkSession, index: DataFrame, catalog: DataFrame,
-                       members: DataFrame, stored_lines: DataFrame, run_dir: str,
+                       members: DataFrame | str, stored_lines: DataFrame, run_dir: str,
                        pattern: str = DEFAULT_PATTERN, n: int = 1, crawl: str | None = None,
                        shard: int | None = None) -> dict[str, DataFrame]:
     """Run a clean build: outcomes table, JSONL shards, rejects and counts.

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pampa.operators.dedup import merge_corpus, merge_count
+from pampa.operators.dedup import first_line_per_url, merge_corpus, merge_count
 from pampa.operators.ordering import consecutive_positions
 from pampa.session import qualified
-from pampa.sources.corpus import corpus_quarantine, parse_lines
+from pampa.sources.corpus import corpus_quarantine, parse_lines, read_corpus_files
 
 
 def write_merged(merged: DataFrame, target: str, input_paths: list[str] | None = None) -> None:
     """Write the surviving lines verbatim, each ending with a newline.
 
-    Refuses a target that is one of the input files or folders, since writing
+    The target must be new: nothing that exists is ever deleted.  Refuses a target that is one of the input files or folders, since writing
     it would destroy the input before it is read.
     """
     norm = qualified(merged.sparkSession, target)
@@ -24,7 +24,7 @@ def write_merged(merged: DataFrame, target: str, input_paths: list[str] | None =
         q = qualified(merged.sparkSession, p)
         if norm == q or norm.startswith(q.rstrip("/") + "/") or q.startswith(norm.rstrip("/") + "/"):
             raise ValueError(f"merge target {target!r} overlaps the input {p!r}")
-    merged.select("line").write.mode("overwrite").text(target)
+    merged.select("line").write.text(target)
 
 
 def run_merge(lines: DataFrame, target: str, input_paths: list[str] | None = None) -> dict[str, DataFrame]:
@@ -38,6 +38,22 @@ def run_merge(lines: DataFrame, target: str, input_paths: list[str] | None = Non
     return {"merged": merged, "count": merge_count(lines), "quarantine": corpus_quarantine(lines)}
 
 
+def merge_folder(spark: SparkSession, folder: str, target: str) -> dict[str, DataFrame | int]:
+    """Merge the ``*.jsonl`` files directly in ``folder`` into ``target``, one line per exact URL.
+
+    The folder may be a path or a URI and must exist; its files never change.
+    Returns the ``merged`` rows, their ``count`` and the unusable lines with their
+    reason (``quarantine``).
+    """
+    lines = read_corpus_files(spark, folder, root=folder)
+    parsed = parse_lines(lines)
+    merged = first_line_per_url(parsed.where(F.col("url").isNotNull())).select("url", "path", "line_no", "line")
+    merged = merged.checkpoint(eager=True)
+    write_merged(merged, target, [folder])
+    rejects = parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    return {"merged": merged, "count": merged.count(), "quarantine": rejects}
+
+
 def append_documents(old_lines: DataFrame, new_docs: DataFrame, target: str) -> DataFrame:
     """Append ``{url, content}`` documents after existing lines; return the file's lines.
 

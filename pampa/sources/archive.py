@@ -28,6 +28,7 @@ Arrow-batched pandas UDF); everything after it is JVM expressions.
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import pandas as pd
@@ -36,6 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pampa.functions.text import trim_text
 from pampa.operators.joins import bounded_broadcast
 from pampa.session import ship_package, work_dir
 
@@ -307,3 +309,57 @@ def record_payload(decoded: DataFrame) -> DataFrame:
     df = decoded.withColumn("payload", payload)
     status = F.when(ok & F.col("payload").isNull(), F.lit(MALFORMED_RECORD)).otherwise(F.col("status"))
     return df.withColumn("status", status).drop("record")
+
+
+# ------------------------------------------------------- lost capture indexes
+
+_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+_HEAD = T.StructType([T.StructField("head", T.StringType()), T.StructField("problem", T.StringType())])
+
+
+def _record_head(member: bytes | None) -> tuple[str | None, str | None]:
+    """The WARC and HTTP headers of a compressed record with LF line ends, or the reason there are none."""
+    try:
+        record = gunzip_members(bytes(member or b""))
+    except zlib.error:
+        return None, GZIP_ERROR
+    breaks = [m for _, m in zip(range(2), _BLANK_LINE.finditer(record))]
+    head = record[: breaks[1].start()] if len(breaks) == 2 else record[: breaks[0].end()] if breaks else record
+    return head.decode("utf-8", "replace").replace("\r\n", "\n"), None
+
+
+@F.pandas_udf(_HEAD)
+def _record_heads(members: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_record_head(m) for m in members], columns=["head", "problem"])
+
+
+def _header(block: Column, name: str) -> Column:
+    """The first value of a header in a block of header lines, null when it is missing."""
+    pattern = rf"(?imd)^{name}[ \t]*:(.*)$"
+    return F.when(block.rlike(pattern), trim_text(F.regexp_extract(block, pattern, 1)))
+
+
+def index_members(members: DataFrame) -> DataFrame:
+    """A capture index made from archive members alone: one row per member.
+
+    ``offset`` and ``length`` fetch exactly that member.  ``url``, ``date``,
+    ``http_status`` and ``mime`` come from the record's headers; the body is
+    never interpreted.  A member that is not complete gzip data has the
+    ``problem`` ``gzip_error`` and no header values.
+    """
+    ship_package(members.sparkSession)
+    df = members.select(
+        "filename", F.col("offset").cast("bigint"), F.octet_length("member").cast("bigint").alias("length"),
+        _record_heads("member").alias("_r"),
+    )
+    blocks = F.split("_r.head", "\n\n", 2)
+    df = df.select("*", F.get(blocks, F.lit(0)).alias("_warc"), F.get(blocks, F.lit(1)).alias("_http"))
+    status = F.regexp_extract("_http", r"^[^ \t\n]+[ \t]+([^ \t\n]+)", 1)
+    return df.select(
+        "filename", "offset", "length",
+        _header(F.col("_warc"), "WARC-Target-URI").alias("url"),
+        _header(F.col("_warc"), "WARC-Date").alias("date"),
+        F.nullif(status, F.lit("")).alias("http_status"),
+        F.lower(trim_text(F.substring_index(_header(F.col("_http"), "Content-Type"), ";", 1))).alias("mime"),
+        F.col("_r.problem").alias("problem"),
+    )

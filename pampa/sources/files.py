@@ -2,7 +2,7 @@
 
 When archives are stored as files (``{base_uri}/{filename}``) rather than as a
 member table, each capture's bytes ``first..last`` are read with one ranged
-read.  The reads run in one Arrow-batched Python stage (``mapInPandas``): the
+read.  The reads run in one Arrow-batched Python stage (``mapInArrow``): the
 requests are sorted by file and offset inside each partition, so a task opens
 each file once and reads forward through it, and nothing is shuffled.
 
@@ -16,21 +16,23 @@ without any read.
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from pampa.session import ship_package
-from pampa.sources.archive import FETCH_ERROR, INVALID_RANGE, OK
+from pampa.sources.archive import FETCH_ERROR, INVALID_RANGE, MAX_VALUE_BYTES, OK
 
 # HTTP answers worth asking again: timeout, throttling and server errors.
 RETRY_HTTP_STATUS = (408, 429, 500, 502, 503, 504)
-# Upper bound on the bytes of one output batch handed back to Spark.
+# An output batch is handed back to Spark once it holds this many bytes.
 MAX_BATCH_BYTES = 64 << 20
 
 
@@ -77,7 +79,7 @@ def http_range(url: str, first: int, last: int, timeout_s: float,
         if exc.code in RETRY_HTTP_STATUS:
             raise TransientReadError(f"HTTP {exc.code}") from exc
         raise PermanentReadError(f"HTTP {exc.code}") from exc
-    except (urllib.error.URLError, TimeoutError, ConnectionError) as exc:
+    except (urllib.error.URLError, http.client.HTTPException, TimeoutError, ConnectionError) as exc:
         raise TransientReadError(str(exc)) from exc
     if len(data) != last - first + 1:
         raise PermanentReadError(f"got {len(data)} bytes, asked for {last - first + 1}")
@@ -121,6 +123,8 @@ class FileRanges:
             if "not found" in str(exc).lower() or "no such file" in str(exc).lower():
                 raise PermanentReadError(f"no such file: {filename}") from exc
             raise TransientReadError(str(exc)) from exc
+        except ValueError as exc:
+            raise PermanentReadError(f"not a file name: {filename}") from exc
         self.name = filename
         self.size = self.handle.size()
 
@@ -144,39 +148,40 @@ class FileRanges:
 # ------------------------------------------------------------------ Spark
 
 
-def _reader(base_uri: str, timeout_s: float, attempts: int, backoff_s: float, cols: list[str]):
+def _reader(base_uri: str, timeout_s: float, attempts: int, backoff_s: float):
     is_http = base_uri.startswith(("http://", "https://"))
 
-    def read_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fetch(files: FileRanges | None, name: str | None, first: int | None, last: int | None):
+        if first is None or last is None:
+            return None, INVALID_RANGE, None
+        if name is None:
+            return None, FETCH_ERROR, "no file named"
+        if last - first >= MAX_VALUE_BYTES:
+            return None, FETCH_ERROR, "longer than a binary value can be"
+        if is_http:
+            url = base_uri.rstrip("/") + "/" + urllib.parse.quote(name.lstrip("/"))
+            data, error = retrying(lambda: http_range(url, first, last, timeout_s), attempts, backoff_s)
+        else:
+            data, error = retrying(lambda: files.read(name, first, last), attempts, backoff_s)
+        return data, OK if error is None else FETCH_ERROR, error
+
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = None if is_http else FileRanges(base_uri, timeout_s)
-        out, size = [], 0
         try:
             for batch in batches:
-                raws, statuses, errors = [], [], []
-                for fn, first, last in zip(batch["filename"], batch["first"], batch["last"]):
-                    if pd.isna(first) or pd.isna(last) or fn is None:
-                        raws.append(None)
-                        statuses.append(INVALID_RANGE)
-                        errors.append(None)
-                        continue
-                    first, last = int(first), int(last)
-                    if is_http:
-                        url = base_uri.rstrip("/") + "/" + fn.lstrip("/")
-                        data, err = retrying(lambda: http_range(url, first, last, timeout_s), attempts, backoff_s)
-                    else:
-                        data, err = retrying(lambda: files.read(fn, first, last), attempts, backoff_s)
-                    raws.append(data)
-                    statuses.append(OK if err is None else FETCH_ERROR)
-                    errors.append(err)
-                    size += len(data) if data is not None else 0
-                res = batch[cols].copy()
-                res["raw"], res["status"], res["error"] = raws, statuses, errors
-                out.append(res)
-                if size >= MAX_BATCH_BYTES:
-                    yield pd.concat(out, ignore_index=True)
-                    out, size = [], 0
-            if out:
-                yield pd.concat(out, ignore_index=True)
+                wanted = zip(*(batch.column(c).to_pylist() for c in ("filename", "first", "last")))
+                start, size, rows = 0, 0, []
+                for end, (name, first, last) in enumerate(wanted, 1):
+                    rows.append(fetch(files, name, first, last))
+                    size += len(rows[-1][0] or b"")
+                    if size >= MAX_BATCH_BYTES or end == batch.num_rows:
+                        raw, status, error = zip(*rows)
+                        added = [pa.array(raw, pa.binary()), pa.array(status, pa.string()), pa.array(error, pa.string())]
+                        yield pa.RecordBatch.from_arrays(
+                            [*batch.slice(start, end - start).columns, *added],
+                            names=[*batch.schema.names, "raw", "status", "error"],
+                        )
+                        start, size, rows = end, 0, []
         finally:
             if files is not None:
                 files.close()
@@ -197,7 +202,6 @@ def fetch_file_ranges(requests: DataFrame, base_uri: str, timeout_s: float = 30.
     Spark cannot push filters or prune columns.
     """
     ship_package(requests.sparkSession)
-    cols = requests.columns
     schema = T.StructType(
         [*requests.schema.fields,
          T.StructField("raw", T.BinaryType()),
@@ -205,4 +209,4 @@ def fetch_file_ranges(requests: DataFrame, base_uri: str, timeout_s: float = 30.
          T.StructField("error", T.StringType())]
     )
     ordered = requests.sortWithinPartitions("filename", "first")
-    return ordered.mapInPandas(_reader(base_uri, timeout_s, attempts, backoff_s, cols), schema)
+    return ordered.mapInArrow(_reader(base_uri, timeout_s, attempts, backoff_s), schema)

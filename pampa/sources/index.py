@@ -158,11 +158,13 @@ def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_index_jsonl(spark: SparkSession, paths: list[str] | str, crawl_id: str | None = None,
-                     crawl_from_path: str | None = None, glob: str = "*") -> DataFrame:
+                     crawl_from_path: str | None = None, glob: str = "*",
+                     listed_seq: bool = False) -> DataFrame:
     """Capture index rows from JSON-lines files (plain or gzip-compressed).
 
     Each non-blank line gives one row; ``seq`` numbers a crawl's lines 0, 1, 2
-    ... in file path and line order, which is the listing order.  The crawl
+    ... in file path and line order, which is the listing order, or is each
+    line's own ``seq`` field with ``listed_seq``.  The crawl
     is ``crawl_id`` (upper-cased) or the first group of the regular expression
     ``crawl_from_path`` matched against each file path.  A line that is not a
     JSON object keeps its text in ``bad_line`` and null fields, so it can be
@@ -179,10 +181,13 @@ def read_index_jsonl(spark: SparkSession, paths: list[str] | str, crawl_id: str
         else F.upper(F.regexp_extract("path", crawl_from_path, 1))
     )
     is_obj = F.coalesce(F.schema_of_variant(F.try_parse_json("line")).startswith("OBJECT<"), F.lit(False))
+    schema = INDEX_LINE_SCHEMA + (", seq bigint" if listed_seq else "")
     parsed = lines.select(
         crawl.alias("crawl_id"), "path", "line_no",
-        F.when(is_obj, F.from_json("line", INDEX_LINE_SCHEMA)).alias("j"),
+        F.when(is_obj, F.from_json("line", schema)).alias("j"),
         F.when(~is_obj, F.col("line")).alias("bad_line"),
     )
+    if listed_seq:
+        return parsed.select("crawl_id", "j.*", "bad_line")
     numbered = consecutive_positions(parsed, ["crawl_id"], ["path", "line_no"], "seq")
     return numbered.select("crawl_id", "seq", "j.*", "bad_line")

@@ -8,14 +8,15 @@ which batches are done, so a restart neither loses nor repeats input.  State
 that must span batches (the stored-URL set, URLs already merged) is the
 job's own output, read back at the start of each batch with the current
 batch's folder left out.  Inputs that do not change while a stream runs (the
-archive member index, the URLs stored before it began) are written once and
-read by every batch, so a micro-batch never rescans the whole archive or
+archive member index, the URLs stored before it began) are written once per
+start and read by every batch, so a micro-batch never rescans the whole archive or
 corpus.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 from pampa.operators.dedup import first_line_per_url
 from pampa.operators.outcomes import capture_outcomes
 from pampa.operators.selection import match_pattern, skip_stored
-from pampa.session import exists
 from pampa.sources.archive import OK, member_extents
 from pampa.sources.corpus import merge_inputs, parse_lines, stored_url_lines
 from pampa.sources.index import with_rank
@@ -58,19 +58,16 @@ def read_output(spark: SparkSession, root: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def once(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written to ``path`` the first time, read back from there afterwards.
+def fixed_copy(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written under ``path`` and read back, for inputs that do not change while a stream runs.
 
-    Streams use it for inputs that do not change while they run (the member
-    index of the archives, the URLs stored before the stream began), so each
-    micro-batch and each restart reads a narrow table instead of recomputing
-    it from the full inputs.  A write that did not finish leaves no success
-    marker and is redone.
+    Micro-batches then read a narrow table instead of computing it from the full
+    inputs.  Each start of a stream writes a copy of its own, so that archives
+    and documents added while it was stopped are taken up.
     """
-    spark = df.sparkSession
-    if not exists(spark, os.path.join(path, "_SUCCESS")):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    copy = os.path.join(path, uuid.uuid4().hex[:12])
+    df.write.parquet(copy)
+    return df.sparkSession.read.schema(df.schema).parquet(copy)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, timeout_s: float | None = None) -> None:
@@ -96,7 +93,7 @@ def stream_capture_outcomes(index_stream: DataFrame, members: DataFrame, out_dir
     """Outcome and cleaned text for every arriving capture; late rows included."""
     spark = index_stream.sparkSession
     outcomes_dir = os.path.join(out_dir, "outcomes")
-    extents = once(member_extents(members), os.path.join(out_dir, "member_index"))
+    extents = fixed_copy(member_extents(members), os.path.join(out_dir, "member_index"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = capture_outcomes(batch, members, extents=extents, prune_files=PRUNE_FILES)
@@ -197,8 +194,8 @@ def incremental_ingest(index_stream: DataFrame, catalog: DataFrame, members: Dat
     spark = index_stream.sparkSession
     added_dir = os.path.join(out_dir, "added")
     jsonl_dir = os.path.join(out_dir, "corpus")
-    stored = once(stored_url_lines(stored_lines).distinct(), os.path.join(out_dir, "stored_urls"))
-    extents = once(member_extents(members), os.path.join(out_dir, "member_index"))
+    stored = fixed_copy(stored_url_lines(stored_lines).distinct(), os.path.join(out_dir, "stored_urls"))
+    extents = fixed_copy(member_extents(members), os.path.join(out_dir, "member_index"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         caps = match_pattern(with_rank(batch, catalog, "inner"), pattern)

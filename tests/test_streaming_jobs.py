@@ -152,18 +152,9 @@ def test_incremental_ingest_adds_each_unstored_url_once(spark, tmp_path, split_i
         _replay_last_batch(ckpt)
 
 
-def test_once_reuses_what_it_wrote(spark, tmp_path):
+def test_each_start_copies_its_fixed_inputs_anew(spark, tmp_path):
     path = str(tmp_path / "kept")
-    first = spark.createDataFrame([(1,), (2,)], "x int")
-    second = spark.createDataFrame([(3,)], "x int")
-    assert sorted(r.x for r in streams.once(first, path).collect()) == [1, 2]
-    assert sorted(r.x for r in streams.once(second, path).collect()) == [1, 2]
-
-
-def test_once_redoes_an_unfinished_write(spark, tmp_path):
-    path = str(tmp_path / "kept")
-    spark.createDataFrame([(9,)], "x int").write.parquet(path)
-    os.remove(os.path.join(path, "_SUCCESS"))
-    fresh = spark.createDataFrame([(1,), (2,)], "x int")
-    assert sorted(r.x for r in streams.once(fresh, path).collect()) == [1, 2]
-    assert os.path.exists(os.path.join(path, "_SUCCESS"))
+    first = streams.fixed_copy(spark.createDataFrame([(1,), (2,)], "x int"), path)
+    second = streams.fixed_copy(spark.createDataFrame([(3,)], "x int"), path)
+    assert sorted(r.x for r in first.collect()) == [1, 2]
+    assert [r.x for r in second.collect()] == [3]
