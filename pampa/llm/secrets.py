@@ -28,10 +28,14 @@ MAX_TRAINING_ROWS = 20_000
 TREES, DEPTH, SEED = 20, 6, 17
 MASK = "[secret]"
 
-_CANDIDATE = r"[A-Za-z0-9+/_-]{12,}={0,2}"
-_WITH_DIGIT = r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}+"
+# A whole run of key characters with a digit in it; what follows a "scheme://" starts anew, and "=" ends only a last run.
+_KEY = (r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=:)//)|(?<=://))(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
+        r"(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+# Quotes, brackets and list separators divide a word into items, such as the names and values of JSON.
+_ITEM = r"[^\"'`<>(){}\[\],;|\\]+"
 _CREDENTIAL_WORD = r"(?i)(passw|pwd|secret|token|api_?-?key|credential|auth|private)"
 _ISSUED_KEY = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abp]-[0-9A-Za-z-]{10,}|AIza[0-9A-Za-z_-]{35})$"
+_ADDRESS = r"://|@|^/|/.*/|\.(com|org|net|html?|pdf|png|jpe?g|txt|json)\b"
 # Frequent letter groups of the languages' common words and of file names.
 _WORD_PIECE = (r"(?i)(tion|ment|ing|the|and|ent|ion|for|que|los|las|les|des|der|die|das|sch|ung|ich|est|ver|con|"
                r"por|una|pour|dans|avec|index|image|file|page|user|mail|www|com|html|data|test|version)")
@@ -45,18 +49,27 @@ def _share(part: Column, whole: Column) -> Column:
 def find_candidates(documents: DataFrame, keep: list[str]) -> DataFrame:
     """One row per candidate: ``keep``, ``text_key``, its ``word`` position, ``value`` and the ``FEATURES``.
 
-    A white-space separated word can hold one candidate, its last.  Null and empty
-    texts have none.
+    A white-space separated word has one for every key-like run in it, each with the
+    text since the one before as its lead.  Null and empty texts have none.
     """
-    words = documents.where(F.col("text").rlike(_WITH_DIGIT)).select(
+    words = documents.where(F.col("text").rlike(_KEY)).select(
         *keep, text_key(F.col("text")).alias("text_key"), F.split("text", r"[\x20\x09-\x0D]+").alias("_words"))
-    near = F.transform("_words", lambda w, i: F.when(w.rlike(_WITH_DIGIT), F.struct(
-        i.alias("word"), w.alias("token"),
-        F.concat_ws(" ", F.get("_words", i - 2), F.get("_words", i - 1), F.get("_words", i + 1)).alias("beside"))))
+    near = F.transform("_words", lambda w, i: F.when(w.rlike(_KEY), F.struct(
+        i.alias("word"), F.regexp_extract_all(w, F.lit(_ITEM), F.lit(0)).alias("items"),
+        F.concat_ws(" ", F.get("_words", i - 2), F.get("_words", i - 1), F.get("_words", i + 1)).rlike(_CREDENTIAL_WORD).alias("beside"))))
     found = words.select(*keep, "text_key", F.explode(F.array_compact(near)).alias("c")).select(*keep, "text_key", "c.*")
-    value = F.element_at(F.regexp_extract_all("token", F.lit(f"({_CANDIDATE})")), -1)
-    found = found.withColumn("value", value).where(F.col("value").rlike("[0-9]"))
-    lead = F.split_part(F.col("token"), F.col("value"), F.lit(1))
+    item = F.transform("items", lambda t, i: F.when(t.rlike(_KEY), F.struct(
+        t.alias("item"), F.concat_ws("", F.get("items", i - 2), F.get("items", i - 1)).alias("before"))))
+    found = found.select(*keep, "text_key", "word", "beside", F.explode(F.array_compact(item)).alias("c")).select(
+        *keep, "text_key", "word", "beside", "c.*")
+    # Only short columns are repeated for each candidate, so that a long word full of them stays cheap.
+    pieces = [F.regexp_extract_all("item", F.lit(f"(?s)(.*?)({_KEY})"), F.lit(group)) for group in (1, 2)]
+    found = found.select(*keep, "text_key", "word", "beside", "before", F.col("item").rlike(_ADDRESS).alias("in_path"),
+                         pieces[0].alias("_gaps"), pieces[1].alias("_values"))
+    each = F.transform("_values", lambda v, i: F.struct(
+        v.alias("value"), F.concat(F.when(i == 0, F.col("before")).otherwise(F.get("_values", i - 1)), F.get("_gaps", i)).alias("lead")))
+    found = found.select(*keep, "text_key", "word", "beside", "in_path", F.explode(each).alias("c")).select(
+        *keep, "text_key", "word", "beside", "in_path", "c.*")
     classes = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
     return found.withColumns({
         "length": F.length("value").cast("double"),
@@ -64,10 +77,10 @@ def find_candidates(documents: DataFrame, keep: list[str]) -> DataFrame:
         "digits": _share(F.length(F.regexp_replace("value", "[^0-9]", "")), F.col("value")),
         "distinct_chars": _share(F.size(F.array_distinct(F.split("value", ""))), F.col("value")),
         "dictionary": 1 - _share(F.length(F.regexp_replace("value", _WORD_PIECE, "")), F.col("value")),
-        "in_path": F.col("token").rlike(r"://|@|^/|/.*/|\.(com|org|net|html?|pdf|png|jpe?g|txt|json)\b").cast("double"),
-        "assigned": lead.rlike(r"[=:][\"']?$").cast("double"),
-        "credential_words": F.concat_ws(" ", lead, "beside").rlike(_CREDENTIAL_WORD).cast("double"),
-    })
+        "in_path": F.col("in_path").cast("double"),
+        "assigned": F.col("lead").rlike("[=:]$").cast("double"),
+        "credential_words": (F.col("beside") | F.col("lead").rlike(_CREDENTIAL_WORD)).cast("double"),
+    }).drop("beside", "lead")
 
 
 def self_labelled(candidates: DataFrame) -> DataFrame:
