@@ -1,6 +1,6 @@
 import re
 
-from pampa.llm.licenses import FORMS, LICENCES, PHRASES, scan_licences
+from pampa.llm.licenses import FORMS, LICENCES, PASSAGES, PHRASES, scan_licences, spdx_identifiers
 from tests.llm.odd_documents import frame, generated
 from tests.llm.test_decontamination import words
 
@@ -34,3 +34,56 @@ def test_notices(spark):
     for _, _, names in LICENCES:
         re.compile(names)
     assert scan_licences(docs.limit(0)).count() == 0
+
+
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the distribution. """
+NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived
+from this software without specific prior written permission. """
+AS_IS = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+FSF = "as published by the Free Software Foundation"
+GRANT = "Permission is hereby granted, free of charge, to any person"
+FILES = "obtaining a copy of this software and associated documentation files (the \"Software\"), to deal"
+FEE = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+STANDARD = {
+    BSD + AS_IS: "bsd-2-clause",
+    BSD + "3. " + NAMES + AS_IS: "bsd-3-clause",
+    BSD + "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the organization. 4. " + NAMES + AS_IS: "bsd-4-clause",
+    f"{GRANT} {FILES} in the Software without restriction, including": "mit",
+    f"{GRANT} {FILES} with the Software without restriction, including": "ncsa",
+    f"{GRANT} or organization obtaining a copy of the software and accompanying documentation": "bsl-1.0",
+    f"{FEE}, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+    f"{FEE}. THE SOFTWARE IS PROVIDED \"AS IS\" AND": "0bsd",
+    f"modify it under the terms of the GNU General Public License {FSF}, either version 3 of the License, or": "gpl-3.0",
+    f"modify it under the terms of the GNU General Public License {FSF}; either version 2 of the License, or": "gpl-2.0",
+    f"modify it under the terms of the GNU General Public License version 2 {FSF}.": "gpl-2.0",
+    f"under the terms of the GNU Lesser General Public License {FSF}; either version 2.1 of the License, or": "lgpl-2.1",
+    f"under the terms of the GNU Lesser General Public License {FSF}, either version 3 of the License, or": "lgpl-3.0",
+    f"under the terms of the GNU Affero General Public License {FSF}, either version 3 of the License, or": "agpl-3.0",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy": "mpl-2.0",
+    "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\")": "mpl-1.1",
+    "Eclipse Public License - v 2.0": "epl-2.0",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, and": "zlib",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa-4.0",
+    "Released under GPLv3.": "gpl-3.0",
+}
+
+
+def test_standard_headers_and_texts(spark):
+    spdx = {f"// SPDX-License-Identifier: {i.upper()}{end}": label for i, label in spdx_identifiers().items() for end in ("", "-or-later", " */")}
+    cases = STANDARD | spdx
+    docs, _ = frame(spark, list(cases))
+    got = {r["text"]: [n["label"] for n in r["notices"]] for r in scan_licences(docs).collect()}
+    assert {t: got[t] for t in cases} == {t: [label] for t, label in cases.items()}
+
+
+def test_every_passage_is_found(spark):
+    # A passage without regular expression syntax is a text that it matches.
+    plain = {passage: label for label, _, passage in PASSAGES if re.fullmatch("[a-z0-9 ]+", passage)}
+    docs, _ = frame(spark, list(plain))
+    got = {r["text"]: [n["label"] for n in r["notices"]] for r in scan_licences(docs).collect()}
+    assert {t: got[t] for t in plain} == {t: [label] for t, label in plain.items()}
