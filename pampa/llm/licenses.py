@@ -186,9 +186,8 @@ PASSAGES = [
 _DETECTION = "array<struct<start:int,neg_end:int,priority:int,label:string,sure:double>>"
 
 
-# What a text must hold for any rule to match: the passages' keywords, or words of a notice form.
-_GATE = " (?:licen[cs]ed? |spdx |released under |distributed under |available under |" + "|".join(
-    sorted({keyword for _, keyword, _ in PASSAGES})) + ")"
+# What a text must hold for any rule to match: the longer side of a notice form around its name, or a passage's keyword.
+_GATE = "|".join([max(f" {form}".split("({name})"), key=len) for form, _ in FORMS] + sorted({f" {keyword}" for _, keyword, _ in PASSAGES}))
 
 
 def spdx_identifiers() -> dict[str, str]:

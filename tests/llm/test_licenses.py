@@ -87,3 +87,16 @@ def test_every_passage_is_found(spark):
     docs, _ = frame(spark, list(plain))
     got = {r["text"]: [n["label"] for n in r["notices"]] for r in scan_licences(docs).collect()}
     assert {t: got[t] for t in plain} == {t: [label] for t, label in plain.items()}
+
+
+def test_every_notice_form_is_enough_alone(spark):
+    cases = {
+        "Permission is granted under the MIT terms.": ["mit"],
+        "Permission is granted under CC BY 4.0.": ["cc-by-4.0"],
+        "Available under the MIT terms.": ["mit"],
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "The MIT licence": ["mit"],
+    }
+    docs, _ = frame(spark, list(cases))
+    got = {r["text"]: [n["label"] for n in r["notices"]] for r in scan_licences(docs).collect()}
+    assert {t: got[t] for t in cases} == cases
