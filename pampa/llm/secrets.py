@@ -3,12 +3,13 @@
 Any long run of key-like characters with a digit in it is a candidate.  Its
 features are its length, how often its characters change class, how much of it
 common word pieces cover, whether it is part of a path or address, and whether
-the words beside it speak of credentials.  A random forest trained on labelled
+the words beside it (1) or its own name (2) speak of credentials.  A random forest trained on labelled
 findings turns them into the probability that the candidate is a secret.
 
 When no labelled findings are given, candidates whose form alone settles the
 matter label themselves: issued keys and values assigned to a credential's name
-are secrets; addresses, file names and dates are not.
+are secrets, also within addresses; other addresses, file names and dates are not,
+unless they look like a key and stand beside such words.
 """
 
 from __future__ import annotations
@@ -33,9 +34,15 @@ _KEY = (r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=:)//)|(?<=://))(?=[A-Za-z+/_-]*+[0-9])[A
         r"(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 # Quotes, brackets and list separators divide a word into items, such as the names and values of JSON.
 _ITEM = r"[^\"'`<>(){}\[\],;|\\]+"
-_CREDENTIAL_WORD = r"(?i)(passw|pwd|secret|token|api_?-?key|credential|auth|private)"
+_CREDENTIAL_WORD = r"(?i)(passw|pwd|secret|token|api_?-?key|credential|auth(?!ors?(?![a-z]))|private)"
 _ISSUED_KEY = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abp]-[0-9A-Za-z-]{10,}|AIza[0-9A-Za-z_-]{35})$"
-_ADDRESS = r"://|@|^/|/.*/|\.(com|org|net|html?|pdf|png|jpe?g|txt|json)\b"
+# Its own name, as in "access_token=", ends a value's lead.
+_CREDENTIAL_NAME = _CREDENTIAL_WORD + "[A-Za-z0-9_-]*[=:]+$"
+# The password, or else the only name, before the host of an address.
+_LOGIN = r"://(?:[^/?#@:]*+:)?([^/?#@]*+)@"
+# Parts of a path are words; those of a key that happens to hold slashes mix their letters.
+_PART = r"(?:[a-z0-9._~-]*+(?:[A-Z][a-z0-9._~-]++)*+|[A-Z0-9._-]++)"
+_ADDRESS = rf"://|@[A-Za-z0-9]|(?:^|[=:])(?=/|[^/]*+/[^/]*+/)(?:{_PART}/)++{_PART}[.:!?]*$|\.(com|org|net|html?|pdf|png|jpe?g|txt|json)\b"
 # Frequent letter groups of the languages' common words and of file names.
 _WORD_PIECE = (r"(?i)(tion|ment|ing|the|and|ent|ion|for|que|los|las|les|des|der|die|das|sch|ung|ich|est|ver|con|"
                r"por|una|pour|dans|avec|index|image|file|page|user|mail|www|com|html|data|test|version)")
@@ -65,9 +72,9 @@ def find_candidates(documents: DataFrame, keep: list[str]) -> DataFrame:
     # Only short columns are repeated for each candidate, so that a long word full of them stays cheap.
     pieces = [F.regexp_extract_all("item", F.lit(f"(?s)(.*?)({_KEY})"), F.lit(group)) for group in (1, 2)]
     found = found.select(*keep, "text_key", "word", "beside", "before", F.col("item").rlike(_ADDRESS).alias("in_path"),
-                         pieces[0].alias("_gaps"), pieces[1].alias("_values"))
+                         F.regexp_extract("item", _LOGIN, 1).alias("_login"), pieces[0].alias("_gaps"), pieces[1].alias("_values"))
     each = F.transform("_values", lambda v, i: F.struct(
-        v.alias("value"), F.concat(F.when(i == 0, F.col("before")).otherwise(F.get("_values", i - 1)), F.get("_gaps", i)).alias("lead")))
+        v.alias("value"), F.contains("_login", v).alias("login"), F.concat(F.when(i == 0, F.col("before")).otherwise(F.get("_values", i - 1)), F.get("_gaps", i)).alias("lead")))
     found = found.select(*keep, "text_key", "word", "beside", "in_path", F.explode(each).alias("c")).select(
         *keep, "text_key", "word", "beside", "in_path", "c.*")
     classes = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
@@ -79,16 +86,19 @@ def find_candidates(documents: DataFrame, keep: list[str]) -> DataFrame:
         "dictionary": 1 - _share(F.length(F.regexp_replace("value", _WORD_PIECE, "")), F.col("value")),
         "in_path": F.col("in_path").cast("double"),
         "assigned": F.col("lead").rlike("[=:]$").cast("double"),
-        "credential_words": (F.col("beside") | F.col("lead").rlike(_CREDENTIAL_WORD)).cast("double"),
-    }).drop("beside", "lead")
+        "credential_words": F.when(F.col("login") | F.col("lead").rlike(_CREDENTIAL_NAME), 2.0).otherwise(
+            (F.col("beside") | F.col("lead").rlike(_CREDENTIAL_WORD)).cast("double")),
+    }).drop("beside", "lead", "login")
 
 
 def self_labelled(candidates: DataFrame) -> DataFrame:
     """The candidates whose form settles their ``label``: 1 for a secret, 0 for none."""
-    secret = F.col("value").rlike(_ISSUED_KEY) | (
-        (F.col("credential_words") > 0) & (F.col("in_path") == 0) & (F.col("digits") > 0.15) & (F.col("dictionary") < 0.5))
-    harmless = (F.col("in_path") > 0) | (F.col("dictionary") > 0.6) | F.col("value").rlike(r"^[0-9]{1,4}([-/_][0-9]{1,4})+$") | (
+    words = F.col("credential_words")
+    key_like = (F.col("digits") > 0.15) & (F.col("dictionary") < 0.5)
+    secret = F.col("value").rlike(_ISSUED_KEY) | (key_like & ((words == 2) | ((words > 0) & (F.col("in_path") == 0))))
+    plain = (F.col("in_path") > 0) | (F.col("dictionary") > 0.6) | F.col("value").rlike(r"^[0-9]{1,4}([-/_][0-9]{1,4})+$") | (
         F.col("value").rlike(r"^[+0-9-]+$"))
+    harmless = plain & ((words == 0) | ((words == 1) & ~key_like))
     return candidates.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where(F.col("label").isNotNull())
 
 
