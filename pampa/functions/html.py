@@ -1,4 +1,4 @@
-"""Main-text extraction from HTML as Spark Column expressions.
+"""Main-text extraction from HTML.
 
 The extractor is a heuristic in the spirit of shallow-text-feature boilerplate
 detection (Kohlschuetter et al., "Boilerplate Detection using Shallow Text
@@ -11,13 +11,18 @@ and drops blocks dominated by link text.
 2. Keep the first ``article`` element, else the first ``main``, else all.
 3. Split into blocks at every opening or closing block-level tag.
 4. Delete other tags in each block, collapse white space, trim; drop empty
-   blocks and blocks where text inside ``a`` elements is more than half.
+   blocks and blocks where text inside ``a`` elements is more than half.  A link
+   ends with its block at the latest.
 5. Join blocks with ``\\n`` and decode character references once.
 
-Tags match case-insensitively and an element without an end tag runs to the
-end of the page.  Steps 1-4 are JVM regular expressions and higher-order array
-functions, so whole pages never leave the JVM; only the extracted text goes
-through one Arrow-batched Python step for reference decoding.
+Tag names match as a whole and in any case: ``article-teaser`` is no
+``article``.  An element ends at the end tag that belongs to it, so elements
+may nest; tags inside comments and scripts don't count.  An element without an
+end tag runs to the end of the page.
+
+Regular expressions can't pair nested tags, and Spark has no function that
+does, so a page is scanned in Python, in Arrow batches.  The scan goes forward
+only: its time grows with the length of the page, whatever the page holds.
 """
 
 from __future__ import annotations
@@ -31,33 +36,39 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pampa.functions.text import WS_CLASS, let, replace_before_last
 from pampa.session import ship_package
 
-# A tag name ends here; "footer-card" is another element than "footer".
+BOILERPLATE_TAGS = ("script", "style", "head", "nav", "aside", "footer")
+# Elements whose content is no markup.
+RAW_TAGS = ("script", "style")
+BLOCK_TAGS = frozenset(
+    "p div br h1 h2 h3 h4 h5 h6 li tr td th section blockquote pre".split()
+)
+
+# A tag name ends before white space, "/" or ">".
 _NAME_END = r"(?=[\x09-\x0D\x20/>])"
 
-BOILERPLATE_TAGS = ("script", "style", "head", "nav", "aside", "footer")
-BLOCK_TAGS = ("p", "div", "br", "h[1-6]", "li", "tr", "td", "th", "section", "blockquote", "pre")
 
-_REMOVE_RE = (
-    r"(?is)<!--.*?(?:-->|$)|<(" + "|".join(BOILERPLATE_TAGS) + r")" + _NAME_END + r"[^>]*>.*?(?:</\1\s*>|$)"
-)
-_ARTICLE_RE = r"(?is)<article" + _NAME_END + r"[^>]*>(.*?)(?:</article\s*>|$)"
-_MAIN_RE = r"(?is)<main" + _NAME_END + r"[^>]*>(.*?)(?:</main\s*>|$)"
-_BLOCK_SPLIT_RE = r"(?i)</?(?:" + "|".join(BLOCK_TAGS) + r")" + _NAME_END + r"[^>]*>"
+def _tags(*names: str) -> re.Pattern:
+    """Finds a comment's start, or the start of a tag of one of the elements (groups: slash, name)."""
+    return re.compile(rf"<!--|<(/?)({'|'.join(names)}){_NAME_END}", re.IGNORECASE | re.ASCII)
+
+
+_BOILERPLATE = _tags(*BOILERPLATE_TAGS)
+# What matters inside an element: its own tags, and what can hide them.
+_INSIDE = {name: _tags(name, *RAW_TAGS) for name in ("head", "nav", "aside", "footer", "article", "main")}
+_RAW_END = {name: re.compile(rf"</{name}{_NAME_END}", re.IGNORECASE | re.ASCII) for name in RAW_TAGS}
 # A tag starts with a letter, "/", "!" or "?" right after "<"; "a < b" is prose.
-_TAG_RE = r"<(?:/?[A-Za-z][^>]*|[!?][^>]*)>"
-_LINK_RE = r"(?is)<a\b[^>]*>(.*?)(?:</a\s*>|$)"
+_ANY_TAG = re.compile(r"<(?:(/?)([A-Za-z][^\x09-\x0D\x20/>]*)|[!?])")
 
 # Character references: "&name;" (HTML5 names), "&#123;" and "&#x7B;".
-_REF_PY = re.compile(r"&(#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);")
+_REFERENCE = re.compile(r"&(#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);")
 # HTML5 named references from Python's standard library, "amp" -> "&" (only
 # the forms that end in ";").
 _NAMED = {k[:-1]: v for k, v in html.entities.html5.items() if k.endswith(";")}
 
 
-def _replace_ref(m: re.Match) -> str:
+def _replace_reference(m: re.Match) -> str:
     ref = m.group(1)
     if ref[0] == "#":
         hexa = ref[1] in "xX"
@@ -71,151 +82,126 @@ def _replace_ref(m: re.Match) -> str:
     return _NAMED.get(ref, m.group(0))
 
 
-def decode_refs(text: str | None) -> str | None:
+def decode_references(text: str) -> str:
     """Decode character references once; unknown or out-of-range ones stay."""
-    if text is None or "&" not in text:
-        return text
-    return _REF_PY.sub(_replace_ref, text)
+    return _REFERENCE.sub(_replace_reference, text) if "&" in text else text
+
+
+def _after(page: str, end: str, start: int) -> int:
+    """The position behind the next ``end``, or the end of the page."""
+    at = page.find(end, start)
+    return len(page) if at < 0 else at + len(end)
+
+
+def _element_end(page: str, name: str, start: int) -> tuple[int, int]:
+    """Where the content of an element that begins at ``start`` ends, and where its end tag does."""
+    if name in RAW_TAGS:
+        m = _RAW_END[name].search(page, start)
+        return (m.start(), _after(page, ">", m.end())) if m else (len(page), len(page))
+    depth = 1
+    while m := _INSIDE[name].search(page, start):
+        if m.group(2) is None:
+            start = _after(page, "-->", m.end())
+            continue
+        start = _after(page, ">", m.end())
+        found = m.group(2).lower()
+        if found == name:
+            depth += -1 if m.group(1) else 1
+            if depth == 0:
+                return m.start(), start
+        elif not m.group(1):
+            start = _element_end(page, found, start)[1]
+    return len(page), len(page)
+
+
+def without_boilerplate(page: str) -> str:
+    """``page`` without comments and boilerplate elements."""
+    kept, start, at = [], 0, 0
+    while m := _BOILERPLATE.search(page, at):
+        if m.group(2) is None:
+            end = _after(page, "-->", m.end())
+        elif m.group(1):
+            at = m.end()  # an end tag of no open element
+            continue
+        elif (opened := page.find(">", m.end())) < 0:
+            # No later tag is complete; a comment can still begin.
+            comment = page.find("<!--", m.end())
+            return "".join([*kept, page[start:comment if comment >= 0 else len(page)]])
+        else:
+            end = _element_end(page, m.group(2).lower(), opened + 1)[1]
+        kept.append(page[start:m.start()])
+        start = at = end
+    return "".join([*kept, page[start:]])
+
+
+def main_element(page: str) -> str:
+    """The content of the first ``article`` element, else of the first ``main``, else all of ``page``."""
+    for name in ("article", "main"):
+        at = 0
+        while m := _INSIDE[name].search(page, at):
+            at = m.end()
+            if m.group(2) is not None and m.group(2).lower() == name and not m.group(1):
+                opened = page.find(">", m.end())
+                if opened < 0:
+                    break
+                return page[opened + 1:_element_end(page, name, opened + 1)[0]]
+    return page
+
+
+def _squash(pieces: list[str]) -> str:
+    """The pieces in one, with one space for each run of white space and none at the ends."""
+    return " ".join("".join(pieces).split())
+
+
+def text_blocks(page: str) -> list[str]:
+    """The texts of the blocks that are neither empty nor mostly links."""
+    blocks, text, links, in_link, at = [], [], [], False, 0
+
+    def add(piece: str) -> None:
+        text.append(piece)
+        if in_link:
+            links.append(piece)
+
+    def finish() -> None:
+        block = _squash(text)
+        if block and 2 * len(_squash(links)) <= len(block):
+            blocks.append(block)
+        text.clear()
+        links.clear()
+
+    while m := _ANY_TAG.search(page, at):
+        end = page.find(">", m.end())
+        if end < 0:
+            break
+        add(page[at:m.start()])
+        at = end + 1
+        name = (m.group(2) or "").lower()
+        if name in BLOCK_TAGS:
+            finish()
+            in_link = False
+        elif name == "a":
+            in_link = not m.group(1)
+    add(page[at:])
+    finish()
+    return blocks
+
+
+def extract_text(page: str | None) -> str | None:
+    """Main text of one page, or None when nothing is left."""
+    if page is None:
+        return None
+    blocks = text_blocks(main_element(without_boilerplate(page)))
+    return decode_references("\n".join(blocks)) or None
 
 
 @F.pandas_udf(StringType())
-def _decode_refs_batch(texts: pd.Series) -> pd.Series:
-    return texts.map(decode_refs)
-
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _extract_texts(pages: pd.Series) -> pd.Series:
+    return pages.map(extract_text)
 
 
-def _squash(c: Column) -> Column:
-    """Delete tags, collapse white space to one space and trim."""
-    no_tags = replace_before_last(c, ">", _TAG_RE, "")
-    collapsed = F.regexp_replace(no_tags, WS_CLASS + "+", " ")
-    return F.regexp_replace(collapsed, "^ | $", "")
-
-
-def decode_entities(c: Column | str) -> Column:
-    """Decode named, decimal and hex character references once.
-
-    This is the one step of extraction that runs in Python: Spark has no
-    replace-with-callback, and a lookup in a map of 2,000 names inside an
-    array transform is interpreted per piece, three times slower than one
-    Arrow batch through ``re.sub``.  It only sees the extracted main text,
-    never whole pages.
-    """
+def main_text(html_col: Column | str) -> Column:
+    """Main text of an HTML page, or null when nothing is left."""
     spark = SparkSession.getActiveSession()
     if spark is not None:
         ship_package(spark)
-    return _decode_refs_batch(_col(c))
-
-
-def _main_body(cleaned: Column) -> Column:
-    """The first ``article`` element, else the first ``main``, else everything.
-
-    An opening tag ends with ``>``, so whether one exists is tested on the text
-    up to the last ``>`` only: the same answer, without rescanning a tail of
-    unclosed openings.
-    """
-    closed = F.substring(
-        cleaned, F.lit(1), F.char_length(cleaned) - F.char_length(F.substring_index(cleaned, ">", -1))
-    )
-    return (
-        F.when(closed.rlike(r"(?i)<article\b[^>]*>"), F.regexp_extract(cleaned, _ARTICLE_RE, 1))
-        .when(closed.rlike(r"(?i)<main\b[^>]*>"), F.regexp_extract(cleaned, _MAIN_RE, 1))
-        .otherwise(cleaned)
-    )
-
-
-def split_blocks(body: Column) -> Column:
-    """``body`` split at block-level tags.
-
-    Every split point ends with ``>``, so only the text up to the last ``>``
-    is split and the rest is glued to the final block: the same blocks as
-    splitting the whole text, without rescanning a tail of unclosed tags from
-    each ``<``.  Each step binds its inputs once (see ``let``).
-    """
-    def with_tail(b: Column) -> Column:
-        return F.struct(b.alias("b"), F.substring_index(b, ">", -1).alias("tail"))
-
-    def with_parts(s: Column) -> Column:
-        head = F.substring(s["b"], F.lit(1), F.char_length(s["b"]) - F.char_length(s["tail"]))
-        return F.struct(s["b"].alias("b"), s["tail"].alias("tail"), F.split(head, _BLOCK_SPLIT_RE, -1).alias("parts"))
-
-    def glued(s: Column) -> Column:
-        parts = s["parts"]
-        joined = F.concat(
-            F.slice(parts, F.lit(1), F.size(parts) - 1),
-            F.array(F.concat(F.element_at(parts, -1), s["tail"])),
-        )
-        return F.when(F.instr(s["b"], ">") == 0, F.array(s["b"])).otherwise(joined)
-
-    return let(let(let(body, with_tail), with_parts), glued)
-
-
-# Two noncharacters appended to the text before its last ``>``: if a removal
-# swallows them, it ran to the end of the page.
-_END_MARK = "\uffff\ufffe"
-_COMMENT_RE = r"(?s)<!--.*?(?:-->|$)"
-
-
-def remove_boilerplate(html: Column) -> Column:
-    """Delete comments and boilerplate elements (step 1 of main text).
-
-    An element needs a ``>`` to open, so elements are searched for only in
-    the text up to the last ``>``, with an end mark appended: if a removal
-    (an unclosed element or comment) swallows the mark, it would have run to
-    the end of the page, and the rest goes too; otherwise the rest can only
-    hold comments.  This gives the same text as one pass over the page (up to
-    a final line break, which later trimming drops), but a tail of unclosed
-    ``<nav`` or ``<script`` openings is no longer rescanned from each one.
-    """
-    def with_parts(x: Column) -> Column:
-        tail = F.substring_index(x, ">", -1)
-        head = F.substring(x, F.lit(1), F.char_length(x) - F.char_length(tail))
-        marked = F.regexp_replace(F.concat(head, F.lit(_END_MARK)), _REMOVE_RE, "")
-        return F.struct(tail.alias("tail"), marked.alias("marked"))
-
-    def finish(s: Column) -> Column:
-        marked = s["marked"]
-        kept = F.substring(marked, F.lit(1), F.char_length(marked) - len(_END_MARK))
-        rest = F.regexp_replace(s["tail"], _COMMENT_RE, "")
-        return F.when(marked.endswith(_END_MARK), F.concat(kept, rest)).otherwise(marked)
-
-    return let(let(html, with_parts), finish)
-
-
-def link_text(block: Column) -> Column:
-    """The texts inside the ``a`` elements of a block, concatenated.
-
-    Like ``remove_boilerplate``, links are searched for only up to the last
-    ``>`` with an end mark appended; a link that runs to the end of the block
-    swallows the mark, and the rest of the block is its text.
-    """
-    def with_parts(x: Column) -> Column:
-        tail = F.substring_index(x, ">", -1)
-        head = F.substring(x, F.lit(1), F.char_length(x) - F.char_length(tail))
-        found = F.regexp_extract_all(F.concat(head, F.lit(_END_MARK)), F.lit(_LINK_RE), F.lit(1))
-        return F.struct(tail.alias("tail"), F.array_join(found, "").alias("found"))
-
-    def finish(s: Column) -> Column:
-        found = s["found"]
-        cut = F.substring(found, F.lit(1), F.char_length(found) - len(_END_MARK))
-        return F.when(found.endswith(_END_MARK), F.concat(cut, s["tail"])).otherwise(found)
-
-    return let(let(block, with_parts), finish)
-
-
-def main_text(html_col: Column | str) -> Column:
-    """Main text of an HTML page, or null when nothing is left."""
-    h = _col(html_col)
-    body = let(remove_boilerplate(h), _main_body)
-    blocks = split_blocks(body)
-
-    def block_struct(b: Column) -> Column:
-        return F.struct(_squash(b).alias("t"), F.char_length(_squash(link_text(b))).alias("n"))
-
-    measured = F.transform(blocks, block_struct)
-    kept = F.filter(measured, lambda s: (s["t"] != "") & (s["n"] * 2 <= F.char_length(s["t"])))
-    joined = F.array_join(F.transform(kept, lambda s: s["t"]), "\n")
-    decoded = decode_entities(joined)
-    return F.when(decoded != "", decoded)
+    return _extract_texts(F.col(html_col) if isinstance(html_col, str) else html_col)

@@ -48,48 +48,99 @@ def clean_text(s):
 
 # ---------------------------------------------------------------- main text
 
+BLOCKS = "p div br h1 h2 h3 h4 h5 h6 li tr td th section blockquote pre".split()
+
+
 def _decode_refs(s):
-    def rep(m):
-        ref = m.group(1)
-        if ref.startswith("#"):
-            try:
-                cp = int(ref[2:], 16) if ref[1:2] in "xX" and len(ref) > 2 and ref[1] in "xX" else int(ref[1:])
-            except ValueError:
-                return m.group(0)
-            if 0 < cp <= 0x10FFFF and not 0xD800 <= cp <= 0xDFFF:
-                return chr(cp)
-            return m.group(0)
-        v = html.entities.html5.get(ref + ";")
-        return v if v is not None else m.group(0)
-
-    return re.sub(r"&(#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);", rep, s)
-
-
-def _squash(s):
-    s = re.sub(r"<(?:/?[A-Za-z][^>]*|[!?][^>]*)>", "", s)
-    s = re.sub(WS_RE + "+", " ", s)
-    return s.strip(" ")
+    """Each "&...;" whose inside names a character becomes that character."""
+    head, *rest = s.split("&")
+    for piece in rest:
+        ref, semicolon, tail = piece.partition(";")
+        char = html.entities.html5.get(ref + ";") if ref.isascii() and ref.isalnum() else None
+        digits, base, allowed = ref[1:], 10, "0123456789"
+        if ref[:2] in ("#x", "#X"):
+            digits, base, allowed = ref[2:], 16, "0123456789abcdefABCDEF"
+        if ref[:1] == "#" and digits and not digits.strip(allowed):
+            code = int(digits, base)
+            char = chr(code) if 0 < code <= 0x10FFFF and not 0xD800 <= code <= 0xDFFF else None
+        head += char + tail if semicolon and char else "&" + piece
+    return head
+
+
+def _html_tokens(page):
+    """Texts as (None, text, False) and tags as (name, "", whether it closes); comments are gone, scripts stay whole."""
+    out, i, raw = [], 0, None
+    while i < len(page):
+        end = page.find(">", i)
+        if raw:  # inside a script or style only its own end tag counts
+            here = page[i:].lower()
+            if here.startswith("</" + raw) and here[len(raw) + 2:][:1] in tuple("\t\n\v\f\r />"):
+                raw = None
+            else:
+                i += 1
+                continue
+        if page.startswith("<!--", i):
+            close = page.find("-->", i + 4)
+            i = close + 3 if close >= 0 else len(page)
+            continue
+        inside = page[i + 1:end] if page[i] == "<" and end >= 0 else ""
+        name = inside.removeprefix("/")
+        if name[:1].isascii() and name[:1].isalpha() or inside[:1] in ("!", "?"):
+            for stop in "\t\n\v\f\r />":
+                name = name.split(stop)[0]
+            out.append((name.lower(), "", inside[0] == "/"))
+            raw = name.lower() if name.lower() in ("script", "style") and inside[0] != "/" else None
+            i = end + 1
+        else:
+            out.append((None, page[i], False))
+            i += 1
+    return out
+
 
+def _element(tokens, start):
+    """The place of the end tag of the element that opens at ``start``."""
+    name, depth = tokens[start][0], 0
+    for i in range(start, len(tokens)):
+        if tokens[i][0] == name:
+            depth += -1 if tokens[i][2] else 1
+            if depth == 0:
+                return i
+    return len(tokens)
 
-def main_text(h):
-    if h is None:
+
+def _squash(chars):
+    s = "".join(" " if c in WS else c for c in chars)
+    return " ".join(word for word in s.split(" ") if word)
+
+
+def main_text(page):
+    if page is None:
         return None
-    h = re.sub(r"<!--.*?(?:-->|$)|<(script|style|head|nav|aside|footer)\b[^>]*>.*?(?:</\1\s*>|$)",
-               "", h, flags=re.S | re.I)
-    for tag in ("article", "main"):
-        if re.search(rf"<{tag}\b[^>]*>", h, flags=re.I):
-            h = re.search(rf"<{tag}\b[^>]*>(.*?)(?:</{tag}\s*>|$)", h, flags=re.S | re.I).group(1)
+    tokens, kept, i = _html_tokens(page), [], 0
+    while i < len(tokens):
+        if tokens[i][0] in ("script", "style", "head", "nav", "aside", "footer") and not tokens[i][2]:
+            i = _element(tokens, i) + 1
+        else:
+            kept.append(tokens[i])
+            i += 1
+    for wanted in ("article", "main"):
+        places = [i for i, (name, _, closes) in enumerate(kept) if name == wanted and not closes]
+        if places:
+            kept = kept[places[0] + 1:_element(kept, places[0])]
             break
-    blocks = re.split(r"</?(?:p|div|br|h[1-6]|li|tr|td|th|section|blockquote|pre)\b[^>]*>", h, flags=re.I)
-    kept = []
-    for b in blocks:
-        t = _squash(b)
-        links = "".join(re.findall(r"<a\b[^>]*>(.*?)(?:</a\s*>|$)", b, flags=re.S | re.I))
-        n = len(_squash(links))
-        if t and n * 2 <= len(t):
-            kept.append(t)
-    out = _decode_refs("\n".join(kept))
-    return out or None
+    blocks, linked = [([], [])], False
+    for name, char, closes in kept:
+        if name in BLOCKS:
+            blocks.append(([], []))
+            linked = False
+        elif name == "a":
+            linked = not closes
+        elif name is None:
+            blocks[-1][0].append(char)
+            if linked:
+                blocks[-1][1].append(char)
+    texts = [(_squash(text), _squash(links)) for text, links in blocks]
+    return _decode_refs("\n".join(t for t, n in texts if t and len(n) * 2 <= len(t))) or None
 
 
 # ---------------------------------------------------------------- ranges and archive
@@ -175,16 +226,23 @@ def capture_outcomes(base):
 
 # ---------------------------------------------------------------- URLs
 
-URL_RE = re.compile(r"^[^:/?#]+://(?:[^/?#]*@)?([^/?#:]+)(?::[^/?#]*)?([^?#]*)(\?[^#]*)?", re.S)
+def _before(text, stops):
+    """``text`` up to the first of the characters ``stops``, and the rest."""
+    at = min([text.index(c) for c in stops if c in text], default=len(text))
+    return text[:at], text[at:]
 
 
 def host_and_key(url):
-    m = URL_RE.match(url) if url is not None else None
-    if not m:
+    scheme, found, rest = (url or "").partition("://")
+    if not found or not scheme or any(c in scheme for c in ":/?#"):
         return None, None
-    host = m.group(1).lower()
-    hnw = host[4:] if host.startswith("www.") else host
-    return host, hnw + (m.group(2) or "/") + (m.group(3) or "")
+    authority, rest = _before(rest, "/?#")
+    host = authority.rpartition("@")[2].partition(":")[0].lower()
+    if not host:
+        return None, None
+    path, rest = _before(rest, "?#")
+    query = _before(rest, "#")[0]
+    return host, host.removeprefix("www.") + (path or "/") + query
 
 
 def norm_pattern(p):

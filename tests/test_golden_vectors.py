@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pampa.functions import text as T
-from pampa.functions.html import main_text
+from pampa.functions.html import decode_references, extract_text, main_text
 from pampa.functions.urls import match_key, pattern_filter, url_host, validate_patterns
 from pampa.sources.archive import warc_payload
 from pampa.sources.index import range_requests
+from tests import brute
 
 CLEAN = [
     ('a<script type="x">1\n2</script>b', "ab"),
@@ -179,8 +180,24 @@ def test_range_requests(spark):
     assert got == [e for _o, _n, e in RANGES]
 
 
-def test_entities_decode_once(spark):
-    from pampa.functions.html import decode_entities
-
-    rows = [("&amp;amp; &eacute; &#x1F600; &frac12;",)]
-    assert _one(spark, rows, "i string", decode_entities(F.col("i"))) == ["&amp; é 😀 ½"]
+def test_entities_decode_once():
+    assert decode_references("&amp;amp; &eacute; &#x1F600; &frac12;") == "&amp; é 😀 ½"
+
+
+@pytest.mark.parametrize("page, text", [
+    # Custom elements are other elements than those they are named after.
+    ("<p>uno dos</p><article-teaser>x</article-teaser><p>tres cuatro</p>", "uno dos\nx\ntres cuatro"),
+    ("<main-menu>menú</main-menu><main><p>texto</p></main><p>pie</p>", "texto"),
+    ("<p><a-card>una ficha entera</a-card></p>", "una ficha entera"),
+    ("<nav-bar>barra</nav-bar><p>texto</p>", "barra\ntexto"),
+    # Elements end at their own end tag.
+    ("<article><p>uno</p><article><p>dos</p></article><p>tres</p></article><p>no</p>", "uno\ndos\ntres"),
+    ("<nav>a<nav>b</nav>c</nav><p>texto</p>", "texto"),
+    ("<aside><!-- </aside> -->x</aside><p>texto</p>", "texto"),
+    ("<footer><script>'</footer>'</script>x</footer><p>texto</p>", "texto"),
+    ("<ARTICLE class=a>sin fin", "sin fin"),
+    ("<p>antes<nav>sin fin<p>resto", "antes"),
+])
+def test_elements_are_matched_by_name_and_nesting(page, text):
+    assert extract_text(page) == text
+    assert brute.main_text(page) == text
