@@ -32,7 +32,7 @@ Extractor = Callable[[Column], Column]
 
 
 def fetch_payloads(captures: DataFrame, members: DataFrame | str, keep: list[str],
-                   extents: DataFrame | None = None, prune_files: int | None = None) -> DataFrame:
+                   extents: DataFrame | None = None) -> DataFrame:
     """``keep`` columns plus ``payload`` and ``status`` up to the WARC unwrap.
 
     Only the ``keep`` columns and the range travel with each capture, so
@@ -51,7 +51,7 @@ def fetch_payloads(captures: DataFrame, members: DataFrame | str, keep: list[str
     if isinstance(members, str):
         fetched = fetch_file_ranges(req, members).drop("error")
     else:
-        fetched = range_fetch(req, members, extents, prune_files)
+        fetched = range_fetch(req, members, extents)
     return record_payload(decode_records(fetched)).drop(*extra)
 
 
@@ -80,15 +80,13 @@ def with_clean_text(df: DataFrame) -> DataFrame:
 
 def capture_outcomes(captures: DataFrame, members: DataFrame | str,
                      keep: list[str] | None = None, extractor: Extractor = main_text,
-                     extents: DataFrame | None = None, prune_files: int | None = None) -> DataFrame:
+                     extents: DataFrame | None = None) -> DataFrame:
     """``keep`` columns plus ``status`` and cleaned ``text`` (null unless ``ok``).
 
-    ``extents`` (a precomputed member index) and ``prune_files`` (a bound on
-    archive files worth filtering the member scan to) are passed to
-    ``range_fetch``.
+    ``extents`` (a stored table of member positions) is passed to ``range_fetch``.
     """
     keep = keep or ["crawl_id", "seq", "url"]
     df = with_clean_text(with_main_text(
-        fetch_payloads(captures, members, keep, extents, prune_files), extractor
+        fetch_payloads(captures, members, keep, extents), extractor
     ))
     return df.select(*keep, "status", "text")

@@ -27,6 +27,7 @@ from pampa.sources.archive import (
     MALFORMED_RECORD,
     NO_TEXT,
     OK,
+    RANGE_TOO_LONG,
 )
 from pampa.sources.corpus import stored_url_lines
 from pampa.sources.index import (
@@ -69,7 +70,7 @@ def with_written_lines(stored_lines: DataFrame, corpus_dir: str) -> DataFrame:
 
 
 # Statuses of pages that yield no text at all; raw builds keep short pages.
-RAW_REJECTS = (INVALID_RANGE, FETCH_ERROR, GZIP_ERROR, DECODE_ERROR, MALFORMED_RECORD, NO_TEXT)
+RAW_REJECTS = (INVALID_RANGE, FETCH_ERROR, RANGE_TOO_LONG, GZIP_ERROR, DECODE_ERROR, MALFORMED_RECORD, NO_TEXT)
 
 
 def raw_corpus(index: DataFrame, catalog: DataFrame, members: DataFrame | str,

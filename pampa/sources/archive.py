@@ -5,19 +5,21 @@ the file's bytes are its members concatenated in offset order.  Fetching a
 capture means reading bytes ``first..last`` of its file.  A range usually
 covers exactly one member but may start inside one or span several.
 
-The fetch runs in two phases so that member bytes cross the network once:
-
-1. *Plan, on metadata only.*  Member positions and lengths (no bytes) and the
-   distinct requested ranges are both cut into fixed-size byte bins and joined
-   on ``(filename, bin)`` with an overlap condition.  A hot file is spread over
-   many bins, and each range meets only the few members of its own bins.  The
-   plan says, per range, which members it needs, which slice of each, and
-   whether the members cover it completely.
+The fetch runs in two phases so that member bytes are read and moved once:
+
+1. *Plan, without the bytes.*  A member ends where the next one of its file
+   begins, so the ``filename`` and ``offset`` columns alone say where every member
+   lies; only the last of a file is open-ended.  Members and the distinct requested
+   ranges are cut into fixed-size byte bins and joined on ``(filename, bin)``.
+   A hot file is spread over many bins, and each range meets only the few members
+   of its own bins.  The plan says, per range, which members it needs and which
+   slice of each.
 2. *Bytes.*  Requests whose range lies inside one member (nearly all) are
    joined with the members on an exact key, ``(filename, offset)`` plus the
    row that holds the bytes, so each needed member is shuffled once - or not
    at all when the requests are few enough for Spark to broadcast them.  The
-   rare ranges that span several members are assembled from their slices.
+   rare ranges that span several members are assembled from their slices.  A
+   range whose slices turn out too short runs past the end of its file.
 
 A member listed twice (identical copies) is read from one row only, the first
 by file and row position, so copies never duplicate a capture.
@@ -33,7 +35,7 @@ import zlib
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,13 +46,15 @@ from pampa.session import ship_package, work_dir
 # Byte bins of the planning join.  Small bins keep the number of member and
 # range pairs compared per bin low; only metadata rows are multiplied by them.
 BIN_BYTES = 1 << 15
-# Spark binary values hold less than 2 GiB, so no fetched range can be longer;
-# longer ranges are explored only as far as that limit and then fail.
+# Spark binary values hold less than 2 GiB, so no longer range can be fetched.
 MAX_VALUE_BYTES = (1 << 31) - 16
+# Stretch of a file whose members are put in order by one task.
+STRETCH_BYTES = 1 << 28
 
 OK = "ok"
 INVALID_RANGE = "invalid_range"
 FETCH_ERROR = "fetch_error"
+RANGE_TOO_LONG = "range_too_long"
 GZIP_ERROR = "gzip_error"
 DECODE_ERROR = "decode_error"
 OK_LATIN1 = "ok_latin1"
@@ -62,6 +66,7 @@ TOO_SHORT = "too_short"
 STATUSES = (
     INVALID_RANGE,
     FETCH_ERROR,
+    RANGE_TOO_LONG,
     GZIP_ERROR,
     DECODE_ERROR,
     MALFORMED_RECORD,
@@ -98,137 +103,130 @@ def member_rows(members: DataFrame) -> DataFrame:
 
 
 def member_extents(members: DataFrame) -> DataFrame:
-    """One metadata row per distinct non-empty member: position, length, source row."""
-    m = member_rows(members).select(
-        "filename", "m_offset", F.octet_length("member").cast("bigint").alias("m_len"), "_copy"
-    ).where(F.col("m_len") > 0)
+    """Where every member lies: ``filename, m_offset, m_end`` and the row that holds its bytes.
+
+    ``m_end`` is null for the last member of a file.  The members' bytes are not
+    read.  Jobs that fetch repeatedly from one archive can store this table.
+    """
+    m = member_rows(members).select("filename", "m_offset", "_copy", F.floor(F.col("m_offset") / STRETCH_BYTES).alias("_at"))
     # Copies are identical, so any one will do: the smallest identity.
-    one = m.groupBy("filename", "m_offset").agg(F.min("_copy").alias("_copy"), F.max("m_len").alias("m_len"))
-    return one.withColumn("m_end", F.col("m_offset") + F.col("m_len") - 1)
+    m = m.repartition("filename", "_at").groupBy("filename", "_at", "m_offset").agg(F.min("_copy").alias("_copy"))
+    in_stretch = Window.partitionBy("filename", "_at").orderBy("m_offset")
+    m = m.withColumn("_next", F.lead("m_offset").over(in_stretch))
+    # The last member of a stretch ends where the file's next stretch begins: few rows per file.
+    starts = m.groupBy("filename", "_at").agg(F.min("m_offset").alias("_start"))
+    starts = starts.withColumn("_start", F.lead("_start").over(Window.partitionBy("filename").orderBy("_at")))
+    return m.join(starts, ["filename", "_at"]).select(
+        "filename", "m_offset", "_copy", (F.coalesce("_next", "_start") - 1).alias("m_end")
+    )
+
+
+# The bin of the last member of a file, whose end is not known.
+_TAIL = -1
 
 
 def _bins(lo: Column, hi: Column) -> Column:
-    return F.explode(
-        F.sequence(F.floor(lo / BIN_BYTES).cast("bigint"), F.floor(hi / BIN_BYTES).cast("bigint"))
-    )
+    return F.sequence(F.floor(lo / BIN_BYTES).cast("bigint"), F.floor(hi / BIN_BYTES).cast("bigint"))
 
 
 def range_pieces(ranges: DataFrame, extents: DataFrame) -> DataFrame:
-    """Member slices of each distinct ``(filename, first, last)`` range.
+    """Member slices of each distinct ``(filename, first, last)`` range of a known file.
 
     One row per overlapping member: ``_MEMBER_KEY`` plus ``p_start`` (0-based
-    start inside the member) and ``p_len``.  Metadata only.
+    start inside the member) and ``p_len``.  Of a range that no value can hold, only
+    its last byte is looked up, to tell whether it lies in its file.
     """
-    r = ranges.select("filename", "first", "last").distinct()
-    span_end = F.least(F.col("last"), F.try_add("first", F.lit(MAX_VALUE_BYTES)))
-    r_bins = r.select("*", _bins(F.col("first"), span_end).alias("bin"))
-    m_bins = extents.select("*", _bins(F.col("m_offset"), F.col("m_end")).alias("bin"))
-    pairs = r_bins.join(
-        m_bins,
-        (r_bins["filename"] == m_bins["filename"])
-        & (r_bins["bin"] == m_bins["bin"])
-        & (m_bins["m_offset"] <= r_bins["last"])
-        & (m_bins["m_end"] >= r_bins["first"]),
-    )
+    tails = extents.where(F.col("m_end").isNull()).select("filename", F.col("m_offset").alias("tail"))
+    r = ranges.select("filename", "first", "last").distinct().join(tails, "filename")
+    r = r.withColumn("from", F.when(F.col("last") - F.col("first") < MAX_VALUE_BYTES, F.col("first")).otherwise(F.col("last")))
+    none = F.array().cast("array<bigint>")
+    before_tail = F.when(F.col("from") < F.col("tail"), _bins(F.col("from"), F.least(F.col("last"), F.col("tail") - 1)))
+    in_tail = F.when(F.col("last").between(F.col("tail"), F.try_add("tail", F.lit(MAX_VALUE_BYTES))), F.array(F.lit(_TAIL).cast("bigint")))
+    r = r.select("*", F.explode(F.concat(F.coalesce(before_tail, none), F.coalesce(in_tail, none))).alias("bin"))
+    whole = F.coalesce(_bins(F.col("m_offset"), F.col("m_end")), F.array(F.lit(_TAIL).cast("bigint")))
+    pairs = r.join(extents.select("*", F.explode(whole).alias("bin")), ["filename", "bin"])
+    start, end = F.greatest("from", "m_offset"), F.least("last", "m_end")
     # A pair that shares several bins is kept in the first shared one only.
-    first_shared = F.greatest(
-        F.floor(r_bins["first"] / BIN_BYTES), F.floor(m_bins["m_offset"] / BIN_BYTES)
-    ).cast("bigint")
-    pairs = pairs.where(r_bins["bin"] == first_shared)
-    start = F.greatest(r_bins["first"], m_bins["m_offset"])
-    end = F.least(r_bins["last"], m_bins["m_end"])
-    return pairs.select(
-        r_bins["filename"], r_bins["first"], r_bins["last"],
-        m_bins["m_offset"], m_bins["_copy"], m_bins["m_len"],
-        (start - m_bins["m_offset"]).alias("p_start"),
-        (end - start + 1).alias("p_len"),
+    overlap = (start <= end) & (F.col("bin") == F.floor(start / BIN_BYTES))
+    return pairs.where(overlap | (F.col("bin") == _TAIL)).select(
+        "filename", "first", "last", "m_offset", "_copy",
+        (start - F.col("m_offset")).alias("p_start"), (end - start + 1).alias("p_len"),
     )
 
 
-def _slice(member: Column, p_start: Column, p_len: Column, m_len: Column) -> Column:
-    whole = (p_start == 0) & (p_len == m_len)
+def _slice(member: Column, p_start: Column, p_len: Column) -> Column:
+    whole = (p_start == 0) & (p_len == F.octet_length(member))
     return F.when(whole, member).otherwise(
         F.substring(member, (p_start + 1).cast("int"), p_len.cast("int"))
     )
 
 
-def range_fetch(requests: DataFrame, members: DataFrame, extents: DataFrame | None = None,
-                prune_files: int | None = None) -> DataFrame:
+def range_fetch(requests: DataFrame, members: DataFrame, extents: DataFrame | None = None) -> DataFrame:
     """Fetch each request's bytes as ``raw``, reporting ``status`` per row.
 
     ``requests`` carries ``filename``, ``first`` and ``last`` (null when the
     range is invalid) and any other columns, which are passed through.  Every
-    request row is kept, repeats included: ``invalid_range`` rows and
-    ``fetch_error`` rows (no such file, or the range runs past its end) get a
-    null ``raw``.  ``extents`` is the member index of :func:`member_extents`;
-    jobs that fetch repeatedly from the same archives (streams) compute it
-    once and pass it in, instead of reading every member again.
-
-    With ``prune_files``, the distinct archive files of the requests are
-    counted up to that bound; when there are no more, the member scan is
-    filtered to them, a condition Parquet pushes into the scan.  Small
-    request sets (stream micro-batches) then skip the row groups of other
-    files instead of reading the whole archive table.
+    request row is kept, repeats included.  ``raw`` is null, and ``status`` says why,
+    for ``invalid_range`` rows, ``fetch_error`` rows (no such file, or the range
+    runs past its end) and ``range_too_long`` rows (2 GiB or more, which no Spark
+    value holds).  ``extents`` is a stored table of :func:`member_extents`.
+
+    The scan of the members is limited to the span of file names that the
+    requests need, a condition Parquet pushes into the scan, so a table clustered by
+    file is read only there.
     """
     cols = requests.columns
-    if prune_files is not None:
-        names = requests.where(F.col("first").isNotNull()).select("filename").distinct()
-        names = [r["filename"] for r in names.limit(prune_files + 1).collect()]
-        if len(names) <= prune_files:
-            members = members.where(F.col("filename").isin(names))
-    extents = extents if extents is not None else member_extents(members)
+    work_dir(requests.sparkSession)
+    extents = extents if extents is not None else member_extents(members).checkpoint()
     pieces = range_pieces(requests.where(F.col("first").isNotNull()), extents)
-    piece = F.struct("m_offset", "_copy", "m_len", "p_start", "p_len")
+    piece = F.struct("m_offset", "_copy", "p_start", "p_len")
     plan = pieces.groupBy("filename", "first", "last").agg(F.collect_list(piece).alias("_pieces"))
-    covered = F.aggregate("_pieces", F.lit(0).cast("bigint"), lambda acc, p: acc + p["p_len"])
-    complete = F.coalesce(covered == F.col("last") - F.col("first") + 1, F.lit(False))
-    status = (
-        F.when(F.col("first").isNull(), F.lit(INVALID_RANGE))
-        .when(~complete, F.lit(FETCH_ERROR))
-        .otherwise(F.lit(OK))
-    )
     # The plan is metadata: computed once into the shared checkpoint folder,
     # then broadcast when its row count is under the bound, so the requests
     # keep their partitioning and the byte work stays spread.
-    work_dir(requests.sparkSession)
-    plan = bounded_broadcast(plan.checkpoint(eager=True))
-    req = requests.join(plan, ["filename", "first", "last"], "left").select(
-        *cols, "_pieces", status.alias("status")
-    )
-    ok = F.col("status") == OK
-    spanning_row = ok & (F.size("_pieces") > 1)
-    rows = member_rows(members)
+    plan = plan.checkpoint(eager=True)
+    needed = plan.agg(F.min("filename").alias("low"), F.max("filename").alias("high")).head()
+    req = requests.join(bounded_broadcast(plan), ["filename", "first", "last"], "left")
+    several = F.coalesce(F.size("_pieces") > 1, F.lit(False))
+    rows = member_rows(members).where(F.col("filename").between(F.lit(needed["low"]), F.lit(needed["high"])))
 
     # Nearly every range lies inside one member: a left join on that member's
     # key keeps the requests as the streamed side.  Failed rows get an
     # impossible, well-spread key (a negative offset), so they neither match
     # nor pile up in one partition.
-    one = F.when(ok & (F.size("_pieces") == 1), F.get("_pieces", 0))
+    one = F.when(~several, F.get("_pieces", 0))
     no_key = -1 - F.pmod(F.xxhash64(*cols), F.lit(1 << 40))
-    keyed = req.where(~spanning_row).select(
-        *cols, "status",
+    keyed = req.where(~several).select(
+        *cols,
         F.coalesce(one["m_offset"], no_key).alias("m_offset"),
         F.coalesce(one["_copy"], F.lit(0).cast("bigint")).alias("_copy"),
-        one["m_len"].alias("m_len"), one["p_start"].alias("p_start"), one["p_len"].alias("p_len"),
+        one["p_start"].alias("p_start"), one["p_len"].alias("p_len"),
     )
     single = keyed.join(rows, _MEMBER_KEY, "left").select(
-        *cols, _slice(F.col("member"), F.col("p_start"), F.col("p_len"), F.col("m_len")).alias("raw"), "status"
+        *cols, _slice(F.col("member"), F.col("p_start"), F.col("p_len")).alias("raw")
     )
 
     # Ranges over several members: slices joined per range, in offset order.
-    spanning = req.where(spanning_row)
+    spanning = req.where(several)
     spans = spanning.select("filename", "first", "last", "_pieces").distinct()
     spans = spans.select("filename", "first", "last", F.inline("_pieces")).join(rows, _MEMBER_KEY)
     spans = spans.groupBy("filename", "first", "last").agg(
         F.array_sort(F.collect_list(F.struct(
-            "m_offset", _slice(F.col("member"), F.col("p_start"), F.col("p_len"), F.col("m_len")).alias("b")
+            "m_offset", _slice(F.col("member"), F.col("p_start"), F.col("p_len")).alias("b")
         ))).alias("_p")
     )
     joined = F.aggregate("_p", F.lit(b"").cast("binary"), lambda acc, p: F.concat(acc, p["b"]))
-    multi = spanning.select(*cols, "status").join(spans, ["filename", "first", "last"]).select(
-        *cols, joined.alias("raw"), "status"
+    multi = spanning.select(*cols).join(spans, ["filename", "first", "last"], "left").select(*cols, joined.alias("raw"))
+
+    length, got = F.col("last") - F.col("first") + 1, F.octet_length("raw")
+    status = (
+        F.when(F.col("first").isNull(), F.lit(INVALID_RANGE))
+        .when((length > MAX_VALUE_BYTES) & (got == 1), F.lit(RANGE_TOO_LONG))
+        .when(got == length, F.lit(OK))
+        .otherwise(F.lit(FETCH_ERROR))
     )
-    return single.unionByName(multi)
+    found = single.unionByName(multi).withColumn("status", status)
+    return found.withColumn("raw", F.when(F.col("status") == OK, F.col("raw")))
 
 
 # ------------------------------------------------------------ decompression

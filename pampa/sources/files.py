@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from pampa.session import ship_package
-from pampa.sources.archive import FETCH_ERROR, INVALID_RANGE, MAX_VALUE_BYTES, OK
+from pampa.sources.archive import FETCH_ERROR, INVALID_RANGE, MAX_VALUE_BYTES, OK, RANGE_TOO_LONG
 
 # HTTP answers worth asking again: timeout, throttling and server errors.
 RETRY_HTTP_STATUS = (408, 429, 500, 502, 503, 504)
@@ -156,13 +156,16 @@ def _reader(base_uri: str, timeout_s: float, attempts: int, backoff_s: float):
             return None, INVALID_RANGE, None
         if name is None:
             return None, FETCH_ERROR, "no file named"
-        if last - first >= MAX_VALUE_BYTES:
-            return None, FETCH_ERROR, "longer than a binary value can be"
+        # Of a range that no value can hold, the last byte tells whether the file has it.
+        too_long = last - first >= MAX_VALUE_BYTES
+        start = last if too_long else first
         if is_http:
             url = base_uri.rstrip("/") + "/" + urllib.parse.quote(name.lstrip("/"))
-            data, error = retrying(lambda: http_range(url, first, last, timeout_s), attempts, backoff_s)
+            data, error = retrying(lambda: http_range(url, start, last, timeout_s), attempts, backoff_s)
         else:
-            data, error = retrying(lambda: files.read(name, first, last), attempts, backoff_s)
+            data, error = retrying(lambda: files.read(name, start, last), attempts, backoff_s)
+        if error is None and too_long:
+            return None, RANGE_TOO_LONG, "longer than a binary value can be"
         return data, OK if error is None else FETCH_ERROR, error
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,8 +198,8 @@ def fetch_file_ranges(requests: DataFrame, base_uri: str, timeout_s: float = 30.
 
     ``requests`` carries ``filename``, ``first`` and ``last`` (null for an
     invalid range) and any other columns, which are passed through.  Adds
-    ``raw`` (null unless ok), ``status`` (``ok``, ``invalid_range`` or
-    ``fetch_error``) and ``error``.  ``base_uri`` is a local or distributed
+    ``raw`` (null unless ok), ``status`` (``ok``, ``invalid_range``, ``fetch_error``
+    or ``range_too_long``) and ``error``.  ``base_uri`` is a local or distributed
     filesystem URI (``file:///``, ``hdfs://``, ``s3://`` ...) or an HTTP(S)
     prefix.  Filter the requests first: the reads happen in Python, where
     Spark cannot push filters or prune columns.
