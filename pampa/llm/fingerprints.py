@@ -9,6 +9,10 @@ then either
 Segments that differ in at most 2 bits share a key of the Golay code (see ``golay``).  So
 each distinct fingerprint gets keys of an exact segment and a Golay key, and keys of three
 Golay keys: about 180 of 33 and more bits.  Fingerprints that meet under a key are compared.
+
+A large group of near copies has far more links than members.  So a first pass keeps one link
+of each fingerprint, which joins nearly all of such a group, and a second pass over
+the linked fingerprints looks only for links between the groups of the first.
 """
 
 from __future__ import annotations
@@ -68,72 +72,76 @@ def keys_of(prints: np.ndarray) -> np.ndarray:
     return np.concatenate([*keys, every.reshape(len(prints), -1)], axis=1)
 
 
+def _batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
+
+
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(0, len(batch), 2000):
-            prints = np.asarray(batch["print"][i:i + 2000])
+            prints, groups = (np.asarray(batch[c][i:i + 2000]) for c in ("print", "group"))
             keys = keys_of(prints.view(np.uint64))
             row, place = np.nonzero(keys >= 0)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[row, place]), pa.array(prints[row])], names=["key", "print"])
+            yield _batch(key=keys[row, place], print=prints[row], group=groups[row])
 
 
 def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count(a.view(np.uint64) ^ b.view(np.uint64))
 
 
-def _spanning(prints: np.ndarray) -> list[np.ndarray]:
-    """Links that join all close fingerprints into the right components, each compared only with unlinked ones."""
-    links = []
-    while len(prints) > 1:
-        reached, prints = [prints[:1]], prints[1:]
-        while reached and len(prints):
-            many = reached.pop()
-            for i in range(len(many)):
-                close = _apart(prints, many[i:i + 1]) <= MOST_BITS
+def _spanning(prints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Links (place, places) that join all close fingerprints, each compared only with those not linked yet."""
+    left = np.arange(len(prints))
+    while len(left) > 1:
+        reached, left = [left[:1]], left[1:]
+        while reached and len(left):
+            for place in reached.pop():
+                close = _apart(prints[left], prints[place:place + 1]) <= MOST_BITS
                 if close.any():
-                    links.append(np.stack([np.broadcast_to(many[i], close.sum()), prints[close]]))
-                    reached.append(prints[close])
-                    prints = prints[~close]
-    return links
+                    yield place, left[close]
+                    reached.append(left[close])
+                    left = left[~close]
 
 
-def _compare(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-    """Links between fingerprints under the same key; rows are sorted by key."""
-    links = []
+def _compare(keys: np.ndarray, prints: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+    """Links between the groups of close fingerprints under the same key; rows are sorted by key."""
+    links = [np.empty((2, 0), np.int64)]
     for step in range(1, SMALL):
         close = (keys[step:] == keys[:-step]) & (_apart(prints[step:], prints[:-step]) <= MOST_BITS)
-        links.append(np.stack([prints[:-step][close], prints[step:][close]]))
+        links.append(np.stack([groups[:-step][close], groups[step:][close]]))
     starts = np.flatnonzero(np.diff(keys, prepend=-1))
     sizes = np.diff(starts, append=len(keys))
     for start, size in zip(starts[sizes > SMALL], sizes[sizes > SMALL]):
-        links += _spanning(prints[start:start + size])
-    a, b = np.unique(np.concatenate(links, axis=1), axis=1) if links else np.empty((2, 0), np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+        own = groups[start:start + size]
+        links += [np.stack([np.full(len(places), own[place]), own[places]]) for place, places in _spanning(prints[start:start + size])]
+    links = np.sort(np.concatenate(links, axis=1), axis=0)
+    a, b = np.unique(links[:, links[0] != links[1]], axis=1)
+    return _batch(a=a, b=b, print=pa.nulls(len(a), pa.int64()))
 
 
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links ``a, b`` from rows sorted by key; fingerprints under a crowded key come with a null ``b``."""
-    def crowd(prints: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(prints), pa.nulls(len(prints), pa.int64())], names=["a", "b"])
+    """Links ``a, b`` from rows sorted by key; what lies under a crowded key comes as group ``a`` and ``print``."""
+    def crowd(_, prints: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+        return _batch(a=groups, b=pa.nulls(len(groups), pa.int64()), print=prints)
 
-    keys, prints, crowded = np.empty(0, np.int64), np.empty(0, np.int64), None
+    rows, crowded = np.empty((3, 0), np.int64), None
     for batch in batches:
-        keys, prints = np.concatenate([keys, batch["key"]]), np.concatenate([prints, batch["print"]])
+        rows = np.concatenate([rows, np.stack(batch.columns)], axis=1)
         if crowded is not None:
-            end = np.searchsorted(keys, crowded, "right")
-            yield crowd(prints[:end])
-            keys, prints = keys[end:], prints[end:]
-        if len(keys):
+            end = np.searchsorted(rows[0], crowded, "right")
+            yield crowd(*rows[:, :end])
+            rows = rows[:, end:]
+        if rows.size:
             crowded = None
-            last = np.searchsorted(keys, keys[-1])  # the last key may go on in the next batch
+            last = np.searchsorted(rows[0], rows[0, -1])  # the last key may go on in the next batch
             if last:
-                yield _compare(keys[:last], prints[:last])
-            keys, prints = keys[last:], prints[last:]
-        if len(keys) > CROWD:
-            yield crowd(prints)
-            crowded, keys, prints = keys[0], keys[:0], prints[:0]
-    if len(keys):
-        yield _compare(keys, prints)
+                yield _compare(*rows[:, :last])
+            rows = rows[:, last:]
+        if rows.shape[1] > CROWD:
+            yield crowd(*rows)
+            crowded, rows = rows[0, 0], rows[:, :0]
+    if rows.size:
+        yield _compare(*rows)
 
 
 def _between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,34 +150,41 @@ def _between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     masks = np.unique(one[:, None] ^ one).view(np.int64)
     for batch in batches:
         for i in range(0, len(batch), 500):
-            prints = np.asarray(batch["print"][i:i + 500])
-            yield pa.RecordBatch.from_arrays([pa.array((prints[:, None] ^ masks).reshape(-1)), pa.array(np.repeat(prints, len(masks)))],
-                                             names=["key", "print"])
+            keys = np.asarray(batch["print"][i:i + 500])[:, None] ^ masks
+            yield _batch(key=keys.reshape(-1), group=np.repeat(np.asarray(batch["group"][i:i + 500]), len(masks)))
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between neighbours under the same key, in rows sorted by key."""
-    key, last = np.empty(0, np.int64), np.empty(0, np.int64)
+    rows = np.empty((2, 0), np.int64)
     for batch in batches:
-        keys, prints = np.concatenate([key, batch["key"]]), np.concatenate([last, batch["print"]])
-        same = keys[1:] == keys[:-1]
-        yield pa.RecordBatch.from_arrays([pa.array(prints[:-1][same]), pa.array(prints[1:][same])], names=["a", "b"])
-        key, last = keys[-1:], prints[-1:]
+        rows = np.concatenate([rows, np.stack(batch.columns)], axis=1)
+        same = (rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1])
+        yield _batch(a=rows[1, :-1][same], b=rows[1, 1:][same])
+        rows = rows[:, -1:]
 
 
 def close_links(prints: DataFrame) -> DataFrame:
-    """Links ``a, b`` that join all distinct values ``print`` at most ``MOST_BITS`` bits apart into components."""
+    """Links ``a, b`` that join the groups of all values at most ``MOST_BITS`` bits apart; ``prints`` has ``print, group``."""
     def by_key(rows: DataFrame) -> DataFrame:
         return rows.repartition("key").sortWithinPartitions("key")
 
-    keyed = by_key(prints.mapInArrow(_keyed, "key long, print long"))
-    links = keyed.mapInArrow(_link, "a long, b long").distinct().checkpoint()
-    crowd = links.where("b IS NULL").select(F.col("a").alias("print"))
-    links = links.where("b IS NOT NULL")
+    keyed = by_key(prints.mapInArrow(_keyed, "key long, print long, group long"))
+    found = keyed.mapInArrow(_link, "a long, b long, print long").distinct().checkpoint()
+    links, crowd = found.where("b IS NOT NULL").select("a", "b"), found.where("b IS NULL").select("print", F.col("a").alias("group"))
     if crowd.isEmpty():
         return links
     # Two close values have one between them, and all values around that one are close to each other.
-    return links.unionByName(by_key(crowd.mapInArrow(_between, "key long, print long")).mapInArrow(_chain, "a long, b long"))
+    return links.unionByName(by_key(crowd.mapInArrow(_between, "key long, group long")).mapInArrow(_chain, "a long, b long"))
+
+
+def close_components(prints: DataFrame) -> DataFrame:
+    """``print, component`` for the distinct values ``print`` that have a close one."""
+    links = close_links(prints.select("print", F.col("print").alias("group")))
+    one_each = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).groupBy("a").agg(F.min("b").alias("b"))
+    groups = smallest_reachable(one_each).select(F.col("node").alias("print"), F.col("component").alias("group"))
+    joined = smallest_reachable(close_links(groups)).select(F.col("node").alias("group"), "component")
+    return groups.join(joined, "group", "left").select("print", F.coalesce("component", "group").alias("component"))
 
 
 def close_fingerprints(documents: DataFrame) -> DataFrame:
@@ -187,7 +202,7 @@ def close_fingerprints(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     signed = rows.mapInArrow(_sign, "doc_id long, print long").checkpoint()
     prints = signed.groupBy("print").agg(F.min("doc_id").alias("first"))
-    linked = smallest_reachable(close_links(prints.select("print"))).withColumnRenamed("node", "print")
+    linked = close_components(prints)
     groups = linked.join(prints, "print").groupBy("component").agg(F.min("first").alias("component_id"))
     joined = linked.join(groups, "component").select("print", "component_id")
     found = prints.join(joined, "print", "left").select("print", F.coalesce("component_id", "first").alias("component_id"))

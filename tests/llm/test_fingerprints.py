@@ -64,7 +64,7 @@ def test_clusters_equal_a_plain_comparison_however_crowded(spark, monkeypatch):
             return links(batches)
 
         monkeypatch.setattr(fp, "_link", link)
-        found = {r["node"]: r["component"] for r in fp.smallest_reachable(fp.close_links(rows)).collect()}
+        found = {r["print"]: r["component"] for r in fp.close_components(rows).collect()}
         groups = [found.get(v, v) for v in signed]
         assert [groups.index(g) for g in groups] == wanted
         monkeypatch.undo()
