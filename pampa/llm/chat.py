@@ -40,11 +40,20 @@ def text_parts(text: Column) -> Column:
     ))
 
 
-def _visit(part: Column) -> Column:
-    """What a part leaves in the message: a placeholder or its escaped text."""
-    return F.when(part["kind"].isin(*TOKENS_PER_UNIT), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(
-        escape(F.coalesce(part["text"], F.lit("")))
-    )
+def _content(parts: Column) -> Column:
+    """What the parts leave in the message: placeholders, and between them the text, escaped.
+
+    Neighbouring text parts are escaped as one text, so that they can't make up a control string together.
+    """
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+
+    def visit(so_far: Column, part: Column) -> Column:
+        placeholder = F.concat(so_far["done"], escape(so_far["text"]), F.lit("<|"), part["kind"], F.lit("|>"))
+        attached = F.struct(placeholder.alias("done"), F.lit("").alias("text"))
+        more = F.struct(so_far["done"].alias("done"), F.concat(so_far["text"], F.coalesce(part["text"], F.lit(""))).alias("text"))
+        return F.when(part["kind"].isin(*TOKENS_PER_UNIT), attached).otherwise(more)
+
+    return F.aggregate(parts, start, visit, lambda end: F.concat(end["done"], escape(end["text"])))
 
 
 def _attachment(part: Column, tokens_per_unit: dict[str, int]) -> Column:
@@ -74,7 +83,7 @@ def format_conversations(messages: DataFrame, tokens_per_unit: dict[str, int] =
     rows = messages.select(
         "conv_id", "turn", F.coalesce(F.col("role") == "assistant", F.lit(False)).alias("trained"),
         F.concat(F.lit(START), role, F.lit("\n")).alias("head"),
-        F.coalesce(F.array_join(F.transform(parts, _visit), ""), F.lit("")).alias("content"),
+        F.coalesce(_content(parts), F.lit("")).alias("content"),
         F.coalesce(
             F.transform(F.filter(parts, lambda p: p["kind"].isin(*tokens_per_unit)),
                         lambda p: _attachment(p, tokens_per_unit)),
