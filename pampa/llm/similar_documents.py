@@ -119,8 +119,10 @@ def link_similar(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    links = link_similar(ngram_sets(table["text"]))
-    ids = table["doc_id"].to_pylist()
+    # A document that shares its id with another may have no words.
+    full = [(i, s) for i, s in zip(table["doc_id"].to_pylist(), ngram_sets(table["text"])) if len(s)]
+    ids, sets = zip(*full) if full else ((), ())
+    links = link_similar(list(sets)) if len(sets) > 1 else []
     return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
 
@@ -131,12 +133,15 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     ``component_id`` the smallest ``doc_id`` that it reaches by links between similar
     sets.  A text of fewer words is one n-gram; a null or empty text has none and
     no links.  Rows that share a ``doc_id`` share their links.  Rows without
-    a ``doc_id`` take part as one document whose id is returned as null.  Other
-    columns are ignored.
+    a ``doc_id`` take part, each distinct text as a document whose id is returned as null.
+    Other columns are ignored.
     """
     ship_package(documents.sparkSession)
-    missing = F.lit(-(1 << 63)).cast("bigint")
-    rows = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), missing).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    # Ids from here down stand for missing ones.
+    missing = F.lit(-(1 << 62)).cast("bigint")
+    text = F.coalesce("text", F.lit(""))
+    unnamed = missing - F.pmod(F.xxhash64(text), F.lit(1 << 62))
+    rows = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), unnamed).alias("doc_id"), text.alias("text"))
     signed = rows.mapInArrow(_sign, "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>")
     # One row per distinct set goes on; the bands of equal sets are equal.
     signed = signed.withColumn("bands", F.when(F.col("n_shingles") > 0, F.col("bands"))).checkpoint()
@@ -161,7 +166,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         *same, F.coalesce("component", "first").alias("component_id"))
     found = signed.drop("bands").join(firsts, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return found.select(*[F.nullif(F.col(c), missing).alias(c) for c in found.columns])
+    return found.select(*[F.when(F.col(c) > missing, F.col(c)).alias(c) for c in found.columns])
 
 
 def keep_one_of_similar(documents: DataFrame) -> DataFrame:

@@ -50,3 +50,11 @@ def test_missing_ids_and_empty_tables(spark):
     got = sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in sd.similar_documents(docs).collect())
     assert got == [(0, 0), (3, 0), (3, 3), (4, 4)]
     assert sd.similar_documents(docs.limit(0)).count() == 0
+
+
+def test_many_rows_without_or_with_shared_ids(spark):
+    near = "a b c d e f g h i j k l m n o p q r s t u v w x y z"
+    docs = spark.createDataFrame([(1, near), (2, near + " 1"), (2, None), (None, near + " 2"), (None, "other words here"), (None, None)],
+                                 "doc_id long, text string")
+    got = sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"] or 0) for r in sd.similar_documents(docs).collect())
+    assert got == [(0, 0, 0), (0, 1, 0), (0, 23, 0), (1, 22, 0), (2, 0, 2), (2, 23, 0)]
