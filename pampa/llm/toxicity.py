@@ -9,6 +9,7 @@ whole text; the document's score is that of its worst window.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pampa.session import read_table, ship_package
 
 WINDOW = 32
 # Labelled documents to learn from, at most, of each label.
-MAX_LABELLED = 500
+MAX_LABELLED = 2500
 # Labelled documents that a word must occur in to be known.
 MIN_TEXTS = 3
 ROUNDS = 2
@@ -153,6 +154,25 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, most: int = MAX_LABE
     return documents.select("doc_id", "text").join(chosen, "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "label")
 
 
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pickled model in parts; nothing unless the texts hold both labels."""
+    batches = list(batches)
+    known = pa.Table.from_batches(batches) if batches else pa.table({"text": [], "label": []})
+    label = np.asarray(known["label"])
+    if len(set(label)) == 2:
+        order = np.lexsort([np.asarray(known["text"].to_pylist(), object), label])  # the same model whatever order the rows come in
+        model = pickle.dumps(fit(known["text"].take(pa.array(order)), label[order]))
+        parts = range(0, len(model), SLICE_BYTES)
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array([model[i:i + SLICE_BYTES] for i in parts])], names=["at", "part"])
+
+
+def learned(labelled: DataFrame) -> Model | None:
+    """A model of ``text, label`` rows, fitted by one task; their number is bounded by ``labelled_texts``."""
+    rows = labelled.select("text", F.col("label").cast("bigint")).repartition(1).mapInArrow(_learn, "at long, part binary")
+    parts = sorted(rows.collect())
+    return pickle.loads(b"".join(bytes(r["part"]) for r in parts)) if parts else None
+
+
 def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str] | None = None, most: int = MAX_LABELLED) -> DataFrame:
     """``documents``, or its columns ``keep``, with ``toxicity`` from 0 to 1, learned from ``labels`` (``doc_id, toxic``).
 
@@ -160,15 +180,12 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str] | No
     documents don't hold both labels, there is nothing to learn and all score 0.
     An existing column ``toxicity`` is replaced.
     """
-    known = labelled_texts(documents, labels, most).toArrow()
-    label = np.asarray(known["label"]).astype(np.int64)
+    ship_package(documents.sparkSession)
+    model = learned(labelled_texts(documents, labels, most))
     keep = [c for c in keep or documents.columns if c != "toxicity"]
     rows = documents.select(*keep) if "text" in keep else documents.select(*keep, "text")
-    if len(set(label)) < 2:
+    if model is None:
         return rows.select(*keep, F.lit(0.0).alias("toxicity"))
-    order = np.lexsort([np.asarray(known["text"].to_pylist(), object), label])  # the same model whatever order the rows come in
-    model = fit(known["text"].take(pa.array(order)), label[order])
-    ship_package(documents.sparkSession)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
