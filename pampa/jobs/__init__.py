@@ -32,6 +32,7 @@ from pampa.jobs.builds import (
     shard_sizes,
     sharded_write,
     trial_run,
+    withdraw_sites,
     worker_shard,
 )
 from pampa.jobs.corpus import (
@@ -66,6 +67,7 @@ from pampa.jobs.selection import (
     assign_shards,
     crawl_changes,
     crawl_coverage,
+    crawl_plan,
     dedup_before_fetch,
     match_counts,
     pattern_match_counts,

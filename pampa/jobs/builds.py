@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pampa.jobs.tables import DEFAULT_PATTERN, catalog, corpus_lines, first_crawl_id, table
-from pampa.plans import corpus_build, corpus_release as releases
+from pampa.plans import corpus_build, corpus_release as releases, withdrawal
 from pampa.session import new_run_dir
 
+# Sites that ``withdraw_sites`` takes out unless told otherwise.
+WITHDRAWN_SITES = ["*.gob.ar", "portal-ejemplo.com.ar/*"]
+
 
 def _build_inputs(spark: SparkSession, base: str):
     return (
@@ -58,6 +61,12 @@ def refresh_corpus(spark: SparkSession, base: str, out_dir: str | None = None) -
     return releases.refresh_corpus(idx, members, lines, out_dir or new_run_dir(spark, "refresh_corpus"))
 
 
+def withdraw_sites(spark: SparkSession, base: str, patterns: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """The corpus lines that stay when the sites selected by ``patterns`` are taken out."""
+    patterns = WITHDRAWN_SITES if patterns is None else patterns
+    return withdrawal.withdraw_sites(corpus_lines(spark, base), patterns, out_dir or new_run_dir(spark, "withdraw_sites"))
+
+
 def sharded_write(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN, n: int = 3) -> DataFrame:
     """The JSON-lines shards a clean build writes, read back from their folders.
 
@@ -92,10 +101,10 @@ def shard_sizes(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
 
 def run_stats(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN, n: int = 1,
               crawl: str | None = None) -> DataFrame:
-    """Per crawl and status, the captures a clean build wrote or lost."""
+    """Per crawl and status, the captures a clean build wrote or lost, counted from the build's own rows."""
     idx, cat, members, lines = _build_inputs(spark, base)
-    out = corpus_build.clean_outcomes(idx, cat, members, lines, pattern, n, crawl)
-    return corpus_build.run_stats(out)
+    run = new_run_dir(spark, "run_stats")
+    return corpus_build.build_clean_corpus(spark, idx, cat, members, lines, run, pattern, n, crawl)["stats"]
 
 
 def worker_shard(spark: SparkSession, base: str, crawl: str | None = None, worker_id: int = 0,

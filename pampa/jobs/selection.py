@@ -243,6 +243,12 @@ def dedup_before_fetch(spark: SparkSession, base: str, pattern: str = DEFAULT_PA
     return selection.first_capture_per_url(cands).select("url", "crawl_id", "seq", "n_captures")
 
 
+def crawl_plan(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """The order of crawls in which each next one adds the most URLs that can be fetched and are not covered yet."""
+    wanted = index.with_range(matched(spark, base, pattern)).where("valid").select("crawl_id", "url")
+    return selection.crawl_plan(selection.skip_stored(wanted, stored_url_rows(spark, base)), catalog(spark, base))
+
+
 def pending_by_crawl(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Per crawl: matching, already stored, pending, invalid and distinct pending captures."""
     cat = catalog(spark, base).select("crawl_id", F.col("crawl_rank").cast("int"))

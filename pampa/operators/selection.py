@@ -17,6 +17,7 @@ from pampa.functions.urls import (
 from pampa.functions.text import materialize
 from pampa.operators.joins import bounded_broadcast
 from pampa.operators.ordering import consecutive_positions
+from pampa.session import work_dir
 
 
 def with_match_key(index: DataFrame) -> DataFrame:
@@ -133,3 +134,32 @@ def first_capture_per_url(candidates: DataFrame) -> DataFrame:
     )
     return agg.select("url", F.col("_w.crawl_id").alias("crawl_id"), F.col("_w.seq").alias("seq"),
                       F.col("_w.crawl_rank").alias("crawl_rank"), "n_captures")
+
+
+def crawl_plan(captures: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The order of crawls in which each next one adds the most URLs that none before it has.
+
+    Ties go to the smaller ``crawl_rank``, then to the smaller ``crawl_id``.  URLs with the same set
+    of crawls are counted once together, and each place is chosen from these counts.
+    Returns ``place, crawl_id, open_urls, new_urls, covered`` for every crawl of the catalog.
+    """
+    spark = captures.sparkSession
+    work_dir(spark)
+    crawls = [(r["crawl_rank"], r["crawl_id"]) for r in catalog.select("crawl_rank", "crawl_id").collect()]  # a short list
+    owners = captures.join(bounded_broadcast(catalog.select("crawl_id")), "crawl_id").groupBy("url").agg(
+        F.sort_array(F.collect_set("crawl_id")).alias("crawls"))
+    sets = owners.groupBy("crawls").agg(F.count("*").alias("n")).checkpoint()
+
+    def new_urls(placed: list[str]) -> dict[str, int]:
+        left = sets.where(~F.arrays_overlap("crawls", F.array(*map(F.lit, placed)))) if placed else sets
+        return dict(left.select(F.explode("crawls").alias("crawl"), "n").groupBy("crawl").agg(F.sum("n")).collect())
+
+    every = new = new_urls([])
+    plan, covered = [], 0
+    while crawls:
+        rank, best = min(crawls, key=lambda c: (-new.get(c[1], 0), *c))
+        crawls.remove((rank, best))
+        covered += new.get(best, 0)
+        plan.append((len(plan) + 1, best, every.get(best, 0), new.get(best, 0), covered))
+        new = new_urls([p[1] for p in plan]) if new else new
+    return spark.createDataFrame(plan, "place int, crawl_id string, open_urls bigint, new_urls bigint, covered bigint")

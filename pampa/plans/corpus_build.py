@@ -37,6 +37,7 @@ from pampa.sources.index import (
     read_index_jsonl,
     select_crawl,
 )
+from pampa.sources.url_table import folder_urls
 
 DEFAULT_PATTERN = "*.ar"
 
@@ -55,18 +56,20 @@ def matching_captures(index: DataFrame, catalog: DataFrame, pattern: str,
     return match_pattern(df, pattern)
 
 
-def stored_url_set(stored_lines: DataFrame) -> DataFrame:
-    """The stored URLs, taken once before any fetch (repeats kept; see ``skip_stored``)."""
-    return stored_url_lines(stored_lines)
+def stored_url_set(stored: DataFrame) -> DataFrame:
+    """The stored URLs, taken once before any fetch (repeats kept; see ``skip_stored``).
+
+    ``stored`` has a column ``url``, or raw corpus lines in ``line``.
+    """
+    return stored.select("url") if "url" in stored.columns else stored_url_lines(stored)
 
 
-def with_written_lines(stored_lines: DataFrame, corpus_dir: str) -> DataFrame:
-    """The stored lines and those that earlier builds wrote into ``corpus_dir``, so that a build adds only the rest."""
-    spark, stored = stored_lines.sparkSession, stored_lines.select("line")
+def with_written_urls(stored_lines: DataFrame, run_dir: str) -> DataFrame:
+    """The URLs of the stored lines and of those that earlier builds wrote into ``run_dir``, so that a build adds only the rest."""
+    spark, urls, corpus_dir = stored_lines.sparkSession, stored_url_set(stored_lines), os.path.join(run_dir, "corpus")
     if not exists(spark, corpus_dir):
-        return stored
-    written = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(corpus_dir)
-    return stored.unionByName(written.select(F.col("value").alias("line")))
+        return urls
+    return urls.unionByName(folder_urls(spark, corpus_dir, os.path.join(run_dir, "stored_urls")))
 
 
 # Statuses of pages that yield no text at all; raw builds keep short pages.
@@ -163,7 +166,7 @@ def build_raw_corpus(index: DataFrame, catalog: DataFrame, members: DataFrame |
     Returns the rows added to those that ``run_dir`` held before.
     """
     corpus_dir = os.path.join(run_dir, "corpus")
-    stored = with_written_lines(stored_lines, corpus_dir)
+    stored = with_written_urls(stored_lines, run_dir)
     written = write_outcomes(raw_corpus(index, catalog, members, stored, pattern), run_dir)
     write_jsonl(written, corpus_dir)
     return written.select("crawl_id", "seq", "url", "content")
@@ -202,7 +205,7 @@ def build_clean_corpus(spark: SparkSession, index: DataFrame, catalog: DataFrame
     folder of an earlier one skips the URLs stored there and appends the rest.
     """
     corpus_dir = os.path.join(run_dir, "corpus")
-    stored_lines = with_written_lines(stored_lines, corpus_dir)
+    stored_lines = with_written_urls(stored_lines, run_dir)
     outcomes = write_outcomes(
         clean_outcomes(index, catalog, members, stored_lines, pattern, n, crawl, shard), run_dir
     )
