@@ -103,6 +103,25 @@ def _spanning(prints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
                     left = left[~close]
 
 
+def _forest(a: np.ndarray, b: np.ndarray) -> list[int]:
+    """The places of links that join the same components as all of them, without going round in circles."""
+    above: dict[int, int] = {}
+    kept = []
+
+    def top(x: int) -> int:
+        while (up := above.get(x, x)) != x:
+            above[x] = above.get(up, up)
+            x = up
+        return x
+
+    for place, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
+        x, y = top(x), top(y)
+        if x != y:
+            above[max(x, y)] = min(x, y)
+            kept.append(place)
+    return kept
+
+
 def _compare(keys: np.ndarray, prints: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
     """Links between the groups of close fingerprints under the same key; rows are sorted by key."""
     links = [np.empty((2, 0), np.int64)]
@@ -116,7 +135,8 @@ def _compare(keys: np.ndarray, prints: np.ndarray, groups: np.ndarray) -> pa.Rec
         links += [np.stack([np.full(len(places), own[place]), own[places]]) for place, places in _spanning(prints[start:start + size])]
     links = np.sort(np.concatenate(links, axis=1), axis=0)
     a, b = np.unique(links[:, links[0] != links[1]], axis=1)
-    return _batch(a=a, b=b, print=pa.nulls(len(a), pa.int64()))
+    kept = _forest(a, b)
+    return _batch(a=a[kept], b=b[kept], print=pa.nulls(len(kept), pa.int64()))
 
 
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
