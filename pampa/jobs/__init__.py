@@ -18,6 +18,7 @@ from pampa.jobs.archive import (
     decode_records_latin1,
     export_raw_ranges,
     failures_by_file,
+    mirror_captures,
     range_fetch,
     rebuild_capture_index,
     record_payload,
@@ -27,6 +28,7 @@ from pampa.jobs.builds import (
     build_clean_corpus,
     build_raw_corpus,
     corpus_release,
+    recover_lost_pages,
     refresh_corpus,
     run_stats,
     shard_sizes,

@@ -17,8 +17,9 @@ from pampa.jobs.tables import DEFAULT_PATTERN, matched, table
 from pampa.operators.outcomes import capture_outcomes as outcomes_of
 from pampa.operators.outcomes import fetch_payloads
 from pampa.operators.partitions import spread
-from pampa.session import new_run_dir
-from pampa.sources import archive, index
+from pampa.plans import mirror
+from pampa.session import new_run_dir, qualified
+from pampa.sources import archive, files, index
 
 ARCHIVE_REFERENCE_CHECK_SQL = f"""
 WITH r AS (SELECT * FROM ({ranged_sql('capture_index')}) WHERE valid),
@@ -114,6 +115,15 @@ def rebuild_capture_index(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def mirror_captures(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN, out_dir: str | None = None) -> DataFrame:
+    """Matching captures copied into archive files of one's own, each read back through the new index."""
+    out_dir = out_dir or new_run_dir(spark, "mirror_captures")
+    copied = mirror.mirror_captures(table(spark, base, "capture_index"), table(spark, base, "archive_members"), out_dir, pattern)
+    wanted = index.with_range(copied).select("crawl_id", "seq", "url", "filename", "offset", "length", "first", "last")
+    read = files.fetch_file_ranges(wanted, qualified(spark, os.path.join(out_dir, "archives")))
+    return read.select("crawl_id", "seq", "url", "filename", "offset", "length", "raw")
+
+
 def failures_by_file(spark: SparkSession, base: str) -> DataFrame:
     """Per archive file and status, the number and share of its captures."""
     caps = table(spark, base, "capture_index")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pampa.jobs.tables import DEFAULT_PATTERN, catalog, corpus_lines, first_crawl_id, table
-from pampa.plans import corpus_build, corpus_release as releases, withdrawal
+from pampa.plans import corpus_build, corpus_release as releases, recovery, withdrawal
 from pampa.session import new_run_dir
 
 # Sites that ``withdraw_sites`` takes out unless told otherwise.
@@ -61,6 +61,13 @@ def refresh_corpus(spark: SparkSession, base: str, out_dir: str | None = None) -
     return releases.refresh_corpus(idx, members, lines, out_dir or new_run_dir(spark, "refresh_corpus"))
 
 
+def recover_lost_pages(spark: SparkSession, base: str, pattern: str = DEFAULT_PATTERN,
+                       out_dir: str | None = None) -> DataFrame:
+    """Matching, unstored pages that only a more tolerant reading wins back, added to the corpus in ``out_dir``."""
+    idx, cat, members, lines = _build_inputs(spark, base)
+    return recovery.recover_lost_pages(idx, cat, members, lines, out_dir or new_run_dir(spark, "recover_lost_pages"), pattern)
+
+
 def withdraw_sites(spark: SparkSession, base: str, patterns: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
     """The corpus lines that stay when the sites selected by ``patterns`` are taken out."""
     patterns = WITHDRAWN_SITES if patterns is None else patterns

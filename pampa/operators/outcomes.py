@@ -29,11 +29,13 @@ from pampa.sources.index import with_range
 
 # A main-text extractor: HTML column in, text column out (null for no text).
 Extractor = Callable[[Column], Column]
+# The columns that name a capture's bytes.
+RANGE = ("filename", "first", "last")
 
 
-def fetch_payloads(captures: DataFrame, members: DataFrame | str, keep: list[str],
+def fetch_captures(captures: DataFrame, members: DataFrame | str, keep: list[str],
                    extents: DataFrame | None = None) -> DataFrame:
-    """``keep`` columns plus ``payload`` and ``status`` up to the WARC unwrap.
+    """``keep`` columns and ``filename, first, last`` with the range's bytes as ``raw``, and a ``status``.
 
     Only the ``keep`` columns and the range travel with each capture, so
     pattern filters and anti-joins applied to ``captures`` run before the
@@ -46,13 +48,18 @@ def fetch_payloads(captures: DataFrame, members: DataFrame | str, keep: list[str
     files, from which each range is then read alone.
     """
     work_dir(captures.sparkSession)
-    extra = [c for c in ("filename", "first", "last") if c not in keep]
+    extra = [c for c in RANGE if c not in keep]
     req = spread(with_range(captures).select(*keep, *extra).checkpoint(eager=True))
     if isinstance(members, str):
-        fetched = fetch_file_ranges(req, members).drop("error")
-    else:
-        fetched = range_fetch(req, members, extents)
-    return record_payload(decode_records(fetched)).drop(*extra)
+        return fetch_file_ranges(req, members).drop("error")
+    return range_fetch(req, members, extents)
+
+
+def fetch_payloads(captures: DataFrame, members: DataFrame | str, keep: list[str],
+                   extents: DataFrame | None = None) -> DataFrame:
+    """``keep`` columns plus ``payload`` and ``status`` up to the WARC unwrap (see :func:`fetch_captures`)."""
+    fetched = fetch_captures(captures, members, keep, extents)
+    return record_payload(decode_records(fetched)).drop(*(c for c in RANGE if c not in keep))
 
 
 def with_main_text(payloads: DataFrame, extractor: Extractor = main_text) -> DataFrame:

@@ -172,21 +172,30 @@ def build_raw_corpus(index: DataFrame, catalog: DataFrame, members: DataFrame |
     return written.select("crawl_id", "seq", "url", "content")
 
 
-def build_from_files(spark: SparkSession, catalog_path: str, index_paths: list[str] | str, crawl_from_path: str,
-                     archive_uri: str, stored_lines: DataFrame, run_dir: str, pattern: str = DEFAULT_PATTERN,
-                     listed_seq: bool = False) -> DataFrame:
-    """A raw build from the files that a crawl archive publishes.
+def read_published(spark: SparkSession, catalog_path: str, index_paths: list[str] | str, crawl_from_path: str,
+                   run_dir: str, listed_seq: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The capture index and the catalog from the files that a crawl archive publishes.
 
-    These are the catalog (see ``read_catalog_json``), JSON-lines index files
-    (see ``read_index_jsonl``) and the archive files under ``archive_uri``, of
-    which only the indexed ranges are read.  Index lines that are no JSON
-    object are written to ``run_dir/set_aside``.
+    These are the catalog (see ``read_catalog_json``) and JSON-lines index files
+    (see ``read_index_jsonl``).  Index lines that are no JSON object are written to
+    ``run_dir/set_aside``.
     """
     catalog = read_catalog_json(spark, catalog_path)
     index = read_index_jsonl(spark, index_paths, crawl_from_path=crawl_from_path, listed_seq=listed_seq)
     bad = F.col("bad_line").isNotNull()
     index.where(bad).select("crawl_id", "bad_line").write.mode("append").parquet(os.path.join(run_dir, "set_aside"))
-    return build_raw_corpus(index.where(~bad), catalog, archive_uri, stored_lines, run_dir, pattern)
+    return index.where(~bad), catalog
+
+
+def build_from_files(spark: SparkSession, catalog_path: str, index_paths: list[str] | str, crawl_from_path: str,
+                     archive_uri: str, stored_lines: DataFrame, run_dir: str, pattern: str = DEFAULT_PATTERN,
+                     listed_seq: bool = False) -> DataFrame:
+    """A raw build from an archive's published files (see :func:`read_published`).
+
+    Of the archive files, under ``archive_uri``, only the indexed ranges are read.
+    """
+    index, catalog = read_published(spark, catalog_path, index_paths, crawl_from_path, run_dir, listed_seq)
+    return build_raw_corpus(index, catalog, archive_uri, stored_lines, run_dir, pattern)
 
 
 def run_stats(outcomes: DataFrame) -> DataFrame:
@@ -216,3 +225,18 @@ def build_clean_corpus(spark: SparkSession, index: DataFrame, catalog: DataFrame
         "rejects": outcomes.where(F.col("status") != OK).drop("text"),
         "stats": run_stats(outcomes),
     }
+
+
+def build_clean_from_files(spark: SparkSession, catalog_path: str, index_paths: list[str] | str, crawl_from_path: str,
+                           archive_uri: str, run_dir: str, pattern: str = DEFAULT_PATTERN, n: int = 1,
+                           listed_seq: bool = False) -> dict[str, DataFrame]:
+    """A clean build from an archive's published files, added to the corpus that ``run_dir/corpus`` holds.
+
+    URLs in any file below that folder are skipped.  New documents go into new files
+    by crawl and shard, so existing files keep their bytes, and an unfinished last line
+    stays apart from what is added.  A second call adds nothing.  See :func:`read_published`
+    for the inputs and :func:`build_clean_corpus` for what is returned.
+    """
+    index, catalog = read_published(spark, catalog_path, index_paths, crawl_from_path, run_dir, listed_seq)
+    nothing_else = spark.createDataFrame([], "url string")
+    return build_clean_corpus(spark, index, catalog, archive_uri, nothing_else, run_dir, pattern, n)

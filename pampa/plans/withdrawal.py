@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pampa.functions.urls import pattern_filter
-from pampa.sources.corpus import parse_lines
+from pampa.sources.corpus import parse_lines, write_file_lines
 
 KEPT, WITHDRAWN, UNREADABLE = "kept", "withdrawn", "unreadable"
 
@@ -41,9 +41,7 @@ def withdraw_sites(lines: DataFrame, patterns: list[str], out_dir: str) -> DataF
         "fate").parquet(table)
     spark.createDataFrame([(p,) for p in patterns], "pattern string").coalesce(1).write.parquet(os.path.join(out_dir, "patterns"))
     kept = spark.read.parquet(table).where(F.col("fate") == KEPT).select("path", "line_no", "line")
-    # Ranges of lines, not whole files, go to a task; the names of a folder's parts keep their order.
-    ordered = kept.repartitionByRange("path", "line_no").sortWithinPartitions("path", "line_no")
-    ordered.select("path", "line").write.partitionBy("path").text(os.path.join(out_dir, "corpus"))
+    write_file_lines(kept, ["line_no"], os.path.join(out_dir, "corpus"))
     return kept
 
 

@@ -315,15 +315,19 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _HEAD = T.StructType([T.StructField("head", T.StringType()), T.StructField("problem", T.StringType())])
 
 
+def record_head(record: bytes) -> str:
+    """The WARC and HTTP headers of a decompressed record, with LF line ends."""
+    breaks = [m for _, m in zip(range(2), _BLANK_LINE.finditer(record))]
+    head = record[: breaks[1].start()] if len(breaks) == 2 else record[: breaks[0].end()] if breaks else record
+    return head.decode("utf-8", "replace").replace("\r\n", "\n")
+
+
 def _record_head(member: bytes | None) -> tuple[str | None, str | None]:
-    """The WARC and HTTP headers of a compressed record with LF line ends, or the reason there are none."""
+    """The headers of a compressed record, or the reason there are none."""
     try:
-        record = gunzip_members(bytes(member or b""))
+        return record_head(gunzip_members(bytes(member or b""))), None
     except zlib.error:
         return None, GZIP_ERROR
-    breaks = [m for _, m in zip(range(2), _BLANK_LINE.finditer(record))]
-    head = record[: breaks[1].start()] if len(breaks) == 2 else record[: breaks[0].end()] if breaks else record
-    return head.decode("utf-8", "replace").replace("\r\n", "\n"), None
 
 
 @F.pandas_udf(_HEAD)
@@ -337,6 +341,11 @@ def _header(block: Column, name: str) -> Column:
     return F.when(block.rlike(pattern), trim_text(F.regexp_extract(block, pattern, 1)))
 
 
+def mime_type(http: Column) -> Column:
+    """The media type that a block of HTTP headers declares, in lower case and without parameters."""
+    return F.lower(trim_text(F.substring_index(_header(http, "Content-Type"), ";", 1)))
+
+
 def index_members(members: DataFrame) -> DataFrame:
     """A capture index made from archive members alone: one row per member.
 
@@ -358,6 +367,6 @@ def index_members(members: DataFrame) -> DataFrame:
         _header(F.col("_warc"), "WARC-Target-URI").alias("url"),
         _header(F.col("_warc"), "WARC-Date").alias("date"),
         F.nullif(status, F.lit("")).alias("http_status"),
-        F.lower(trim_text(F.substring_index(_header(F.col("_http"), "Content-Type"), ";", 1))).alias("mime"),
+        mime_type(F.col("_http")).alias("mime"),
         F.col("_r.problem").alias("problem"),
     )

@@ -220,3 +220,12 @@ def read_corpus_files(spark: SparkSession, paths: list[str] | str, glob: str = "
     df = raw.join(bounded_broadcast(splits), ["path", "_block"])
     line_no = (F.col("_before") + F.col("_row") - F.col("_row0")).cast("bigint")
     return df.select("path", line_no.alias("line_no"), "line")
+
+
+def write_file_lines(lines: DataFrame, order: list[str], folder: str) -> None:
+    """Write each file's lines verbatim, in the order of the columns ``order``, into a folder ``path=<file>`` of its own.
+
+    Ranges of lines, not whole files, go to a task; the names of a folder's parts keep their order.
+    """
+    ordered = lines.repartitionByRange("path", *order).sortWithinPartitions("path", *order)
+    ordered.select("path", "line").write.partitionBy("path").text(folder)

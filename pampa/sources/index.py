@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pampa.functions.text import WS_CLASS, trim_text
+from pampa.functions.text import trim_text
 from pampa.functions.urls import url_host
 from pampa.operators.joins import bounded_broadcast
 from pampa.operators.ordering import consecutive_positions
-from pampa.sources.corpus import read_corpus_files
+from pampa.sources.corpus import parse_lines, read_corpus_files
 
 INT_TEXT_RE = r"^[+-]?[0-9]+$"
 
@@ -174,18 +174,16 @@ def read_index_jsonl(spark: SparkSession, paths: list[str] | str, crawl_id: str
         raise ValueError("give exactly one of crawl_id and crawl_from_path")
     if crawl_id is not None and crawl_id == "":
         raise ValueError("a crawl ID is required")
-    lines = read_corpus_files(spark, paths, glob=glob)
-    lines = lines.where(~F.coalesce(F.col("line").rlike("^" + WS_CLASS + "*$"), F.lit(True)))
+    lines = parse_lines(read_corpus_files(spark, paths, glob=glob)).where(~F.col("blank"))
     crawl = (
         F.lit(crawl_id.upper()) if crawl_id is not None
         else F.upper(F.regexp_extract("path", crawl_from_path, 1))
     )
-    is_obj = F.coalesce(F.schema_of_variant(F.try_parse_json("line")).startswith("OBJECT<"), F.lit(False))
     schema = INDEX_LINE_SCHEMA + (", seq bigint" if listed_seq else "")
     parsed = lines.select(
         crawl.alias("crawl_id"), "path", "line_no",
-        F.when(is_obj, F.from_json("line", schema)).alias("j"),
-        F.when(~is_obj, F.col("line")).alias("bad_line"),
+        F.when(F.col("ok"), F.from_json("line", schema)).alias("j"),
+        F.when(~F.col("ok"), F.col("line")).alias("bad_line"),
     )
     if listed_seq:
         return parsed.select("crawl_id", "j.*", "bad_line")

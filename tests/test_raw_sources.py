@@ -64,6 +64,12 @@ def test_index_lines_in_listing_order(spark, tmp_path):
     assert ranged[0] == (0, 9) and ranged[2] == (10, 14) and ranged[4] == (None, None)
 
 
+def test_index_lines_hold_one_object_each(spark, tmp_path):
+    (tmp_path / "i.jsonl").write_text('{"url": "a"}{"url": "b"}\n \n{"url": "c", "url": "d"}\n', encoding="utf-8")
+    rows = read_index_jsonl(spark, str(tmp_path), crawl_id="x").orderBy("seq").collect()
+    assert [(r.url, r.bad_line) for r in rows] == [(None, '{"url": "a"}{"url": "b"}'), ("d", None)]
+
+
 def test_index_crawl_argument_is_upper_cased(spark, tmp_path):
     folder = str(tmp_path)
     _write_index(folder)
