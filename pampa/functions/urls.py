@@ -200,6 +200,19 @@ def pattern_filter(pattern: str, url: Column | str) -> Column:
     return F.coalesce(cond & host.isNotNull(), F.lit(False))
 
 
+def host_filter(pattern: str, rhost: Column | str) -> Column | None:
+    """What the :func:`reversed_host` of every URL that a pattern selects fulfils; None if the pattern names no whole host.
+
+    A plain comparison of one column, which a Parquet scan checks against its statistics.
+    """
+    norm, kind = parse_pattern(pattern)
+    host, slash, _ = norm.removeprefix("*.").partition("/")
+    key = ",".join(reversed(host.split("."))) + ","
+    if kind == "domain":
+        return _col(rhost).startswith(key)
+    return _col(rhost) == key if slash else None
+
+
 # ------------------------------------------------------- index-server ranges
 
 

@@ -11,7 +11,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pampa.functions.urls import reversed_host, url_host
 from pampa.jobs.tables import catalog, first_crawl_id, table
 from pampa.jobs.text import WS_SQL
 from pampa.operators import selection
@@ -156,22 +155,7 @@ def match_key(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reversed_host_index(spark: SparkSession, base: str) -> DataFrame:
-    """The capture index with a reversed-host key, stored by crawl and read back.
-
-    Rows are sorted by ``rhost`` within each crawl's files, so Parquet row-group
-    statistics let a ``startswith(rhost, ...)`` filter skip most of a crawl.
-    """
-    idx = table(spark, base, "capture_index")
-    df = idx.select(
-        "crawl_id", "seq", "url",
-        reversed_host(url_host("url")).alias("rhost"),
-        "filename", "offset", "length",
-    ).where(F.col("rhost").isNotNull())
-    out = os.path.join(new_run_dir(spark, "reversed_host_index"), "index")
-    # seq breaks ties, so a host holding a large share of a crawl still
-    # spreads over several range partitions.
-    df.repartitionByRange("crawl_id", "rhost", "seq").sortWithinPartitions("crawl_id", "rhost").write.partitionBy(
-        "crawl_id"
-    ).parquet(out)
-    back = spark.read.schema(df.schema).parquet(out)
-    return back.select("crawl_id", "seq", "url", "rhost", "filename", "offset", "length")
+    """The capture index with a reversed-host key, stored by crawl, for builds that read only some sites."""
+    idx = table(spark, base, "capture_index").select("crawl_id", "seq", "url", "filename", "offset", "length")
+    stored = index.write_host_index(idx, os.path.join(new_run_dir(spark, "reversed_host_index"), "index"))
+    return stored.select("crawl_id", "seq", "url", "rhost", "filename", "offset", "length")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pampa.functions.urls import (
+    host_filter,
     host_suffixes,
     match_key,
     pattern_filter,
@@ -26,7 +27,14 @@ def with_match_key(index: DataFrame) -> DataFrame:
 
 
 def match_pattern(index: DataFrame, pattern: str) -> DataFrame:
-    """Captures whose URL one pattern selects; a plain filter Catalyst can push down."""
+    """Captures whose URL one pattern selects; a plain filter Catalyst can push down.
+
+    On an index with reversed hosts in ``rhost`` (see ``write_host_index``) the scan skips the row
+    groups of other sites, and only the rows left have their URL taken apart.
+    """
+    by_host = host_filter(pattern, "rhost") if "rhost" in index.columns else None
+    if by_host is not None:
+        index = index.where(by_host)
     return index.where(pattern_filter(pattern, "url"))
 
 

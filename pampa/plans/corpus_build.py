@@ -135,9 +135,9 @@ def write_outcomes(outcomes: DataFrame, run_dir: str) -> DataFrame:
 def write_clean_shards(ok_rows: DataFrame, corpus_dir: str, mode: str = "append") -> None:
     """Write ``{url, content}`` JSON lines laid out by crawl and shard.
 
-    Each task writes its rows into the folders of the shards it holds, one
-    file per folder, so a shard that holds a third of a crawl is still written
-    by many tasks instead of being gathered into one.
+    Rows are packed into files by size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), so
+    that their number follows the text, not the number of tasks times that of shards.
+    A shard that holds a third of a crawl is still written by many tasks.
     """
     (
         ok_rows.select(
@@ -146,6 +146,7 @@ def write_clean_shards(ok_rows: DataFrame, corpus_dir: str, mode: str = "append"
             "url",
             F.col("text").alias("content"),
         )
+        .hint("rebalance", "crawl", "shard")
         .sortWithinPartitions("crawl", "shard")
         .write.mode(mode)
         .partitionBy("crawl", "shard")
@@ -154,8 +155,8 @@ def write_clean_shards(ok_rows: DataFrame, corpus_dir: str, mode: str = "append"
 
 
 def write_jsonl(rows: DataFrame, corpus_dir: str, mode: str = "append") -> None:
-    """Append ``{url, content}`` JSON lines in a folder per crawl rank, leaving existing files untouched."""
-    rows.select("crawl_rank", "url", "content").write.mode(mode).partitionBy("crawl_rank").json(corpus_dir)
+    """Append ``{url, content}`` JSON lines in a folder per crawl rank, packed into files by size; existing files stay as they are."""
+    rows.select("crawl_rank", "url", "content").hint("rebalance", "crawl_rank").write.mode(mode).partitionBy("crawl_rank").json(corpus_dir)
 
 
 def build_raw_corpus(index: DataFrame, catalog: DataFrame, members: DataFrame | str, stored_lines: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pampa.functions.text import trim_text
-from pampa.functions.urls import url_host
+from pampa.functions.urls import reversed_host, url_host
 from pampa.operators.joins import bounded_broadcast
 from pampa.operators.ordering import consecutive_positions
 from pampa.sources.corpus import parse_lines, read_corpus_files
@@ -67,6 +67,18 @@ def with_range(index: DataFrame) -> DataFrame:
     )
 
 
+def write_host_index(index: DataFrame, path: str) -> DataFrame:
+    """Store the captures that have a host by crawl, sorted by their reversed host ``rhost``; return them read back.
+
+    Row-group statistics then let builds for one pattern skip most of a crawl (see ``match_pattern``).
+    """
+    df = index.withColumn("rhost", reversed_host(url_host("url"))).where(F.col("rhost").isNotNull())
+    # seq breaks ties, so a host holding a large share of a crawl still spreads over several range partitions.
+    ordered = df.repartitionByRange("crawl_id", "rhost", "seq").sortWithinPartitions("crawl_id", "rhost")
+    ordered.write.partitionBy("crawl_id").parquet(path)
+    return index.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def range_requests(index: DataFrame) -> DataFrame:
     """Byte range to read per capture: ``first``, ``last`` and ``bytes=first-last``."""
     df = with_range(index)
