@@ -2,24 +2,73 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pampa.session import ship_package
+
+
+def _columns(batches: Iterator[pa.RecordBatch], *names: str) -> list[np.ndarray]:
+    batches = list(batches)
+    return [np.concatenate([np.asarray(b[name]) for b in batches]) if batches else np.empty(0, np.int64) for name in names]
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A link from every node of the given links to the smallest node that it reaches by them."""
+    a, b = _columns(batches, "a", "b")
+    nodes, index = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = index[:len(a)], index[len(a):]
+    least = np.arange(len(nodes))
+    while (apart := least[a] != least[b]).any():
+        a, b = a[apart], b[apart]
+        low, high = np.minimum(least[a], least[b]), np.maximum(least[a], least[b])
+        np.minimum.at(least, high, low)
+        while (least != least[least]).any():
+            least = least[least]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[least])], names=["a", "b"])
+
+
+def _lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links the larger neighbours ``b`` of each node ``a`` to its smallest one, or to ``a`` if that is smaller.
+
+    ``open`` marks links of nodes that are neither the smallest of their neighbourhood nor linked to one node alone.
+    """
+    a, b = _columns(batches, "a", "b")
+    order = np.lexsort([b, a])
+    a, b = a[order], b[order]
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    a, b = a[new], b[new]
+    starts = np.flatnonzero(np.diff(a, prepend=a[:1] - 1))
+    size = np.diff(starts, append=len(a))
+    node, least = a[starts], b[starts]
+    # Every node has a link to itself, too.
+    unsettled = (least < node) & (size > 2)
+    larger = b > a
+    yield pa.RecordBatch.from_arrays([
+        pa.array(np.concatenate([b[larger], node[unsettled | (least == node)]])),
+        pa.array(np.concatenate([np.repeat(least, size)[larger], least[unsettled | (least == node)]])),
+        pa.array(np.concatenate([np.repeat(unsettled, size)[larger], unsettled[unsettled | (least == node)]])),
+    ], names=["a", "b", "open"])
+
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``): the smallest node it reaches.
 
-    Each round gives a node the least label among its neighbours', then that
-    label's own label, so long chains shrink by half.
+    Each round merges the links that meet in a partition, then links every node's larger
+    neighbours to its smallest one, until each node is linked to the smallest of its
+    component alone.  A round moves the links twice and joins nothing.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")).checkpoint()
+    ship_package(links.sparkSession)
+    links = links.select("a", "b")
     while True:
-        near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))
-        lower = labels.join(near, labels["node"] == near["a"]).select("node", "component", F.least("component", "near").alias("low"))
-        target = labels.select(F.col("node").alias("at"), F.col("component").alias("next"))
-        after = lower.join(target, lower["low"] == target["at"]).select(
-            "node", F.least("low", "next").alias("component"), (F.least("low", "next") < F.col("component")).alias("changed")).checkpoint()
-        labels = after.select("node", "component")
-        if after.where("changed").isEmpty():
-            return labels
+        merged = links.repartition(F.greatest("a", "b")).mapInArrow(_merge, "a long, b long")
+        ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")), F.struct("a", F.col("a").alias("b"))))
+        near = merged.select(ends.alias("_l")).select("_l.a", "_l.b").repartition("a")
+        links = near.mapInArrow(_lower, "a long, b long, open boolean").checkpoint()
+        if links.where("open").isEmpty():
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pampa.llm.components import smallest_reachable
@@ -147,15 +147,14 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     signed = signed.withColumn("bands", F.when(F.col("n_shingles") > 0, F.col("bands"))).checkpoint()
     same = ["n_shingles", "key1", "key2"]
     sets = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
-    banded = sets.select("first", F.posexplode("bands").alias("band", "hash"))
-    least = banded.groupBy("band", "hash").agg(F.min("first").alias("b"), F.max("first").alias("last")).where("b < last")
-    likely = banded.join(least, ["band", "hash"]).where("first != b").select(F.col("first").alias("a"), "b").distinct()
-    clusters = smallest_reachable(likely).checkpoint()
+    banded = sets.select(F.col("first").alias("a"), F.explode("bands").alias("hash"))
+    likely = banded.select("a", F.min("a").over(Window.partitionBy("hash")).alias("b")).where("a != b")
+    clusters = smallest_reachable(likely)
 
     # Large clusters are compared block by block; every two blocks meet in one task.
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = F.ceil(F.count("*").over(Window.partitionBy("component")) / BLOCK).cast("int")
     mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = clusters.join(blocks, "component").withColumn("mine", mine).select(
+    placed = clusters.withColumn("blocks", blocks).withColumn("mine", mine).select(
         F.col("node").alias("doc_id"), "component", "blocks", "mine", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     placed = placed.where((F.col("mine") != F.col("other")) | (F.col("blocks") == 1)).select(
         "doc_id", "component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
