@@ -59,7 +59,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, n_shingles``, a 128-bit key of the set and its bands."""
+    """``doc_id, named, n_shingles``, a 128-bit key of the set and its bands."""
     for part in (p for batch in batches for p in _slices(batch)):
         sets = ngram_sets(part["text"])
         sizes = np.array([len(s) for s in sets], np.int64)
@@ -73,9 +73,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 least = np.minimum.reduceat(tokens * seed, starts)
                 bands[full, i // ROWS] = mix(bands[full, i // ROWS] + least + np.uint64(i))
         yield pa.RecordBatch.from_arrays([
-            part["doc_id"], pa.array(sizes), *(pa.array(k.view(np.int64)) for k in keys),
+            part["doc_id"], part["named"], pa.array(sizes), *(pa.array(k.view(np.int64)) for k in keys),
             pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS), pa.array(bands.reshape(-1).view(np.int64))),
-        ], names=["doc_id", "n_shingles", "key1", "key2", "bands"])
+        ], names=["doc_id", "named", "n_shingles", "key1", "key2", "bands"])
 
 
 def link_similar(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -133,16 +133,17 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     ``component_id`` the smallest ``doc_id`` that it reaches by links between similar
     sets.  A text of fewer words is one n-gram; a null or empty text has none and
     no links.  Rows that share a ``doc_id`` share their links.  Rows without
-    a ``doc_id`` take part, each distinct text as a document whose id is returned as null.
-    Other columns are ignored.
+    a ``doc_id`` take part, each distinct text as a document whose id is returned as null;
+    only beside such rows must ids be above -2 ** 62.  Other columns are ignored.
     """
     ship_package(documents.sparkSession)
-    # Ids from here down stand for missing ones.
+    # Ids from here down stand for missing ones, if there are any.
     missing = F.lit(-(1 << 62)).cast("bigint")
     text = F.coalesce("text", F.lit(""))
     unnamed = missing - F.pmod(F.xxhash64(text), F.lit(1 << 62))
-    rows = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), unnamed).alias("doc_id"), text.alias("text"))
-    signed = rows.mapInArrow(_sign, "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>")
+    doc_id = F.col("doc_id").cast("bigint")
+    rows = documents.select(F.coalesce(doc_id, unnamed).alias("doc_id"), doc_id.isNotNull().alias("named"), text.alias("text"))
+    signed = rows.mapInArrow(_sign, "doc_id long, named boolean, n_shingles long, key1 long, key2 long, bands array<long>")
     # One row per distinct set goes on; the bands of equal sets are equal.
     signed = signed.withColumn("bands", F.when(F.col("n_shingles") > 0, F.col("bands"))).checkpoint()
     same = ["n_shingles", "key1", "key2"]
@@ -158,13 +159,15 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         F.col("node").alias("doc_id"), "component", "blocks", "mine", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     placed = placed.where((F.col("mine") != F.col("other")) | (F.col("blocks") == 1)).select(
         "doc_id", "component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
-    links = rows.join(placed, "doc_id").groupBy("component", "low", "high").applyInArrow(_compare, "a long, b long")
+    links = rows.drop("named").join(placed, "doc_id").groupBy("component", "low", "high").applyInArrow(_compare, "a long, b long")
     joined = smallest_reachable(links)
 
     firsts = sets.select(*same, "first").join(joined, F.col("first") == F.col("node"), "left").select(
         *same, F.coalesce("component", "first").alias("component_id"))
     found = signed.drop("bands").join(firsts, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    if signed.agg(F.every("named")).head()[0] is not False:
+        return found
     return found.select(*[F.when(F.col(c) > missing, F.col(c)).alias(c) for c in found.columns])
 
 

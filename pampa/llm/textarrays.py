@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from pampa.llm.hashing import BASE, BASE_INVERSE, mix, power
+from pampa.llm.hashing import mix
 
 
 def text_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,11 +32,14 @@ def word_hashes(values: np.ndarray, text_ends: np.ndarray, is_word: np.ndarray)
     begins[cut] = inside[1:-1][cut]
     stops[cut - 1] = inside[1:-1][cut - 1]
     first, last = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * power(BASE, len(values)), out=sums[1:])
-    inverse = power(BASE_INVERSE, len(values))
-    hashes = mix((sums[last] - sums[first]) * inverse[first] + (last - first).astype(np.uint64))
-    return hashes, np.searchsorted(first, text_ends), first, last - first
+    size = last - first
+    starts = np.cumsum(size) - size
+    # Every place in a word has a factor of its own.  Powers of one factor would give some long words of two letters the same hash.
+    letters = values[inside[1:-1]].astype(np.uint64) + np.uint64(1)
+    factors = mix(np.arange(1, size.max(initial=0) + 1, dtype=np.uint64))
+    letters *= factors[np.arange(len(letters)) - np.repeat(starts, size)]
+    hashes = mix((np.add.reduceat(letters, starts) if len(starts) else letters) + size.astype(np.uint64))
+    return hashes, np.searchsorted(first, text_ends), first, size
 
 
 SPACED = np.ones(256, bool)

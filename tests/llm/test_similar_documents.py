@@ -58,3 +58,14 @@ def test_many_rows_without_or_with_shared_ids(spark):
                                  "doc_id long, text string")
     got = sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"] or 0) for r in sd.similar_documents(docs).collect())
     assert got == [(0, 0, 0), (0, 1, 0), (0, 23, 0), (1, 22, 0), (2, 0, 2), (2, 23, 0)]
+
+
+def test_texts_and_ids_at_the_limits(spark):
+    # Made up: two words of the same letters in another order, which powers of one factor can't tell apart.
+    word = "a"
+    for _ in range(11):
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    rows = [(-(1 << 63), word), ((1 << 63) - 1, other), (-(1 << 62), "one two"), (5, "ONE two"), (-(1 << 62) - 5, None)]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in sd.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute(rows)
