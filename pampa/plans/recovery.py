@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pampa.functions.slices import in_slices, total_length
 from pampa.operators.outcomes import capture_outcomes, fetch_captures, with_clean_text, with_main_text
 from pampa.operators.selection import match_pattern, skip_stored
 from pampa.plans.corpus_build import DEFAULT_PATTERN, with_written_urls, write_outcomes
@@ -21,6 +23,7 @@ from pampa.sources.index import checked_catalog, with_rank
 
 _EMPTY_LINE = re.compile(rb"^\r?\n", re.M)
 _RECORD = T.StructType([T.StructField("head", T.StringType()), T.StructField("body", T.StringType())])
+_RECORD_ARROW = pa.struct([("head", pa.string()), ("body", pa.string())])
 
 
 def read_tolerantly(raw: bytes) -> tuple[str, str | None]:
@@ -39,9 +42,9 @@ def read_tolerantly(raw: bytes) -> tuple[str, str | None]:
         return record_head(record), body.decode("latin-1")
 
 
-@F.pandas_udf(_RECORD)
-def _read_tolerantly(raw: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([(None, None) if r is None else read_tolerantly(bytes(r)) for r in raw], columns=["head", "body"])
+@F.arrow_udf(_RECORD)
+def _read_tolerantly(raw: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return in_slices(lambda r: (None, None) if r is None else read_tolerantly(r), raw, _RECORD_ARROW, total_length)
 
 
 def recover_lost_pages(index: DataFrame, catalog: DataFrame, members: DataFrame | str, stored_lines: DataFrame,
