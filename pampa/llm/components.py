@@ -18,7 +18,10 @@ def _columns(batches: Iterator[pa.RecordBatch], *names: str) -> list[np.ndarray]
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A link from every node of the given links to the smallest node that it reaches by them."""
+    """A link from every node of the given links to the smallest node that it reaches by them.
+
+    These are never more than the given links: only a node without others is linked to itself.
+    """
     a, b = _columns(batches, "a", "b")
     nodes, index = np.unique(np.concatenate([a, b]), return_inverse=True)
     a, b = index[:len(a)], index[len(a):]
@@ -29,7 +32,8 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.minimum.at(least, high, low)
         while (least != least[least]).any():
             least = least[least]
-    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[least])], names=["a", "b"])
+    kept = (least != np.arange(len(nodes))) | (np.bincount(least, minlength=len(nodes)) == 1)
+    yield pa.RecordBatch.from_arrays([pa.array(nodes[kept]), pa.array(nodes[least[kept]])], names=["a", "b"])
 
 
 def _lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,6 +42,8 @@ def _lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ``open`` marks links of nodes that are neither the smallest of their neighbourhood nor linked to one node alone.
     """
     a, b = _columns(batches, "a", "b")
+    nodes = np.unique(a)  # every node gets a link to itself, too
+    a, b = np.concatenate([a, nodes]), np.concatenate([b, nodes])
     order = np.lexsort([b, a])
     a, b = a[order], b[order]
     new = np.ones(len(a), bool)
@@ -46,7 +52,6 @@ def _lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     starts = np.flatnonzero(np.diff(a, prepend=a[:1] - 1))
     size = np.diff(starts, append=len(a))
     node, least = a[starts], b[starts]
-    # Every node has a link to itself, too.
     unsettled = (least < node) & (size > 2)
     larger = b > a
     yield pa.RecordBatch.from_arrays([
@@ -56,6 +61,11 @@ def _lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ], names=["a", "b", "open"])
 
 
+def merged(links: DataFrame) -> DataFrame:
+    """``links`` (``a, b``) with those merged that share their larger node, or meet in its partition."""
+    return links.select("a", "b").repartition(F.greatest("a", "b")).mapInArrow(_merge, "a long, b long")
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``): the smallest node it reaches.
 
@@ -64,11 +74,11 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     component alone.  A round moves the links twice and joins nothing.
     """
     ship_package(links.sparkSession)
-    links = links.select("a", "b")
+    # Nodes with many common neighbours still have a link to one of them from each partition.  Merged once more, few remain.
+    links = merged(links)
     while True:
-        merged = links.repartition(F.greatest("a", "b")).mapInArrow(_merge, "a long, b long")
-        ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")), F.struct("a", F.col("a").alias("b"))))
-        near = merged.select(ends.alias("_l")).select("_l.a", "_l.b").repartition("a")
+        ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+        near = merged(links).select(ends.alias("_l")).select("_l.a", "_l.b").repartition("a")
         links = near.mapInArrow(_lower, "a long, b long, open boolean").checkpoint()
         if links.where("open").isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
