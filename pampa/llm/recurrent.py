@@ -75,11 +75,11 @@ def _pool(states: np.ndarray, real: np.ndarray, w: Weights) -> tuple[np.ndarray,
 
 def score_windows(vectors: np.ndarray, places: np.ndarray, real: np.ndarray, w: Weights) -> np.ndarray:
     """The probability for each window; ``places`` (time, window) point to rows of ``vectors``."""
-    ahead, back = (vectors @ w[f"{way}_in"] + w[f"{way}_bias"] for way in ("ahead", "back"))
     scores = np.empty(places.shape[1], np.float32)
     for i in range(0, places.shape[1], 4096):
-        at = places[:, i:i + 4096]
-        states = np.concatenate([_read(ahead[at], w["ahead_state"]), _read(back[at[::-1]], w["back_state"])[::-1]], axis=2)
+        x = vectors[places[:, i:i + 4096]]
+        ahead, back = (_read(v @ w[f"{way}_in"] + w[f"{way}_bias"], w[f"{way}_state"]) for way, v in (("ahead", x), ("back", x[::-1])))
+        states = np.concatenate([ahead, back[::-1]], axis=2)
         scores[i:i + 4096] = _pool(states, real[:, i:i + 4096], w)[2]
     return scores
 

@@ -48,6 +48,12 @@ class Model:
     weights: Weights
 
 
+def _cuts(texts: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Where to cut texts, so that about ``SLICE_BYTES`` of them lie between two cuts."""
+    filled = np.cumsum([len(t) for t in texts.to_pylist()]) // SLICE_BYTES
+    return np.append(np.flatnonzero(np.diff(filled, prepend=-1)), len(texts))
+
+
 def _words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct word hashes, each word's index in them, word counts by text end, and letter groups of distinct words.
 
@@ -66,6 +72,23 @@ def _words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return distinct, index, word_ends, np.stack([word, group.astype(np.int64)])
 
 
+def _all_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What ``_words`` returns, read in slices, since the letters of many texts take far more memory than their words."""
+    cuts = _cuts(texts)
+    parts = [_words(texts.slice(a, b - a)) for a, b in zip(cuts, cuts[1:], strict=False)]
+    distinct, first, place = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_inverse=True)
+    new = np.zeros(len(place), bool)
+    new[first] = True
+    indexes, ends, groups, at, before = [], [], [], 0, 0
+    for words, index, word_ends, (word, group) in parts:
+        indexes.append(place[at + index])
+        ends.append(before + word_ends)
+        groups.append(np.stack([place[at + word], group])[:, new[at + word]])
+        at, before = at + len(words), before + len(index)
+    groups = np.concatenate(groups, axis=1)
+    return distinct, np.concatenate(indexes), np.concatenate(ends), groups[:, np.argsort(groups[0], kind="stable")]
+
+
 def _vectors(model: Model, distinct: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """The network's input for each distinct word."""
     out = np.zeros((len(distinct), INPUTS), np.float32)
@@ -106,7 +129,7 @@ def _highest(value: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 def fit(texts: pa.ChunkedArray, label: np.ndarray) -> Model:
     """A model learned from labelled texts, which hold both labels."""
-    distinct, index, ends, groups = _words(texts)
+    distinct, index, ends, groups = _all_words(texts)
     text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     n_toxic, n_clean = int(label.sum()), int((1 - label).sum())
 
@@ -190,8 +213,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, keep: list[str] | No
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].fill_null("")
-            filled = np.cumsum([len(t) for t in texts.to_pylist()]) // SLICE_BYTES
-            cuts = [*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]
+            cuts = _cuts(texts)
             for a, b in zip(cuts, cuts[1:], strict=False):
                 found = score(model, pa.chunked_array([texts[a:b]])).astype(np.float64)
                 part = batch.slice(a, b - a).select(keep)

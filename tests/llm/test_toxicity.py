@@ -1,10 +1,12 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pampa.llm import recurrent
-from pampa.llm.toxicity import score_toxicity
+from pampa.llm.toxicity import fit, score_toxicity
 from tests.llm.odd_documents import frame
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("n", "rt", "sh")]
@@ -57,3 +59,15 @@ def test_nothing_to_learn(spark):
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
     assert [r["toxicity"] for r in score_toxicity(docs, labels).collect()] == [0.0] * len(rows)
     assert score_toxicity(docs.limit(0), labels, ["doc_id"]).count() == 0
+
+
+def test_learning_takes_little_memory_for_its_texts():
+    rng = random.Random(3)
+    docs = pa.chunked_array([[" ".join(rng.choices(WORDS, k=600)) for _ in range(2000)]])
+    tracemalloc.start()
+    try:
+        fit(docs, np.arange(2000) % 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * docs.nbytes
