@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from pampa.llm import nearest
@@ -29,3 +30,30 @@ def test_few_and_no_vectors(spark):
     assert [tuple(r) for r in nearest.top_products(table, table.where("vec_id = 0")).collect()] == [(0, 1, 1, 2)]
     assert nearest.top_products(table.limit(0), table).count() == 0
     assert nearest.top_products(table, table.limit(0)).count() == 0
+
+
+def test_many_empty_vectors(spark):
+    rows = [(i, []) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, components array<long>")
+    got = nearest.top_products(table, table.where("vec_id = 1"), 3).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, 0, 0), (1, 2, 2, 0), (1, 3, 3, 0)]
+
+
+def test_queries_in_one_leaf_share_a_product():
+    products = 0
+
+    class Counted(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *args, **options):
+            nonlocal products
+            products += ufunc is np.matmul
+            return getattr(ufunc, method)(*(np.asarray(a) for a in args), **options)
+
+    rng = np.random.default_rng(3)
+    vectors, ids = rng.integers(-9, 9, (1000, 6)).astype(float), np.arange(1000)[::-1].copy()
+    tree = nearest.build_tree(vectors)
+    found = nearest.search(tree, vectors.view(Counted), ids, vectors, ids, np.full(1000, -1e9), 5)
+    scores = vectors @ vectors.T
+    for q in range(1000):
+        best = sorted((-s, i) for s, i in zip(scores[q], ids, strict=True) if i != ids[q])[:5]
+        assert [(-s, i) for i, s in zip(found[1][found[0] == q], found[2][found[0] == q], strict=True)] == best
+    assert 0 < products < 1000
