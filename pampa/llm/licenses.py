Sift texts for licence notices with a pattern that fails fast

Symptom: op7_licence_scan took 645 CPU seconds per GB over 0.51 GB of documents, all of it in the JVM.
Evidence: Of 28 CPU seconds for the scan of 10,000 documents, 20 went into the pattern that picks out texts that can hold a notice. It tried 44 alternatives at every character.
Fix: The pattern names the space before all alternatives once and groups keywords by their first letter, so it leaves most places after one or two comparisons. It picks out the same texts.
Effect: at 0.6 GB of input CPU 692 -> 412 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 57 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5643 -> 2466 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 133 -> 62 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 360 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,6 +11,7 @@ priority (the more explicit form stays).
 from __future__ import annotations
 
 import re
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,8 +187,19 @@ PASSAGES = [
 _DETECTION = "array<struct<start:int,neg_end:int,priority:int,label:string,sure:double>>"
 
 
-# What a text must hold for any rule to match: the longer side of a notice form around its name, or a passage's keyword.
-_GATE = "|".join([max(f" {form}".split("({name})"), key=len) for form, _ in FORMS] + sorted({f" {keyword}" for _, keyword, _ in PASSAGES}))
+def _gate() -> str:
+    """What a text must hold for any rule to match: the longer side of a notice form around its name, or a passage's keyword.
+
+    The pattern names the space before them once, and keywords by their first letter,
+    so that most places in a text are passed after one or two comparisons.
+    """
+    forms = [max(f" {form}".split("({name})"), key=len).removeprefix(" ") for form, _ in FORMS]
+    keywords = groupby(sorted({keyword for _, keyword, _ in PASSAGES}), key=lambda keyword: keyword[0])
+    grouped = [f"{letter}(?:{'|'.join(k[1:] for k in same)})" for letter, same in keywords]
+    return f" (?:{'|'.join(forms + grouped)})"
+
+
+_GATE = _gate()
 
 
 def spdx_identifiers() -> dict[str, str]:

@@ -1,6 +1,6 @@
 import re
 
-from pampa.llm.licenses import FORMS, LICENCES, PASSAGES, PHRASES, scan_licences, spdx_identifiers
+from pampa.llm.licenses import _GATE, FORMS, LICENCES, PASSAGES, PHRASES, scan_licences, spdx_identifiers
 from tests.llm.odd_documents import frame, generated
 from tests.llm.test_decontamination import words
 
@@ -100,3 +100,12 @@ def test_every_notice_form_is_enough_alone(spark):
     docs, _ = frame(spark, list(cases))
     got = {r["text"]: [n["label"] for n in r["notices"]] for r in scan_licences(docs).collect()}
     assert {t: got[t] for t in cases} == cases
+
+
+def test_texts_are_sifted_by_what_notices_hold():
+    held = [" spdx license identifier ", " released under ", " licensed under the terms of ", " permission is granted under ", " license ", " licence "]
+    for text in held + [f" {keyword}" for _, keyword, _ in PASSAGES]:
+        assert re.search(_GATE, f" some words{text} "), text
+    # One space, once: no alternative is tried at a place without one.
+    assert re.fullmatch(r" \(\?:.*\)", _GATE) and "| " not in _GATE
+    assert not re.search(_GATE, " the mit of it with or without fees zopf ")
